@@ -20,7 +20,7 @@ def strict_date(text: str | Column, fmt: str = DATE_FORMAT) -> Column:
     "20100230") gives NULL; the text is not trimmed first.
     """
     c = _col(text)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit(fmt)))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, fmt))
 
 
 def blank_to_null(text: str | Column) -> Column:
