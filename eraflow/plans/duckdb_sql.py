@@ -412,3 +412,193 @@ SELECT 'drug_era_non_stockpile', (SELECT count(*) FROM ingredient_exposures), (S
 UNION ALL
 SELECT 'drug_era_stockpile', (SELECT count(*) FROM ingredient_exposures), (SELECT sum(drug_exposure_count) FROM sp),
        (SELECT count(*) FROM sp)"""
+
+
+def _landed_sql(prefix: str, n_fields: int, names: list[str]) -> str:
+    cols = ",\n       ".join(f"NULLIF(f[{i + 1}], '') AS {n}" for i, n in enumerate(names))
+    return f"""WITH s AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM landing_lines
+  WHERE starts_with(file_name, '{prefix}') AND line_no > 1
+)
+SELECT file_name, line_no,
+       {cols}
+FROM s WHERE len(f) = {n_fields}"""
+
+
+CONDITION_NAMES = [
+    "condition_occurrence_id", "person_id", "condition_concept_id", "condition_start_date", "condition_end_date",
+    "condition_type_concept_id", "stop_reason", "provider_id", "visit_occurrence_id", "condition_source_value",
+    "condition_source_concept_id",
+]
+EXPOSURE_NAMES = [
+    "drug_exposure_id", "person_id", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date",
+    "drug_type_concept_id", "stop_reason", "refills", "quantity", "days_supply", "sig", "route_concept_id",
+    "dose_value", "unit_concept_id", "provider_id", "visit_occurrence_id", "drug_source_value",
+    "dose_unit_source_value",
+]
+CONDITION_TYPES = {
+    "condition_occurrence_id": "BIGINT", "person_id": "BIGINT", "condition_concept_id": "BIGINT",
+    "condition_type_concept_id": "BIGINT", "provider_id": "BIGINT", "visit_occurrence_id": "BIGINT",
+    "condition_source_concept_id": "BIGINT",
+}
+EXPOSURE_TYPES = {
+    "drug_exposure_id": "BIGINT", "person_id": "BIGINT", "drug_concept_id": "BIGINT", "drug_type_concept_id": "BIGINT",
+    "refills": "INTEGER", "quantity": "DOUBLE", "days_supply": "INTEGER", "route_concept_id": "BIGINT",
+    "unit_concept_id": "BIGINT", "provider_id": "BIGINT", "visit_occurrence_id": "BIGINT",
+}
+
+LOAD_CONDITION_CSV_SQL = _landed_sql("CDM_CONDITION_OCCURRENCE", 11, CONDITION_NAMES)
+
+LOAD_EXPOSURE_CSV_SQL = _landed_sql("CDM_DRUG_EXPOSURE", 18, EXPOSURE_NAMES)
+
+MALFORMED_LINE_REPORT_SQL = """WITH s AS (
+  SELECT file_name, len(string_split(regexp_replace(line, '\\r$', ''), ',')) AS n,
+         CASE WHEN starts_with(file_name, 'CDM_CONDITION_OCCURRENCE') THEN 11
+              WHEN starts_with(file_name, 'CDM_DRUG_EXPOSURE') THEN 18 END AS expected
+  FROM landing_lines WHERE line_no > 1
+)
+SELECT file_name, CAST(count(*) AS BIGINT) AS data_lines,
+       CAST(sum(CASE WHEN n = expected THEN 1 ELSE 0 END) AS BIGINT) AS kept_lines,
+       CAST(sum(CASE WHEN n = expected THEN 0 ELSE 1 END) AS BIGINT) AS dropped_lines
+FROM s GROUP BY file_name"""
+
+
+def _upsert_sql(landed_sql: str, table: str, id_col: str, names: list[str], types: dict[str, str],
+                concept: str, type_concept: str, start: str, end: str) -> str:
+    checks = [f"{id_col} IS NOT NULL", "person_id IS NOT NULL", f"{concept} IS NOT NULL", f"{type_concept} IS NOT NULL"]
+    for c, t in types.items():
+        if t == "DOUBLE":
+            checks.append(f"({c} IS NULL OR (regexp_full_match({c}, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') AND TRY_CAST({c} AS DOUBLE) IS NOT NULL))")
+        else:
+            checks.append(f"({c} IS NULL OR (regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL))")
+    checks.append(f"{_valid_date(start)} IS NOT NULL")
+    checks.append(f"({end} IS NULL OR {_valid_date(end)} IS NOT NULL)")
+    typed = ", ".join(f"CAST({c} AS {types[c]}) AS {c}" if c in types else c for c in names)
+    cols = ", ".join(names)
+    return f"""WITH landed AS ({landed_sql}),
+loadable AS (SELECT file_name, line_no, {typed} FROM landed WHERE {' AND '.join(checks)}),
+winners AS (
+  SELECT {cols} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {id_col} ORDER BY file_name DESC, line_no DESC) AS rn FROM loadable
+  ) WHERE rn = 1
+)
+SELECT {cols} FROM {table} WHERE {id_col} NOT IN (SELECT {id_col} FROM winners)
+UNION ALL
+SELECT {cols} FROM winners"""
+
+
+UPSERT_LANDING_CONDITIONS_SQL = _upsert_sql(
+    LOAD_CONDITION_CSV_SQL, "condition_occurrence", "condition_occurrence_id", CONDITION_NAMES, CONDITION_TYPES,
+    "condition_concept_id", "condition_type_concept_id", "condition_start_date", "condition_end_date",
+)
+
+UPSERT_LANDING_EXPOSURES_SQL = _upsert_sql(
+    LOAD_EXPOSURE_CSV_SQL, "drug_exposure", "drug_exposure_id", EXPOSURE_NAMES, EXPOSURE_TYPES,
+    "drug_concept_id", "drug_type_concept_id", "drug_exposure_start_date", "drug_exposure_end_date",
+)
+
+_CHANGE_IMAGE = ["person_id", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date",
+                 "days_supply", "dose_value", "unit_concept_id"]
+
+COUNTED_CHANGES_CTE = """
+counted AS (
+  SELECT * REPLACE (upper(trim(op)) AS op) FROM exposure_updates WHERE upper(trim(op)) IN ('I', 'U', 'D')
+)"""
+
+APPLIED_EXPOSURES_CTE = f"""{COUNTED_CHANGES_CTE},
+win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY drug_exposure_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM counted
+  ) WHERE rn = 1
+),
+base AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY drug_exposure_id ORDER BY
+      {', '.join(c + ' DESC NULLS LAST' for c in EXPOSURE_NAMES[1:])}) AS rn FROM drug_exposure
+  ) WHERE rn = 1
+),
+applied AS (
+  SELECT {', '.join(
+      'COALESCE(b.drug_exposure_id, w.drug_exposure_id) AS drug_exposure_id' if c == 'drug_exposure_id'
+      else (f'CASE WHEN w.op IS NOT NULL THEN w.{c} ELSE b.{c} END AS {c}' if c in _CHANGE_IMAGE else f'b.{c} AS {c}')
+      for c in EXPOSURE_NAMES)}
+  FROM base b FULL OUTER JOIN win w ON b.drug_exposure_id = w.drug_exposure_id
+  WHERE w.op IS NULL OR w.op <> 'D'
+)"""
+
+APPLY_EXPOSURE_CHANGES_SQL = f"WITH {APPLIED_EXPOSURES_CTE}\nSELECT * FROM applied"
+
+CHANGED_PERSONS_SQL = f"""WITH {COUNTED_CHANGES_CTE},
+t AS (
+  SELECT person_id, change_id FROM counted WHERE person_id IS NOT NULL
+  UNION ALL
+  SELECT d.person_id, c.change_id FROM counted c JOIN drug_exposure d ON c.drug_exposure_id = d.drug_exposure_id
+)
+SELECT person_id, CAST(count(DISTINCT change_id) AS BIGINT) AS n_changes FROM t GROUP BY person_id"""
+
+INCREMENTAL_DRUG_ERA_REFRESH_SQL = f"""WITH {APPLIED_EXPOSURES_CTE},
+drug_exposure_applied AS (SELECT * FROM applied),
+{INGREDIENT_EXPOSURES_CTE.replace('FROM drug_exposure', 'FROM drug_exposure_applied')},
+{_drug_era_cte()}
+SELECT * FROM drug_eras"""
+
+INGREDIENT_MAP_REUSE_SQL = DRUG_INGREDIENT_MAP_SQL
+
+
+def _export_sql(era_sql: str, id_col: str, order: str, cols: list[str]) -> str:
+    rendered = []
+    for c in cols:
+        if c.endswith("_date"):
+            rendered.append(f"strftime({c}, '%Y%m%d') AS {c}")
+        else:
+            rendered.append(f"COALESCE(CAST({c} AS VARCHAR), '') AS {c}")
+    return f"""WITH eras AS ({era_sql})
+SELECT CAST(row_number() OVER (ORDER BY {order}) - 1 AS VARCHAR) AS {id_col}, {', '.join(rendered)}
+FROM eras"""
+
+
+EXPORT_CONDITION_ERA_CSV_SQL = _export_sql(
+    CONDITION_ERA_SQL, "condition_occurrence_id",
+    "person_id, condition_concept_id, condition_era_start_date DESC, condition_era_end_date",
+    ["person_id", "condition_concept_id", "condition_era_start_date", "condition_era_end_date", "condition_occurrence_count"],
+)
+
+EXPORT_DOSE_ERA_CSV_SQL = _export_sql(
+    DOSE_ERA_SQL, "dose_era_id",
+    "person_id, drug_concept_id, dose_era_start_date DESC, dose_era_end_date, unit_concept_id NULLS FIRST, "
+    "dose_value COLLATE \"binary\" NULLS FIRST",
+    ["person_id", "drug_concept_id", "unit_concept_id", "dose_value", "dose_era_start_date", "dose_era_end_date"],
+)
+
+EXPORT_DRUG_ERA_NON_STOCKPILE_CSV_SQL = _export_sql(
+    DRUG_ERA_NON_STOCKPILE_SQL, "drug_era_id",
+    "person_id, drug_concept_id, drug_era_start_date DESC, drug_era_end_date",
+    ["person_id", "drug_concept_id", "drug_era_start_date", "drug_era_end_date", "drug_exposure_count", "gap_days"],
+)
+
+EXPORT_DRUG_ERA_STOCKPILE_CSV_SQL = _export_sql(
+    DRUG_ERA_STOCKPILE_SQL, "drug_era_id",
+    "person_id, drug_concept_id, drug_era_start_date DESC, drug_era_end_date",
+    ["person_id", "drug_concept_id", "drug_era_start_date", "drug_era_end_date", "drug_exposure_count", "gap_days"],
+)
+
+BUILD_ALL_ERAS_SQL = f"""SELECT 'condition_era' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({CONDITION_ERA_SQL})
+UNION ALL SELECT 'dose_era', count(*) FROM ({DOSE_ERA_SQL})
+UNION ALL SELECT 'drug_era_non_stockpile', count(*) FROM ({DRUG_ERA_NON_STOCKPILE_SQL})
+UNION ALL SELECT 'drug_era_stockpile', count(*) FROM ({DRUG_ERA_STOCKPILE_SQL})"""
+
+LANDING_LINE_STATUS_SQL = """WITH s AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f,
+         CASE WHEN starts_with(file_name, 'CDM_CONDITION_OCCURRENCE') THEN 'condition'
+              WHEN starts_with(file_name, 'CDM_DRUG_EXPOSURE') THEN 'exposure' END AS kind,
+         CASE WHEN starts_with(file_name, 'CDM_CONDITION_OCCURRENCE') THEN 11
+              WHEN starts_with(file_name, 'CDM_DRUG_EXPOSURE') THEN 18 END AS expected
+  FROM landing_lines
+),
+c AS (
+  SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN len(f) = expected THEN 'kept' ELSE 'dropped' END AS status FROM s
+)
+SELECT file_name, line_no, kind, status,
+       CASE WHEN status = 'kept' THEN list_transform(f, lambda x: NULLIF(x, '')) END AS fields
+FROM c"""

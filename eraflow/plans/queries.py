@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eraflow.operators import changes as C
 from eraflow.operators import eras as E
 from eraflow.operators import prepare as P
 from eraflow.operators import reports as R
+from eraflow.operators import supply_model as M
 from eraflow.operators import vocabulary as V
 from eraflow.operators.intervals import interval_timelines as _timelines
-from eraflow.sources.tables import read_table
+from eraflow.plans import build as B
+from eraflow.session import default_output_dir, path_exists, work_path
+from eraflow.sources import delivered as D
+from eraflow.sources import sinks as K
+from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS, read_table
 
 # Day used by the point-in-time view when no other day is given.
 DEFAULT_AS_OF = "2010-07-01"
@@ -266,3 +272,150 @@ def era_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ns,
         sp,
     )
+
+
+# ------------------------------------------------------------ delivered data
+
+
+def load_condition_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered condition lines read by position, ragged lines dropped."""
+    return D.load_landed_csv(_t(spark, tables_dir, "landing_lines"), "condition")
+
+
+def load_exposure_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered exposure lines read by position, ragged lines dropped."""
+    return D.load_landed_csv(_t(spark, tables_dir, "landing_lines"), "exposure")
+
+
+def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: data lines kept and dropped by a positional read."""
+    return D.malformed_line_report(_t(spark, tables_dir, "landing_lines"))
+
+
+def _upsert(spark: SparkSession, tables_dir: str, kind: str, target: str | None) -> DataFrame:
+    table = "condition_occurrence" if kind == "condition" else "drug_exposure"
+    landed = D.load_landed_csv(_t(spark, tables_dir, "landing_lines"), kind)
+    merged, quarantined = C.upsert_landed_records(_t(spark, tables_dir, table), landed, kind)
+    target = target or work_path(spark, f"{table}_upserted")
+    quarantined.write.mode("errorifexists").parquet(f"{target}_quarantine")
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def upsert_landing_conditions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Delivered condition records merged into condition_occurrence by id.
+
+    Lines that do not type are written to ``<target>_quarantine``; the merged
+    table is written to ``target`` (default: a fresh folder under the
+    checkpoint folder) and returned as read back.
+    """
+    return _upsert(spark, tables_dir, "condition", target)
+
+
+def upsert_landing_exposures(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Delivered exposure records merged into drug_exposure by id."""
+    return _upsert(spark, tables_dir, "exposure", target)
+
+
+def apply_exposure_changes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The exposure table with the change log merged in, written to ``target``
+    (default: a fresh folder under the checkpoint folder) and read back."""
+    merged = C.apply_exposure_changes(_t(spark, tables_dir, "drug_exposure"), _t(spark, tables_dir, "exposure_updates"))
+    target = target or work_path(spark, "drug_exposure_changed")
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def changed_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons the change log touches, with their number of changes."""
+    return C.changed_persons(_t(spark, tables_dir, "drug_exposure"), _t(spark, tables_dir, "exposure_updates"))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def _export(spark: SparkSession, eras: DataFrame, table: str, output_dir: str | None, suffix: str | None) -> DataFrame:
+    output_dir = output_dir or default_output_dir(spark)
+    path = K.write_era_csv(spark, eras, table, output_dir, suffix or K.run_suffix())
+    return K.read_era_csv(spark, path, table)
+
+
+def export_condition_era_csv(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, suffix: str | None = None
+) -> DataFrame:
+    """Condition eras written as CSV with dense ids; returns the written rows."""
+    return _export(spark, condition_era(spark, tables_dir), "condition_era", output_dir, suffix)
+
+
+def export_dose_era_csv(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, suffix: str | None = None
+) -> DataFrame:
+    """Dose eras written as CSV with dense ids; returns the written rows."""
+    return _export(spark, dose_era(spark, tables_dir), "dose_era", output_dir, suffix)
+
+
+def export_drug_era_non_stockpile_csv(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, suffix: str | None = None
+) -> DataFrame:
+    """Non-stockpile drug eras written as CSV; returns the written rows."""
+    return _export(spark, drug_era_non_stockpile(spark, tables_dir), "drug_era_non_stockpile", output_dir, suffix)
+
+
+def export_drug_era_stockpile_csv(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, suffix: str | None = None
+) -> DataFrame:
+    """Stockpile drug eras written as CSV; returns the written rows."""
+    return _export(spark, drug_era_stockpile(spark, tables_dir), "drug_era_stockpile", output_dir, suffix)
+
+
+def build_all_eras(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    suffix: str | None = None,
+    map_location: str | None = None,
+    save_map: bool = False,
+    resume: bool = False,
+) -> DataFrame:
+    """All four era tables from the raw tables, each written as CSV."""
+    return B.build_all_eras(
+        spark,
+        _t(spark, tables_dir, "condition_occurrence"),
+        _t(spark, tables_dir, "drug_exposure"),
+        _t(spark, tables_dir, "concept"),
+        _t(spark, tables_dir, "concept_ancestor"),
+        output_dir or default_output_dir(spark),
+        suffix,
+        map_location=map_location,
+        save_map=save_map,
+        resume=resume,
+    )
+
+
+def ingredient_map_reuse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Save the drug-to-ingredient map at ``location`` and return it as read
+    back; era jobs given the location then skip the vocabulary."""
+    location = location or work_path(spark, "ingredient_map")
+    return B.resolve_ingredient_map(
+        spark, _t(spark, tables_dir, "concept"), _t(spark, tables_dir, "concept_ancestor"), location, save_map=True
+    )
+
+
+def incremental_drug_era_refresh(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Store non-stockpile drug eras, then refresh them after the change log
+    for the touched persons only; returns the refreshed store."""
+    store_path = store_path or work_path(spark, "drug_era_store")
+    exposure = _t(spark, tables_dir, "drug_exposure")
+    mapping = _ingredient_map(spark, tables_dir)
+    if not path_exists(spark, store_path):
+        # the store of record holds one exposure per id, as merging changes does
+        by_id = C.one_row_per_id(exposure, "drug_exposure_id", DRUG_EXPOSURE_COLUMNS)
+        B.write_drug_era_store(E.drug_era(P.ingredient_exposures(by_id, mapping)), store_path)
+    B.refresh_drug_era_store(spark, store_path, exposure, _t(spark, tables_dir, "exposure_updates"), mapping)
+    return B.read_drug_era_store(spark, store_path).select(*E.DRUG_ERA_COLUMNS)
+
+
+def days_supply_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days supply, and the end date it implies, for exposures that
+    have neither an end date nor a supply."""
+    return M.fill_missing_supply(_t(spark, tables_dir, "drug_exposure"), _ingredient_map(spark, tables_dir))

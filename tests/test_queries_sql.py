@@ -54,6 +54,24 @@ CASES = [
     ("interval_timelines", Q.interval_timelines, S.INTERVAL_TIMELINES_SQL),
     ("person_drug_timeline", Q.person_drug_timeline, S.PERSON_DRUG_TIMELINE_SQL),
     ("era_reconciliation", Q.era_reconciliation, S.ERA_RECONCILIATION_SQL),
+    ("load_condition_csv", Q.load_condition_csv, S.LOAD_CONDITION_CSV_SQL),
+    ("load_exposure_csv", Q.load_exposure_csv, S.LOAD_EXPOSURE_CSV_SQL),
+    ("malformed_line_report", Q.malformed_line_report, S.MALFORMED_LINE_REPORT_SQL),
+    ("upsert_landing_conditions", Q.upsert_landing_conditions, S.UPSERT_LANDING_CONDITIONS_SQL),
+    ("upsert_landing_exposures", Q.upsert_landing_exposures, S.UPSERT_LANDING_EXPOSURES_SQL),
+    ("apply_exposure_changes", Q.apply_exposure_changes, S.APPLY_EXPOSURE_CHANGES_SQL),
+    ("changed_persons", Q.changed_persons, S.CHANGED_PERSONS_SQL),
+    ("incremental_drug_era_refresh", Q.incremental_drug_era_refresh, S.INCREMENTAL_DRUG_ERA_REFRESH_SQL),
+    ("ingredient_map_reuse", Q.ingredient_map_reuse, S.INGREDIENT_MAP_REUSE_SQL),
+    ("export_condition_era_csv", Q.export_condition_era_csv, S.EXPORT_CONDITION_ERA_CSV_SQL),
+    ("export_dose_era_csv", Q.export_dose_era_csv, S.EXPORT_DOSE_ERA_CSV_SQL),
+    (
+        "export_drug_era_non_stockpile_csv",
+        Q.export_drug_era_non_stockpile_csv,
+        S.EXPORT_DRUG_ERA_NON_STOCKPILE_CSV_SQL,
+    ),
+    ("export_drug_era_stockpile_csv", Q.export_drug_era_stockpile_csv, S.EXPORT_DRUG_ERA_STOCKPILE_CSV_SQL),
+    ("build_all_eras", Q.build_all_eras, S.BUILD_ALL_ERAS_SQL),
 ]
 
 
