@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eraflow.operators.intervals import (
-    DEFAULT_CHUNK_DAYS,
-    DEFAULT_PERSISTENCE_DAYS,
-    merge_intervals,
-)
+from eraflow.operators.intervals import DEFAULT_PERSISTENCE_DAYS, merge_intervals
 
 CONDITION_ERA_COLUMNS = (
     "person_id",
@@ -43,7 +39,6 @@ def condition_interval_merge(
     typed: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Every chained diagnosis era before identical spans are combined."""
     return merge_intervals(
@@ -51,7 +46,6 @@ def condition_interval_merge(
         CONDITION_KEYS,
         persistence_days=persistence_days,
         zero_split=zero_split,
-        chunk_days=chunk_days,
     )
 
 
@@ -59,7 +53,6 @@ def condition_era(
     typed: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Condition eras from typed diagnoses (see
     :func:`eraflow.operators.prepare.typed_conditions`): chained per person and
@@ -70,21 +63,23 @@ def condition_era(
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
-        chunk_days=chunk_days,
     )
-    return merged.groupBy(
+    combined = merged.groupBy("person_id", "condition_concept_id", "era_start_date", "era_end_date").agg(
+        F.sum("record_count").alias("condition_occurrence_count")
+    )
+    return combined.select(
         "person_id",
         "condition_concept_id",
         F.col("era_start_date").alias("condition_era_start_date"),
         F.col("era_end_date").alias("condition_era_end_date"),
-    ).agg(F.sum("record_count").alias("condition_occurrence_count"))
+        "condition_occurrence_count",
+    )
 
 
 def dose_era(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Dose eras from ingredient exposures: chained per person, ingredient,
     unit and dose text (NULL equal to NULL); identical eras appear once."""
@@ -94,7 +89,6 @@ def dose_era(
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
-        chunk_days=chunk_days,
     )
     return merged.select(
         "person_id",
@@ -112,7 +106,6 @@ def drug_era(
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     per_ingredient: bool = False,
     zero_split: bool = True,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Drug eras from ingredient exposures.
 
@@ -129,24 +122,29 @@ def drug_era(
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
-        chunk_days=chunk_days,
+        cluster_by=("person_id", "ingredient_concept_id"),
     )
     gap = "gap_days_stockpile" if stockpile else "gap_days_non_stockpile"
-    return merged.groupBy(
+    return _combine_drug_eras(merged, F.sum("record_count").alias("drug_exposure_count"), F.sum(gap).alias("gap_days"))
+
+
+def _combine_drug_eras(merged: DataFrame, *aggs) -> DataFrame:
+    """Combine eras equal in person, ingredient, start and end. The merge
+    clusters rows by (person, ingredient), so this needs no new shuffle."""
+    combined = merged.groupBy("person_id", "ingredient_concept_id", "era_start_date", "era_end_date").agg(*aggs)
+    names = [c for c in combined.columns if c not in ("person_id", "ingredient_concept_id", "era_start_date", "era_end_date")]
+    return combined.select(
         "person_id",
         F.col("ingredient_concept_id").alias("drug_concept_id"),
         F.col("era_start_date").alias("drug_era_start_date"),
         F.col("era_end_date").alias("drug_era_end_date"),
-    ).agg(
-        F.sum("record_count").alias("drug_exposure_count"),
-        F.sum(gap).alias("gap_days"),
+        *names,
     )
 
 
 def drug_era_both_gaps(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Drug eras with both gap measures side by side, from one merge."""
     merged = merge_intervals(
@@ -154,14 +152,10 @@ def drug_era_both_gaps(
         DOSE_KEYS,
         persistence_days=persistence_days,
         split_repeats=False,
-        chunk_days=chunk_days,
+        cluster_by=("person_id", "ingredient_concept_id"),
     )
-    return merged.groupBy(
-        "person_id",
-        F.col("ingredient_concept_id").alias("drug_concept_id"),
-        F.col("era_start_date").alias("drug_era_start_date"),
-        F.col("era_end_date").alias("drug_era_end_date"),
-    ).agg(
+    return _combine_drug_eras(
+        merged,
         F.sum("record_count").alias("drug_exposure_count"),
         F.sum("gap_days_non_stockpile").alias("gap_days_non_stockpile"),
         F.sum("gap_days_stockpile").alias("gap_days_stockpile"),

@@ -18,37 +18,36 @@ overlapping, ``s < E``  0               ``s - min(e, E)``
 
 How it runs on Spark
 --------------------
-The sequential walk is re-expressed as prefix scans, which are associative
-and therefore split across tasks:
+The sequential walk becomes a gaps-and-islands query:
 
 1. Identical ``(key, s, e)`` records are counted in a partial + final hash
-   aggregate, so a block of copies collapses map-side and never lands in one
-   task.
-2. Each key's timeline is cut into chunks of ``chunk_days`` days of start
-   date. A window over ``(key, chunk)`` computes in-chunk running values; a
-   small table with one row per chunk carries the running values of earlier
-   chunks. A key holding a large share of all rows is therefore spread over
-   many tasks, and each task holds at most ``chunk_days`` times the number of
-   distinct end dates.
-3. Two prefix quantities are needed: the running maximum of ``e`` over earlier
-   records (it decides whether a record follows a gap) and the running count
-   of era openings (it numbers the eras). A final grouped aggregate per
-   ``(key, era number)`` yields the bounds, counts and gap sums.
-
-No Python runs per row; the plan is hash aggregates, windows and equi-joins.
+   aggregate. Copies collapse map-side, so a block of repeated rows never
+   lands in one task, and the rows a key brings to the next step are bounded
+   by its distinct ``(s, e)`` pairs, which the calendar bounds, not the
+   data volume.
+2. One window per key, ordered by ``(s, e)``: the running maximum of ``e``
+   over earlier rows says whether a row follows a gap; the multiplicity of
+   a row gives what its copies add (closed forms, no per-copy rows); a
+   running count of era openings numbers the eras. Both window steps share
+   one sort.
+3. A grouped aggregate per ``(key, era number)`` yields bounds, counts and
+   gap sums; it needs no new shuffle, because the rows are already clustered
+   by key.
+
+Zero-length copies that each open an era on one start day are carried as one
+bundle row through the aggregate and expanded only if the caller wants every
+era as its own row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PERSISTENCE_DAYS = 30
-# Width, in days of start date, of the pieces a key's timeline is split into.
-DEFAULT_CHUNK_DAYS = 90
-# Largest number of repeated zero-length eras emitted from one array in one row.
+# Largest number of repeated zero-length eras expanded from one array.
 _REPEAT_BLOCK = 4096
 
 MERGE_COLUMNS = (
@@ -60,25 +59,6 @@ MERGE_COLUMNS = (
 )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
-def _join_chunk_values(
-    rows: DataFrame, chunks: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
-) -> DataFrame:
-    """Attach per-chunk values to every row of that chunk (null-safe on keys)."""
-    c = chunks.alias("_c")
-    r = rows.alias("_r")
-    on = _null_safe_on(r, c, [*keys, "_chunk"])
-    return r.join(c, on, "inner").select(
-        *[r[col] for col in rows.columns], *[c[v] for v in value_cols]
-    )
-
-
 def merge_intervals(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,7 +67,7 @@ def merge_intervals(
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
     split_repeats: bool = True,
-    chunk_days: int = DEFAULT_CHUNK_DAYS,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Chain each key's dated records into eras.
 
@@ -101,120 +81,84 @@ def merge_intervals(
     an era's first day joins it. ``split_repeats=False`` returns the repeated
     zero-length eras split off at one era start as a single row whose count
     covers them all; callers that combine identical spans get the same totals
-    with fewer rows.
+    with fewer rows. ``cluster_by`` (a prefix of ``keys``) clusters the rows
+    by fewer columns before the window, so a later aggregate on those columns
+    reuses the partitioning instead of shuffling again.
     """
     keys = list(keys)
     w_days = int(persistence_days)
-    if chunk_days <= 0:
-        raise ValueError("chunk_days must be positive")
-    s, e = F.col("_s"), F.col("_e")
-
-    # 1. one row per distinct (key, s, e) with its multiplicity
-    base = df.select(
-        *[F.col(k) for k in keys],
-        F.col(start).alias("_s"),
-        F.col(end).alias("_e"),
-    ).where(F.lit(w_days >= 0))
-    grouped = base.groupBy(
-        *keys, F.floor(F.unix_date("_s") / F.lit(chunk_days)).alias("_chunk"), "_s", "_e"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_s", "_e")
-    earlier_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_chunks = (
-        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    s, e, n, p = F.col("_s"), F.col("_e"), F.col("_n"), F.col("_p")
 
-    # 2. running maximum of the end over all earlier records of the key
-    g = grouped.withColumn("_local_prev_end", F.max(e).over(earlier_in_chunk))
-    chunk_end = g.groupBy(*keys, "_chunk").agg(F.max(e).alias("_chunk_end"))
-    chunk_end = chunk_end.select(
-        *keys, "_chunk", F.max("_chunk_end").over(earlier_chunks).alias("_chunks_prev_end")
-    )
-    g = _join_chunk_values(g, chunk_end, keys, ["_chunks_prev_end"])
-    prev_end = F.greatest(F.col("_chunks_prev_end"), F.col("_local_prev_end"))
-    g = g.withColumn("_p", prev_end)
-    p = F.col("_p")
-    n = F.col("_n")
+    base = df.select(*[F.col(k) for k in keys], F.col(start).alias("_s"), F.col(end).alias("_e"))
+    base = base.where(F.lit(w_days >= 0))
+    grouped = base.groupBy(*keys, "_s", "_e").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = grouped.repartition(*(list(cluster_by) if cluster_by else keys))
 
-    # 3. which copies open eras, and what the joining copies add
+    ordered = Window.partitionBy(*keys).orderBy("_s", "_e")
+    g = grouped.withColumn("_p", F.max(e).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # which copies of a (s, e) row open eras, and what the joining ones add
     gap_break = p.isNull() | (F.datediff(s, p) >= F.lit(w_days))
     every_copy_opens = (s == e) & F.lit(zero_split or w_days == 0)
     multi = gap_break & every_copy_opens & (n > 1)
     end_after = F.greatest(p, e)
+    opens = F.when(gap_break, F.when(every_copy_opens, n).otherwise(F.lit(1))).otherwise(F.lit(0))
+    count_main = F.when(multi, F.lit(1)).otherwise(n)
+    gap_ns = F.when(gap_break, F.lit(0)).otherwise(F.greatest(F.datediff(s, p), F.lit(0)))
+    gap_st = F.when(gap_break, F.lit(0)).when(s > p, F.datediff(s, p)).when(s == p, F.lit(-1)).otherwise(
+        F.datediff(s, F.least(e, p))
+    ) + F.when(multi, F.lit(0)).otherwise((n - 1) * F.when(s == end_after, F.lit(-1)).otherwise(F.datediff(s, e)))
     g = g.select(
         *keys,
-        "_chunk",
         "_s",
         "_e",
-        F.when(gap_break, F.when(every_copy_opens, n).otherwise(F.lit(1)))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("_opens"),
-        F.when(multi, F.lit(1)).otherwise(n).cast("long").alias("_count"),
-        F.when(gap_break, F.lit(0))
-        .otherwise(F.greatest(F.datediff(s, p), F.lit(0)))
-        .cast("long")
-        .alias("_gap_ns"),
-        (
-            F.when(gap_break, F.lit(0))
-            .when(s > p, F.datediff(s, p))
-            .when(s == p, F.lit(-1))
-            .otherwise(F.datediff(s, F.least(e, p)))
-            + F.when(multi, F.lit(0)).otherwise(
-                (n - 1) * F.when(s == end_after, F.lit(-1)).otherwise(F.datediff(s, e))
-            )
-        )
-        .cast("long")
-        .alias("_gap_st"),
-        F.when(multi, n - 1).otherwise(F.lit(0)).cast("long").alias("_repeats"),
+        opens.cast("long").alias("_opens"),
+        multi.alias("_multi"),
+        count_main.cast("long").alias("_count"),
+        gap_ns.cast("long").alias("_gap_ns"),
+        gap_st.cast("long").alias("_gap_st"),
+        n,
     )
-
-    # 4. running count of era openings numbers the eras
-    g = g.withColumn("_local_opens", F.sum("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    chunk_opens = g.groupBy(*keys, "_chunk").agg(F.sum("_opens").alias("_chunk_opens"))
-    chunk_opens = chunk_opens.select(
-        *keys,
-        "_chunk",
-        F.coalesce(F.sum("_chunk_opens").over(earlier_chunks), F.lit(0)).alias("_chunks_prev_opens"),
+    g = g.withColumn("_era", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # the copies of a multi-opening row other than the last form one bundle
+    # under an era number the row used up and no other row takes
+    part = "_part"
+    main = F.struct(
+        F.col("_era").alias("era"),
+        F.col("_count").alias("cnt"),
+        F.col("_gap_ns").alias("ns"),
+        F.col("_gap_st").alias("st"),
+        F.lit(False).alias("bundle"),
     )
-    g = _join_chunk_values(g, chunk_opens, keys, ["_chunks_prev_opens"])
-    g = g.withColumn("_era", F.col("_chunks_prev_opens") + F.col("_local_opens"))
-
-    eras = g.groupBy(*keys, "_era").agg(
+    bundle = F.struct(
+        (F.col("_era") - 1).alias("era"),
+        (n - 1).cast("long").alias("cnt"),
+        F.lit(0).cast("long").alias("ns"),
+        F.lit(0).cast("long").alias("st"),
+        F.lit(True).alias("bundle"),
+    )
+    parts = F.when(F.col("_multi"), F.array(main, bundle)).otherwise(F.array(main))
+    rows = g.select(*keys, "_s", "_e", F.explode(parts).alias(part))
+    eras = rows.groupBy(*keys, F.col(f"{part}.era").alias("_era")).agg(
         F.min("_s").alias("era_start_date"),
-        F.max("_e").alias("era_end_date"),
-        F.sum("_count").alias("record_count"),
-        F.sum("_gap_ns").alias("gap_days_non_stockpile"),
-        F.sum("_gap_st").alias("gap_days_stockpile"),
+        F.max(F.when(F.col(f"{part}.bundle"), F.col("_s")).otherwise(F.col("_e"))).alias("era_end_date"),
+        F.sum(f"{part}.cnt").alias("record_count"),
+        F.sum(f"{part}.ns").alias("gap_days_non_stockpile"),
+        F.sum(f"{part}.st").alias("gap_days_stockpile"),
+        F.max(f"{part}.bundle").alias("_bundle"),
     )
-    eras = eras.select(*keys, *MERGE_COLUMNS)
-
-    # zero-length copies split off at an era's first day, one era each
-    repeats = g.where(F.col("_repeats") > 0)
     if split_repeats:
-        blocks = F.explode(
-            F.sequence(F.lit(0).cast("long"), F.floor((F.col("_repeats") - 1) / _REPEAT_BLOCK))
+        # one row per zero-length era of a bundle, expanded in bounded blocks
+        repeats = F.when(F.col("_bundle"), F.col("record_count")).otherwise(F.lit(1).cast("long"))
+        blocks = F.sequence(F.lit(0).cast("long"), F.floor((repeats - 1) / _REPEAT_BLOCK))
+        eras = eras.withColumn("_reps", repeats).withColumn("_block", F.explode(blocks))
+        size = F.least(F.lit(_REPEAT_BLOCK).cast("long"), F.col("_reps") - F.col("_block") * _REPEAT_BLOCK)
+        eras = eras.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size.cast("int"))))
+        eras = eras.withColumn(
+            "record_count", F.when(F.col("_bundle"), F.lit(1).cast("long")).otherwise(F.col("record_count"))
         )
-        repeats = repeats.select(*keys, "_s", "_repeats", blocks.alias("_block"))
-        size = F.least(
-            F.lit(_REPEAT_BLOCK).cast("long"), F.col("_repeats") - F.col("_block") * _REPEAT_BLOCK
-        )
-        repeats = repeats.select(
-            *keys, "_s", F.explode(F.array_repeat(F.lit(1).cast("long"), size.cast("int"))).alias("_one")
-        )
-        count_col = F.col("_one")
-    else:
-        count_col = F.col("_repeats")
-    repeats = repeats.select(
-        *keys,
-        F.col("_s").alias("era_start_date"),
-        F.col("_s").alias("era_end_date"),
-        count_col.alias("record_count"),
-        F.lit(0).cast("long").alias("gap_days_non_stockpile"),
-        F.lit(0).cast("long").alias("gap_days_stockpile"),
-    )
-    return eras.unionByName(repeats)
+    return eras.select(*keys, *MERGE_COLUMNS)
 
 
 def interval_timelines(

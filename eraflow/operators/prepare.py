@@ -24,25 +24,29 @@ REASON_INVALID_END = "invalid_end"
 REASON_END_BEFORE_START = "end_before_start"
 
 
-def _reason(start_text, end_text, start, given_end, end):
+def _reason(start_valid, end_text, end_valid, end_before_start):
     return (
-        F.when(start.isNull(), F.lit(REASON_INVALID_START))
-        .when(end_text.isNotNull() & given_end.isNull(), F.lit(REASON_INVALID_END))
-        .when(end < start, F.lit(REASON_END_BEFORE_START))
+        F.when(~start_valid, F.lit(REASON_INVALID_START))
+        .when(end_text.isNotNull() & ~end_valid, F.lit(REASON_INVALID_END))
+        .when(end_before_start, F.lit(REASON_END_BEFORE_START))
     )
 
 
+# Valid yyyyMMdd texts sort like the days they name, so the end-before-start
+# test compares text and each date is parsed only where its value is needed.
+
+
 def _condition_dates(conditions: DataFrame) -> DataFrame:
     start_text = F.col("condition_start_date")
     end_text = F.col("condition_end_date")
     start = strict_date(start_text)
     given_end = strict_date(end_text)
-    end = condition_end(start, given_end)
+    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), end_text < start_text)
     return conditions.select(
         "*",
         start.alias("_start"),
-        end.alias("_end"),
-        _reason(start_text, end_text, start, given_end, end).alias("_reason"),
+        condition_end(start, given_end).alias("_end"),
+        reason.alias("_reason"),
     )
 
 
@@ -81,13 +85,14 @@ def _exposure_dates(drug_exposure: DataFrame) -> DataFrame:
     supply = F.col("days_supply")
     start = strict_date(start_text)
     given_end = strict_date(end_text)
-    end = exposure_end(start, given_end, supply)
+    before = F.when(end_text.isNotNull(), end_text < start_text).otherwise(F.coalesce(supply < 0, F.lit(False)))
+    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), before)
     return drug_exposure.select(
         "*",
         start.alias("_start"),
-        end.alias("_end"),
+        exposure_end(start, given_end, supply).alias("_end"),
         exposure_end_source(end_text, supply).alias("_end_source"),
-        _reason(start_text, end_text, start, given_end, end).alias("_reason"),
+        reason.alias("_reason"),
     )
 
 

@@ -3,7 +3,7 @@
 Each constant is one statement over views named as the stored tables
 (condition_occurrence, drug_exposure, concept, concept_ancestor, ...). The
 statements use the textbook window formulation of the era merge (one ordered
-walk per key), independent of the chunked plan the Spark jobs use, so tests
+walk per key), independent of the plan the Spark jobs use, so tests
 can compare the two row for row.
 """
 

@@ -83,13 +83,11 @@ def _random_rows(rng, n_keys, n_rows, span):
     return rows
 
 
-@pytest.mark.parametrize("window,zero_split,chunk", [(30, True, 90), (30, False, 7), (0, True, 3), (0, False, 45), (5, True, 1), (100, True, 400)])
-def test_matches_sequential_walk(spark, window, zero_split, chunk):
-    rng = random.Random(window * 7 + chunk)
+@pytest.mark.parametrize("window,zero_split,seed", [(30, True, 1), (30, False, 2), (0, True, 3), (0, False, 4), (5, True, 5), (100, True, 6)])
+def test_matches_sequential_walk(spark, window, zero_split, seed):
+    rng = random.Random(seed)
     rows = _random_rows(rng, 12, 600, 1500)
-    got = _collect(
-        merge_intervals(_frame(spark, rows), ["k"], persistence_days=window, zero_split=zero_split, chunk_days=chunk)
-    )
+    got = _collect(merge_intervals(_frame(spark, rows), ["k"], persistence_days=window, zero_split=zero_split))
     assert got == walk_keyed(rows, window, zero_split)
 
 
@@ -98,8 +96,8 @@ def test_null_keys_and_partitioning_do_not_matter(spark):
     rows = _random_rows(rng, 4, 300, 400)
     data = [(None if k == 0 else k, BASE + dt.timedelta(days=s), BASE + dt.timedelta(days=e)) for k, s, e in rows]
     df = spark.createDataFrame(data, "k long, start_date date, end_date date")
-    a = _collect(merge_intervals(df, ["k"], chunk_days=20))
-    b = _collect(merge_intervals(df.repartition(13).orderBy(F.rand(5)), ["k"], chunk_days=20))
+    a = _collect(merge_intervals(df, ["k"]))
+    b = _collect(merge_intervals(df.repartition(13).orderBy(F.rand(5)), ["k"]))
     assert a == b
     expected = walk_keyed([(None if k == 0 else k, s, e) for k, s, e in rows])
     assert a == expected
