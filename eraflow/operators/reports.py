@@ -71,6 +71,7 @@ def concurrent_ingredients(drug_eras: DataFrame) -> DataFrame:
         persistence_days=1,
         zero_split=False,
         split_repeats=False,
+        cluster_by=["person_id"],
     )
     deltas = united.select(
         "person_id",
