@@ -198,68 +198,84 @@ def stockpile_gap_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingredient_era_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingredient: persons, eras, exposures, era days and gap days of the drug eras."""
     return R.ingredient_era_summary(drug_era_non_stockpile(spark, tables_dir))
 
 
 def condition_era_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per condition: persons, eras, records and era days of the condition eras."""
     return R.condition_era_summary(condition_era(spark, tables_dir))
 
 
 def drug_era_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drug era lengths per ingredient in 30-day buckets (360 and more together)."""
     return R.drug_era_length_histogram(drug_era_non_stockpile(spark, tables_dir))
 
 
 def concurrent_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the most ingredients in use on one day and the first such day."""
     return R.concurrent_ingredients(drug_era_non_stockpile(spark, tables_dir))
 
 
 def drug_condition_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingredient and condition, persons and era pairs sharing a day."""
     return R.drug_condition_overlap(drug_era_non_stockpile(spark, tables_dir), condition_era(spark, tables_dir))
 
 
 def monthly_ingredient_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingredient and calendar month, persons and eras active in it."""
     return R.monthly_ingredient_prevalence(drug_era_non_stockpile(spark, tables_dir))
 
 
 def first_drug_era(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's first era per ingredient, with the number of eras."""
     return R.first_drug_era(drug_era_non_stockpile(spark, tables_dir))
 
 
 def dose_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of unit or dose between consecutive dose eras of a person and ingredient."""
     return R.dose_changes(dose_era(spark, tables_dir))
 
 
 def person_era_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the number of condition, dose and drug eras."""
     return R.person_era_counts(
         condition_era(spark, tables_dir), dose_era(spark, tables_dir), drug_era_non_stockpile(spark, tables_dir)
     )
 
 
 def top_ingredients_by_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 ingredients taken by the most persons, with exposure rows."""
     return R.top_ingredients_by_persons(ingredient_exposures(spark, tables_dir))
 
 
 def approx_persons_per_ingredient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct persons per ingredient (HyperLogLog++)."""
     return R.approx_persons_per_ingredient(drug_era_non_stockpile(spark, tables_dir))
 
 
 def approx_era_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile era length per ingredient."""
     return R.approx_era_length_quantiles(drug_era_non_stockpile(spark, tables_dir))
 
 
 def approx_frequent_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditions holding at least 1% of diagnosis rows, with their row counts."""
     return R.approx_frequent_conditions(_t(spark, tables_dir, "condition_occurrence"))
 
 
 def active_drug_eras_on_date(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Drug eras covering the day ``as_of``, with days on the drug."""
     return R.active_drug_eras_on_date(drug_era_non_stockpile(spark, tables_dir), as_of)
 
 
 def person_drug_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ordered list of drug eras per person."""
     return R.person_drug_timeline(drug_era_non_stockpile(spark, tables_dir))
 
 
 def era_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input records against summed era counts, per era table."""
     exposures = ingredient_exposures(spark, tables_dir)
     both = E.drug_era_both_gaps(exposures)
     ns = both.select(*E.DRUG_ERA_COLUMNS[:5], F.col("gap_days_non_stockpile").alias("gap_days"))
