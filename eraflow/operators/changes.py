@@ -89,7 +89,13 @@ def changed_persons(drug_exposure: DataFrame, exposure_updates: DataFrame) -> Da
     distinct change ids per person."""
     changes = counted_changes(exposure_updates).select("change_id", "drug_exposure_id", "person_id")
     own = changes.where(F.col("person_id").isNotNull()).select("person_id", "change_id")
-    stored = drug_exposure.select("drug_exposure_id", "person_id").distinct()
+    # narrow the stored table to changed ids before removing repeats
+    changed_ids = changes.select("drug_exposure_id").distinct()
+    stored = (
+        drug_exposure.select("drug_exposure_id", "person_id")
+        .join(changed_ids, "drug_exposure_id", "left_semi")
+        .distinct()
+    )
     via_stored = changes.select("change_id", "drug_exposure_id").join(stored, "drug_exposure_id").select(
         "person_id", "change_id"
     )

@@ -134,7 +134,16 @@ def refresh_drug_era_store(
     changed = changed.unionByName(spark.createDataFrame([(None,)], "person_id bigint"))
     changed = changed.withColumn("person_bucket", _bucket(person_buckets)).checkpoint(eager=True)
     touched = changed.select(F.col("person_id").alias("_touched"))
-    merged = C.apply_exposure_changes(drug_exposure, exposure_updates)
+    # every counted change names an exposure stored under a touched person (or
+    # none), so merging changes into all rows of the ids stored under touched
+    # persons, plus the changed ids, is exact; whole ids keep the choice among
+    # rows repeating an id the same as in the full table
+    under_touched = drug_exposure.join(
+        touched, drug_exposure["person_id"].eqNullSafe(touched["_touched"]), "left_semi"
+    ).select("drug_exposure_id")
+    ids = under_touched.unionByName(C.counted_changes(exposure_updates).select("drug_exposure_id")).distinct()
+    base = drug_exposure.join(ids, "drug_exposure_id", "left_semi")
+    merged = C.apply_exposure_changes(base, exposure_updates)
     scope = merged.join(touched, merged["person_id"].eqNullSafe(touched["_touched"]), "left_semi")
     fresh = E.drug_era(P.ingredient_exposures(scope, ingredient_map), stockpile=False)
     fresh = fresh.withColumn("person_bucket", _bucket(person_buckets))
