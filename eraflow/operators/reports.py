@@ -95,6 +95,43 @@ def concurrent_ingredients(drug_eras: DataFrame) -> DataFrame:
     )
 
 
+def drug_era_coverage(drug_eras: DataFrame) -> DataFrame:
+    """Proportion of days covered per person and ingredient: days inside any
+    drug era of the ingredient over the days from its first era start to its
+    last era end (both included), an adherence measure.
+
+    Overlapping eras of one ingredient (different doses) are united first
+    with a one-day merge, so a day counts once.
+    """
+    united = merge_intervals(
+        drug_eras.select(
+            "person_id",
+            "drug_concept_id",
+            F.col("drug_era_start_date").alias("start_date"),
+            F.col("drug_era_end_date").alias("end_date"),
+        ),
+        ["person_id", "drug_concept_id"],
+        persistence_days=1,
+        zero_split=False,
+        split_repeats=False,
+    )
+    out = united.groupBy("person_id", "drug_concept_id").agg(
+        F.min("era_start_date").alias("first_start_date"),
+        F.max("era_end_date").alias("last_end_date"),
+        F.sum(F.datediff("era_end_date", "era_start_date") + 1).cast("long").alias("covered_days"),
+    )
+    span = (F.datediff("last_end_date", "first_start_date") + 1).cast("long")
+    return out.select(
+        "person_id",
+        "drug_concept_id",
+        "first_start_date",
+        "last_end_date",
+        span.alias("span_days"),
+        "covered_days",
+        (F.col("covered_days") / span).alias("coverage"),
+    )
+
+
 def _bucketed(df: DataFrame, start: str, end: str, bucket_days: int) -> DataFrame:
     first = F.floor(F.unix_date(F.col(start)) / bucket_days)
     last = F.floor(F.unix_date(F.col(end)) / bucket_days)

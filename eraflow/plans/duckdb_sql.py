@@ -602,3 +602,19 @@ c AS (
 SELECT file_name, line_no, kind, status,
        CASE WHEN status = 'kept' THEN list_transform(f, lambda x: NULLIF(x, '')) END AS fields
 FROM c"""
+
+DRUG_ERA_COVERAGE_SQL = _over_drug_eras(""",
+days AS (
+  SELECT DISTINCT person_id, drug_concept_id,
+         unnest(generate_series(drug_era_start_date, drug_era_end_date, INTERVAL 1 DAY))::DATE AS day
+  FROM drug_eras
+),
+agg AS (
+  SELECT person_id, drug_concept_id, min(day) AS first_start_date, max(day) AS last_end_date,
+         CAST(count(*) AS BIGINT) AS covered_days
+  FROM days GROUP BY person_id, drug_concept_id
+)
+SELECT person_id, drug_concept_id, first_start_date, last_end_date,
+       CAST(date_diff('day', first_start_date, last_end_date) + 1 AS BIGINT) AS span_days, covered_days,
+       covered_days / (date_diff('day', first_start_date, last_end_date) + 1) AS coverage
+FROM agg""")

@@ -222,6 +222,11 @@ def drug_condition_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.drug_condition_overlap(drug_era_non_stockpile(spark, tables_dir), condition_era(spark, tables_dir))
 
 
+def drug_era_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proportion of days covered by drug eras per person and ingredient."""
+    return R.drug_era_coverage(drug_era_non_stockpile(spark, tables_dir))
+
+
 def monthly_ingredient_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ingredient and calendar month, persons and eras active in it."""
     return R.monthly_ingredient_prevalence(drug_era_non_stockpile(spark, tables_dir))

@@ -129,3 +129,17 @@ def test_interval_timelines(spark):
         (0, 3),
         (5, 6),
     ]
+
+
+def test_hot_key_with_copies(spark):
+    # one key holds a third of all rows, most of them copies of a few spans
+    rng = random.Random(21)
+    rows = _random_rows(rng, 40, 1200, 900)
+    hot = [(999, s, s + n) for s, n in [(10, 0), (10, 5), (40, 0), (300, 20)] for _ in range(150)]
+    hot += [(999, rng.randrange(900), rng.randrange(900) + 900) for _ in range(30)]
+    rows += hot
+    df = _frame(spark, rows)
+    got = _collect(merge_intervals(df, ["k"]))
+    assert got == walk_keyed(rows)
+    hot_rows = [r for r in got if r[0] == 999]
+    assert sum(r[3] for r in hot_rows) == len(hot)

@@ -44,6 +44,7 @@ CASES = [
     ("drug_era_length_histogram", Q.drug_era_length_histogram, S.DRUG_ERA_LENGTH_HISTOGRAM_SQL),
     ("concurrent_ingredients", Q.concurrent_ingredients, S.CONCURRENT_INGREDIENTS_SQL),
     ("drug_condition_overlap", Q.drug_condition_overlap, S.DRUG_CONDITION_OVERLAP_SQL),
+    ("drug_era_coverage", Q.drug_era_coverage, S.DRUG_ERA_COVERAGE_SQL),
     ("monthly_ingredient_prevalence", Q.monthly_ingredient_prevalence, S.MONTHLY_INGREDIENT_PREVALENCE_SQL),
     ("first_drug_era", Q.first_drug_era, S.FIRST_DRUG_ERA_SQL),
     ("dose_changes", Q.dose_changes, S.DOSE_CHANGES_SQL),
