@@ -106,17 +106,15 @@ def write_era_csv(
     """Write one era table to ``<output_dir>/<table>_<suffix>`` and return the path.
 
     The rows go to a fresh staging folder first and are renamed into place
-    once committed. If the final folder already exists without a completion
-    marker (left by a writer that does not stage), it is rewritten in place
-    with Spark's overwrite; a complete folder is an error.
+    once committed, so an interrupted write leaves only its own staging
+    folder and a later run writes the table again from scratch. An existing
+    final folder is never touched: writing over it is an error.
     """
     final = export_path(output_dir, table, suffix)
-    rows = era_csv_rows(eras, table, date_format)
     if path_exists(spark, final):
-        if is_complete(spark, final):
-            raise FileExistsError(final)
-        _csv_writer(rows, "overwrite").csv(final)
-        return final
+        state = "complete" if is_complete(spark, final) else "incomplete"
+        raise FileExistsError(f"{final} exists ({state}); choose another suffix or remove it")
+    rows = era_csv_rows(eras, table, date_format)
     staging = f"{output_dir.rstrip('/')}/_staging_{table}_{suffix}_{uuid.uuid4().hex}"
     _csv_writer(rows, "errorifexists").csv(staging)
     if not rename_path(spark, staging, final):

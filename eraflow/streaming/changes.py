@@ -39,7 +39,8 @@ class ExposureChangeStore:
     current_path = property(lambda self: f"{self.folder}/current")
 
     def initialize(self, drug_exposure: DataFrame) -> None:
-        """Store the starting table once; later calls leave it as it is."""
+        """Store the starting table once; later calls leave it as it is. A
+        folder whose initialization was interrupted is refused, not reused."""
         spark = drug_exposure.sparkSession
         if path_exists(spark, f"{self.current_path}/_SUCCESS"):
             return
@@ -47,8 +48,9 @@ class ExposureChangeStore:
             *DRUG_EXPOSURE_COLUMNS
         )
         base = base.withColumn("id_bucket", _id_bucket(self.id_buckets))
-        base.write.mode("overwrite").partitionBy("id_bucket").parquet(self.base_path)
-        spark.read.parquet(self.base_path).write.mode("overwrite").partitionBy("id_bucket").parquet(self.current_path)
+        base.write.mode("errorifexists").partitionBy("id_bucket").parquet(self.base_path)
+        stored = spark.read.parquet(self.base_path)
+        stored.write.mode("errorifexists").partitionBy("id_bucket").parquet(self.current_path)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

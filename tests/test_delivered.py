@@ -66,6 +66,7 @@ def test_vocabulary_round_trip(spark, scratch):
 
 
 def test_upsert_replaces_by_id_and_quarantines(spark):
+    # made-up stored rows and delivered lines, one with a corrupted concept id
     stored = conditions(
         spark,
         [
@@ -95,6 +96,7 @@ def test_upsert_replaces_by_id_and_quarantines(spark):
 
 
 def test_change_log_latest_wins(spark):
+    # made-up exposures and change log for the test
     base = exposures_raw(
         spark,
         [

@@ -66,6 +66,7 @@ def csv_lines(path):
     return lines
 
 
+# made-up diagnosis records for the test
 CONDITION_ROWS = [
     {"condition_occurrence_id": 165361, "person_id": 0, "condition_concept_id": 138525,
      "condition_start_date": "20100630", "condition_end_date": "20100630"},
@@ -108,6 +109,7 @@ def _vocabulary(spark):
     return concept, ancestor
 
 
+# made-up exposure records for the test
 ROLLUP_EXPOSURES = [
     {"drug_exposure_id": 1, "person_id": 10, "drug_concept_id": 9012, "drug_exposure_start_date": "20200419",
      "drug_exposure_end_date": "20200421", "dose_value": "100", "unit_concept_id": 30},

@@ -14,6 +14,7 @@ from tests.test_fixtures import conditions
 
 
 def _rows():
+    # made-up diagnosis records for the test
     rows = []
     for i in range(60):
         person = i % 4

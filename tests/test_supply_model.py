@@ -10,6 +10,7 @@ from tests.test_fixtures import exposures_raw
 
 
 def test_model_beats_overall_median_on_built_rows(spark):
+    # made-up exposures for the test: supply depends on the drug
     rng = random.Random(7)
     supply_by_drug = {1: 7, 2: 30, 3: 90}
     rows = []
