@@ -76,6 +76,47 @@ def condition_era(
     )
 
 
+def condition_group_era(
+    typed: DataFrame,
+    concept_ancestor: DataFrame,
+    min_levels: int = 1,
+    persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
+) -> DataFrame:
+    """Condition eras per person and condition group: each diagnosis counts
+    toward every ancestor of its condition at least ``min_levels`` levels up
+    (a condition with several groups counts toward each; one without a group
+    is left out), then records are chained and identical spans combined as in
+    :func:`condition_era`.
+
+    The hierarchy is sized by the vocabulary, so the join is broadcast when
+    its measured size allows; each record fans out to at most the number of
+    its condition's ancestors.
+    """
+    groups = concept_ancestor.where(F.col("min_levels_of_separation") >= min_levels).select(
+        F.col("descendant_concept_id").alias("condition_concept_id"),
+        F.col("ancestor_concept_id").alias("condition_group_concept_id"),
+    ).distinct()
+    records = typed.join(groups, "condition_concept_id").select(
+        "person_id", "condition_group_concept_id", "start_date", "end_date"
+    )
+    merged = merge_intervals(
+        records,
+        ("person_id", "condition_group_concept_id"),
+        persistence_days=persistence_days,
+        split_repeats=False,
+    )
+    combined = merged.groupBy("person_id", "condition_group_concept_id", "era_start_date", "era_end_date").agg(
+        F.sum("record_count").alias("condition_occurrence_count")
+    )
+    return combined.select(
+        "person_id",
+        "condition_group_concept_id",
+        F.col("era_start_date").alias("condition_era_start_date"),
+        F.col("era_end_date").alias("condition_era_end_date"),
+        "condition_occurrence_count",
+    )
+
+
 def dose_era(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,

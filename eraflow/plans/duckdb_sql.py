@@ -618,3 +618,17 @@ SELECT person_id, drug_concept_id, first_start_date, last_end_date,
        CAST(date_diff('day', first_start_date, last_end_date) + 1 AS BIGINT) AS span_days, covered_days,
        covered_days / (date_diff('day', first_start_date, last_end_date) + 1) AS coverage
 FROM agg""")
+
+CONDITION_GROUP_ERA_SQL = f"""WITH {TYPED_CONDITIONS_CTE},
+grouped AS (
+  SELECT t.person_id, g.ancestor_concept_id AS condition_group_concept_id, t.start_date, t.end_date
+  FROM typed_conditions t
+  JOIN (SELECT DISTINCT ancestor_concept_id, descendant_concept_id FROM concept_ancestor
+        WHERE min_levels_of_separation >= 1) g
+    ON t.condition_concept_id = g.descendant_concept_id
+),
+{merge_cte('merged', 'grouped', ['person_id', 'condition_group_concept_id'])}
+SELECT person_id, condition_group_concept_id, era_start_date AS condition_era_start_date,
+       era_end_date AS condition_era_end_date, CAST(sum(record_count) AS BIGINT) AS condition_occurrence_count
+FROM merged
+GROUP BY person_id, condition_group_concept_id, era_start_date, era_end_date"""

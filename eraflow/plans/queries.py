@@ -151,6 +151,11 @@ def condition_era_custom_window(
     return E.condition_era(typed_conditions(spark, tables_dir), persistence_days=persistence_days)
 
 
+def condition_group_era(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition eras per person and condition group (proper ancestor)."""
+    return E.condition_group_era(typed_conditions(spark, tables_dir), _t(spark, tables_dir, "concept_ancestor"))
+
+
 def dose_era(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dose eras per person, ingredient, unit and dose text."""
     return E.dose_era(ingredient_exposures(spark, tables_dir))

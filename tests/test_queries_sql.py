@@ -31,6 +31,7 @@ CASES = [
         Q.condition_era_custom_window,
         S.condition_era_custom_window_sql(Q.DEFAULT_CUSTOM_WINDOW),
     ),
+    ("condition_group_era", Q.condition_group_era, S.CONDITION_GROUP_ERA_SQL),
     ("dose_era", Q.dose_era, S.DOSE_ERA_SQL),
     ("dose_era_no_zero_split", Q.dose_era_no_zero_split, S.DOSE_ERA_NO_ZERO_SPLIT_SQL),
     ("drug_era_non_stockpile", Q.drug_era_non_stockpile, S.DRUG_ERA_NON_STOCKPILE_SQL),
