@@ -39,6 +39,7 @@ def condition_interval_merge(
     typed: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Every chained diagnosis era before identical spans are combined."""
     return merge_intervals(
@@ -46,6 +47,7 @@ def condition_interval_merge(
         CONDITION_KEYS,
         persistence_days=persistence_days,
         zero_split=zero_split,
+        count_col=count_col,
     )
 
 
@@ -53,16 +55,20 @@ def condition_era(
     typed: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Condition eras from typed diagnoses (see
-    :func:`eraflow.operators.prepare.typed_conditions`): chained per person and
-    condition, then identical spans combined with their counts added."""
+    :func:`eraflow.operators.prepare.typed_conditions`, or pre-counted
+    :func:`eraflow.operators.prepare.condition_intervals` with
+    ``count_col="record_count"``): chained per person and condition, then
+    identical spans combined with their counts added."""
     merged = merge_intervals(
         typed,
         CONDITION_KEYS,
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
+        count_col=count_col,
     )
     combined = merged.groupBy("person_id", "condition_concept_id", "era_start_date", "era_end_date").agg(
         F.sum("record_count").alias("condition_occurrence_count")
@@ -121,6 +127,7 @@ def dose_era(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Dose eras from ingredient exposures: chained per person, ingredient,
     unit and dose text (NULL equal to NULL); identical eras appear once."""
@@ -130,6 +137,7 @@ def dose_era(
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
+        count_col=count_col,
     )
     return merged.select(
         "person_id",
@@ -147,6 +155,7 @@ def drug_era(
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     per_ingredient: bool = False,
     zero_split: bool = True,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Drug eras from ingredient exposures.
 
@@ -164,6 +173,7 @@ def drug_era(
         zero_split=zero_split,
         split_repeats=False,
         cluster_by=("person_id", "ingredient_concept_id"),
+        count_col=count_col,
     )
     gap = "gap_days_stockpile" if stockpile else "gap_days_non_stockpile"
     return _combine_drug_eras(merged, F.sum("record_count").alias("drug_exposure_count"), F.sum(gap).alias("gap_days"))
@@ -186,6 +196,7 @@ def _combine_drug_eras(merged: DataFrame, *aggs) -> DataFrame:
 def drug_era_both_gaps(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Drug eras with both gap measures side by side, from one merge."""
     merged = merge_intervals(
@@ -194,6 +205,7 @@ def drug_era_both_gaps(
         persistence_days=persistence_days,
         split_repeats=False,
         cluster_by=("person_id", "ingredient_concept_id"),
+        count_col=count_col,
     )
     return _combine_drug_eras(
         merged,

@@ -24,7 +24,8 @@ The sequential walk becomes a gaps-and-islands query:
    aggregate. Copies collapse map-side, so a block of repeated rows never
    lands in one task, and the rows a key brings to the next step are bounded
    by its distinct ``(s, e)`` pairs, which the calendar bounds, not the
-   data volume.
+   data volume. Inputs already counted upstream (``count_col``) are
+   clustered by key and summed within each partition instead.
 2. One window per key, ordered by ``(s, e)``: the running maximum of ``e``
    over earlier rows says whether a row follows a gap; the multiplicity of
    a row gives what its copies add (closed forms, no per-copy rows); a
@@ -68,6 +69,7 @@ def merge_intervals(
     zero_split: bool = True,
     split_repeats: bool = True,
     cluster_by: Sequence[str] | None = None,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Chain each key's dated records into eras.
 
@@ -83,16 +85,25 @@ def merge_intervals(
     covers them all; callers that combine identical spans get the same totals
     with fewer rows. ``cluster_by`` (a prefix of ``keys``) clusters the rows
     by fewer columns before the window, so a later aggregate on those columns
-    reuses the partitioning instead of shuffling again.
+    reuses the partitioning instead of shuffling again. ``count_col`` names a
+    column holding how many records each input row stands for (input already
+    counted per distinct row, as :func:`eraflow.operators.prepare.condition_intervals`
+    gives); the rows are then clustered first and summed within partitions.
     """
     keys = list(keys)
     w_days = int(persistence_days)
     s, e, n, p = F.col("_s"), F.col("_e"), F.col("_n"), F.col("_p")
 
-    base = df.select(*[F.col(k) for k in keys], F.col(start).alias("_s"), F.col(end).alias("_e"))
+    cluster = list(cluster_by) if cluster_by else keys
+    weight = [F.col(count_col).cast("long").alias("_w")] if count_col else []
+    base = df.select(*[F.col(k) for k in keys], F.col(start).alias("_s"), F.col(end).alias("_e"), *weight)
     base = base.where(F.lit(w_days >= 0))
-    grouped = base.groupBy(*keys, "_s", "_e").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = grouped.repartition(*(list(cluster_by) if cluster_by else keys))
+    if count_col:
+        # already counted map-side: cluster, then add up within partitions
+        grouped = base.repartition(*cluster).groupBy(*keys, "_s", "_e").agg(F.sum("_w").alias("_n"))
+    else:
+        grouped = base.groupBy(*keys, "_s", "_e").agg(F.count(F.lit(1)).alias("_n"))
+        grouped = grouped.repartition(*cluster)
 
     ordered = Window.partitionBy(*keys).orderBy("_s", "_e")
     g = grouped.withColumn("_p", F.max(e).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

@@ -67,6 +67,28 @@ def typed_conditions(condition_occurrence: DataFrame) -> DataFrame:
     )
 
 
+def condition_intervals(condition_occurrence: DataFrame) -> DataFrame:
+    """Valid diagnosis intervals counted per (person, condition, start, end).
+
+    Identical raw rows are counted before any date is parsed (a partial +
+    final aggregate on the text columns), so repeated rows collapse
+    map-side and each distinct text pair is typed once, after the shuffle.
+    Columns: person_id, condition_concept_id, start_date, end_date,
+    record_count. Counts add up to the rows of :func:`typed_conditions`.
+    """
+    raw = condition_occurrence.groupBy(
+        "person_id", "condition_concept_id", "condition_start_date", "condition_end_date"
+    ).agg(F.count(F.lit(1)).alias("record_count"))
+    d = _condition_dates(raw)
+    return d.where(F.col("_reason").isNull()).select(
+        "person_id",
+        "condition_concept_id",
+        F.col("_start").alias("start_date"),
+        F.col("_end").alias("end_date"),
+        "record_count",
+    )
+
+
 def quarantine_conditions(condition_occurrence: DataFrame) -> DataFrame:
     """Diagnosis rows left out of era building, each with its reason."""
     d = _condition_dates(condition_occurrence)
@@ -149,3 +171,42 @@ def ingredient_exposures(drug_exposure: DataFrame, ingredient_map: DataFrame) ->
         "start_date",
         "end_date",
     )
+
+
+def ingredient_intervals(drug_exposure: DataFrame, ingredient_map: DataFrame) -> DataFrame:
+    """Valid ingredient exposures counted per distinct (person, ingredient,
+    unit, dose, start, end), the input of dose and drug eras.
+
+    Identical raw rows (on the columns the eras use) are counted before
+    typing and mapping, so repeats collapse map-side and each distinct row
+    is typed and mapped once, after the shuffle. Counts add up to the rows
+    of :func:`ingredient_exposures`.
+    """
+    raw = drug_exposure.groupBy(
+        "person_id",
+        "drug_concept_id",
+        "drug_exposure_start_date",
+        "drug_exposure_end_date",
+        "days_supply",
+        "unit_concept_id",
+        "dose_value",
+    ).agg(F.count(F.lit(1)).alias("record_count"))
+    d = _exposure_dates(raw)
+    typed = d.where(F.col("_reason").isNull()).select(
+        "person_id",
+        "drug_concept_id",
+        "unit_concept_id",
+        blank_to_null(F.col("dose_value")).alias("dose_value"),
+        F.col("_start").alias("start_date"),
+        F.col("_end").alias("end_date"),
+        "record_count",
+    )
+    return typed.join(ingredient_map, "drug_concept_id", "inner").select(
+        "person_id",
+        "ingredient_concept_id",
+        "unit_concept_id",
+        "dose_value",
+        "start_date",
+        "end_date",
+        "record_count",
+    )

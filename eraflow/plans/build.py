@@ -54,8 +54,9 @@ def build_all_eras(
     """Derive condition, dose and both drug era tables and write each as a
     headed CSV directory ``<output_dir>/<table>_<suffix>``.
 
-    The ingredient exposures shared by the three drug tables are computed
-    once and kept (memory, spilling to disk) for the duration of the build.
+    The counted ingredient exposures shared by the three drug tables are
+    computed once and kept (memory, spilling to disk) for the duration of the
+    build.
     With ``resume=True`` a table already completely written under the same
     suffix is left as it is and only the missing ones are written; every
     table becomes visible only once complete. Returns one row per table:
@@ -65,15 +66,16 @@ def build_all_eras(
     todo = [t for t in ERA_TABLES if not (resume and is_complete(spark, export_path(output_dir, t, suffix)))]
     exposures = None
     if todo:
-        typed = P.typed_conditions(condition_occurrence)
+        conditions = P.condition_intervals(condition_occurrence)
         if any(t != "condition_era" for t in todo):
             mapping = resolve_ingredient_map(spark, concept, concept_ancestor, map_location, save_map)
-            exposures = P.ingredient_exposures(drug_exposure, mapping).persist(StorageLevel.MEMORY_AND_DISK)
+            exposures = P.ingredient_intervals(drug_exposure, mapping).persist(StorageLevel.MEMORY_AND_DISK)
+        n = "record_count"
         builders = {
-            "condition_era": lambda: E.condition_era(typed),
-            "dose_era": lambda: E.dose_era(exposures),
-            "drug_era_non_stockpile": lambda: E.drug_era(exposures, stockpile=False),
-            "drug_era_stockpile": lambda: E.drug_era(exposures, stockpile=True),
+            "condition_era": lambda: E.condition_era(conditions, count_col=n),
+            "dose_era": lambda: E.dose_era(exposures, count_col=n),
+            "drug_era_non_stockpile": lambda: E.drug_era(exposures, stockpile=False, count_col=n),
+            "drug_era_stockpile": lambda: E.drug_era(exposures, stockpile=True, count_col=n),
         }
         try:
             for table in todo:

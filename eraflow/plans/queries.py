@@ -28,6 +28,8 @@ from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS, read_table
 DEFAULT_AS_OF = "2010-07-01"
 # Window used by the custom-window jobs when no other is given.
 DEFAULT_CUSTOM_WINDOW = 60
+# Column of the pre-counted era inputs holding how many records a row stands for.
+COUNT = "record_count"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,6 +82,14 @@ def _ingredient_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.drug_ingredient_map(_t(spark, tables_dir, "concept"), _t(spark, tables_dir, "concept_ancestor"))
 
 
+def _condition_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.condition_intervals(_t(spark, tables_dir, "condition_occurrence"))
+
+
+def _ingredient_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.ingredient_intervals(_t(spark, tables_dir, "drug_exposure"), _ingredient_map(spark, tables_dir))
+
+
 def ingredient_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed exposures rolled up to one ingredient each."""
     return P.ingredient_exposures(_t(spark, tables_dir, "drug_exposure"), _ingredient_map(spark, tables_dir))
@@ -131,24 +141,24 @@ def dedupe_drug_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condition_interval_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every chained diagnosis era, before identical spans are combined."""
-    return E.condition_interval_merge(typed_conditions(spark, tables_dir))
+    return E.condition_interval_merge(_condition_intervals(spark, tables_dir), count_col=COUNT)
 
 
 def condition_era(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condition eras with the default 30-day persistence window."""
-    return E.condition_era(typed_conditions(spark, tables_dir))
+    return E.condition_era(_condition_intervals(spark, tables_dir), count_col=COUNT)
 
 
 def condition_era_no_zero_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condition eras where a zero-length first-day record joins its era."""
-    return E.condition_era(typed_conditions(spark, tables_dir), zero_split=False)
+    return E.condition_era(_condition_intervals(spark, tables_dir), zero_split=False, count_col=COUNT)
 
 
 def condition_era_custom_window(
     spark: SparkSession, tables_dir: str, persistence_days: int = DEFAULT_CUSTOM_WINDOW
 ) -> DataFrame:
     """Condition eras with a chosen persistence window."""
-    return E.condition_era(typed_conditions(spark, tables_dir), persistence_days=persistence_days)
+    return E.condition_era(_condition_intervals(spark, tables_dir), persistence_days=persistence_days, count_col=COUNT)
 
 
 def condition_group_era(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,45 +168,45 @@ def condition_group_era(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dose_era(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dose eras per person, ingredient, unit and dose text."""
-    return E.dose_era(ingredient_exposures(spark, tables_dir))
+    return E.dose_era(_ingredient_intervals(spark, tables_dir), count_col=COUNT)
 
 
 def dose_era_no_zero_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dose eras where a zero-length first-day exposure joins its era."""
-    return E.dose_era(ingredient_exposures(spark, tables_dir), zero_split=False)
+    return E.dose_era(_ingredient_intervals(spark, tables_dir), zero_split=False, count_col=COUNT)
 
 
 def drug_era_non_stockpile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug eras with uncovered gap days."""
-    return E.drug_era(ingredient_exposures(spark, tables_dir), stockpile=False)
+    return E.drug_era(_ingredient_intervals(spark, tables_dir), stockpile=False, count_col=COUNT)
 
 
 def drug_era_stockpile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug eras with gap days net of early refills."""
-    return E.drug_era(ingredient_exposures(spark, tables_dir), stockpile=True)
+    return E.drug_era(_ingredient_intervals(spark, tables_dir), stockpile=True, count_col=COUNT)
 
 
 def drug_era_custom_window(
     spark: SparkSession, tables_dir: str, persistence_days: int = DEFAULT_CUSTOM_WINDOW
 ) -> DataFrame:
     """Non-stockpile drug eras with a chosen persistence window."""
-    return E.drug_era(ingredient_exposures(spark, tables_dir), persistence_days=persistence_days)
+    return E.drug_era(_ingredient_intervals(spark, tables_dir), persistence_days=persistence_days, count_col=COUNT)
 
 
 def drug_era_per_ingredient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug eras chained per person and ingredient, ignoring unit and dose."""
-    return E.drug_era(ingredient_exposures(spark, tables_dir), per_ingredient=True)
+    return E.drug_era(_ingredient_intervals(spark, tables_dir), per_ingredient=True, count_col=COUNT)
 
 
 def drug_era_all_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug eras where a combination product counts toward each ingredient."""
     pairs = V.drug_all_ingredients_map(_t(spark, tables_dir, "concept"), _t(spark, tables_dir, "concept_ancestor"))
-    return E.drug_era(P.ingredient_exposures(_t(spark, tables_dir, "drug_exposure"), pairs))
+    return E.drug_era(P.ingredient_intervals(_t(spark, tables_dir, "drug_exposure"), pairs), count_col=COUNT)
 
 
 def stockpile_gap_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both gap measures of each drug era side by side."""
-    return R.stockpile_gap_comparison(E.drug_era_both_gaps(ingredient_exposures(spark, tables_dir)))
+    return R.stockpile_gap_comparison(E.drug_era_both_gaps(_ingredient_intervals(spark, tables_dir), count_col=COUNT))
 
 
 # -------------------------------------------------------------------- reports
