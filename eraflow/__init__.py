@@ -9,7 +9,9 @@ it partitioned across a cluster.
 
 from eraflow.operators.intervals import merge_intervals
 from eraflow.operators.prepare import (
+    condition_intervals,
     ingredient_exposures,
+    ingredient_intervals,
     typed_conditions,
     typed_exposures,
 )
@@ -20,6 +22,7 @@ from eraflow.operators.vocabulary import (
 )
 from eraflow.operators.eras import (
     condition_era,
+    condition_group_era,
     dose_era,
     drug_era,
 )
@@ -29,10 +32,13 @@ __all__ = [
     "typed_conditions",
     "typed_exposures",
     "ingredient_exposures",
+    "condition_intervals",
+    "ingredient_intervals",
     "rxnorm_ingredients",
     "ingredient_descendants",
     "drug_ingredient_map",
     "condition_era",
+    "condition_group_era",
     "dose_era",
     "drug_era",
 ]
