@@ -28,6 +28,8 @@ from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS, read_table
 DEFAULT_AS_OF = "2010-07-01"
 # Window used by the custom-window jobs when no other is given.
 DEFAULT_CUSTOM_WINDOW = 60
+# Session setting naming a saved drug-to-ingredient map for the drug jobs.
+MAP_LOCATION_SETTING = "eraflow.ingredient_map.location"
 # Column of the pre-counted era inputs holding how many records a row stands for.
 COUNT = "record_count"
 
@@ -79,6 +81,12 @@ def drug_ingredient_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingredient_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drug-to-ingredient map the drug jobs use: the map saved at the
+    session setting ``eraflow.ingredient_map.location`` when one is there
+    (the vocabulary tables are then not read), else derived from them."""
+    location = spark.conf.get(MAP_LOCATION_SETTING, None)
+    if location and path_exists(spark, location):
+        return V.load_ingredient_map(spark, location)
     return V.drug_ingredient_map(_t(spark, tables_dir, "concept"), _t(spark, tables_dir, "concept_ancestor"))
 
 

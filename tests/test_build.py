@@ -55,3 +55,24 @@ def test_refresh_rewrites_only_touched_buckets(spark, data_root, scratch):
     got = sorted(tuple(r) for r in B.read_drug_era_store(spark, store).select(*E.DRUG_ERA_COLUMNS).collect())
     want = sorted(tuple(r) for r in E.drug_era(P.ingredient_exposures(C.apply_exposure_changes(de, updates), mapping)).collect())
     assert got == want
+
+
+def test_saved_map_replaces_vocabulary(spark, data_root, scratch):
+    from eraflow.plans import queries as Q
+
+    src = os.path.join(data_root, "sf0.001")
+    tables = os.path.join(scratch, "tables")
+    read_table(spark, src, "drug_exposure").write.parquet(os.path.join(tables, "drug_exposure.parquet"))
+    for t in ("concept", "concept_ancestor"):
+        v = read_table(spark, src, t)
+        spark.createDataFrame([], v.schema).write.parquet(os.path.join(tables, f"{t}.parquet"))
+    location = os.path.join(scratch, "map")
+    Q.ingredient_map_reuse(spark, src, location)
+    expected = sorted(tuple(r) for r in Q.drug_era_non_stockpile(spark, src).collect())
+    assert sorted(tuple(r) for r in Q.drug_era_non_stockpile(spark, tables).collect()) == []
+    spark.conf.set(Q.MAP_LOCATION_SETTING, location)
+    try:
+        got = sorted(tuple(r) for r in Q.drug_era_non_stockpile(spark, tables).collect())
+    finally:
+        spark.conf.unset(Q.MAP_LOCATION_SETTING)
+    assert got == expected and got
