@@ -68,3 +68,35 @@ def test_landing_classifier_stream(spark, scratch):
     got = sorted((r["line_no"], r["status"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "header"), (2, "kept"), (3, "dropped")]
     assert sorted(tuple(r) for r in classify_landing_lines(lines).select("line_no", "status").collect()) == got
+
+
+def test_drug_and_dose_streams_match_batch(spark, scratch):
+    from eraflow.streaming.eras import dose_era_store, drug_era_store
+    from tests.test_fixtures import exposures_raw
+
+    # made-up exposures for the test: two doses, repeats, a late record
+    rows = []
+    for i in range(40):
+        rows.append(
+            {"drug_exposure_id": i, "person_id": i % 3, "drug_concept_id": 10 + (i % 2),
+             "drug_exposure_start_date": f"2010{1 + i // 10:02d}{1 + (i * 3) % 27:02d}", "days_supply": 5 + i % 7,
+             "dose_value": "100" if i % 4 else "200", "unit_concept_id": 1}
+        )
+    rows.append(dict(rows[3], drug_exposure_id=900, drug_exposure_start_date="20070101"))
+    rows.append(dict(rows[4]))
+    table = exposures_raw(spark, rows)
+    mapping = spark.createDataFrame([(10, 501), (11, 502)], "drug_concept_id long, ingredient_concept_id long")
+    incoming = os.path.join(scratch, "incoming")
+    drug = drug_era_store(os.path.join(scratch, "drug"), mapping, person_buckets=2)
+    dose = dose_era_store(os.path.join(scratch, "dose"), mapping, person_buckets=2)
+    for part in (table.where(F.col("drug_exposure_id") < 20), table.where(F.col("drug_exposure_id") >= 20)):
+        _deliver(part, incoming, 2)
+        for store, name in ((drug, "drug"), (dose, "dose")):
+            q = store.start(parquet_stream(spark, incoming, table.schema, 1), os.path.join(scratch, f"ck_{name}"))
+            q.awaitTermination()
+            q.stop()
+    exposures = P.ingredient_exposures(table, mapping)
+    want_drug = sorted(tuple(r) for r in E.drug_era(exposures).collect())
+    want_dose = sorted(tuple(r) for r in E.dose_era(exposures).collect())
+    assert sorted(tuple(r) for r in drug.eras(spark).select(*E.DRUG_ERA_COLUMNS).collect()) == want_drug
+    assert sorted(tuple(r) for r in dose.eras(spark).select(*E.DOSE_ERA_COLUMNS).collect()) == want_dose
