@@ -20,6 +20,8 @@ def test_condition_era_plan(spark, data_root):
     # pre-aggregation shuffle and the keyed window shuffle, nothing more
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+    # both window steps share one sort
+    assert plan.count("Sort [") == 1 and plan.count("Window [") == 2
 
 
 def test_drug_era_plan(spark, data_root):
