@@ -123,30 +123,57 @@ def condition_group_era(
     )
 
 
-def dose_era(
+def exposure_merge(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
     zero_split: bool = True,
     count_col: str | None = None,
 ) -> DataFrame:
-    """Dose eras from ingredient exposures: chained per person, ingredient,
-    unit and dose text (NULL equal to NULL); identical eras appear once."""
-    merged = merge_intervals(
+    """The chained eras per person, ingredient, unit and dose text that dose
+    eras and both drug era tables are derived from, clustered by (person,
+    ingredient) so every derivation runs without a further shuffle. Compute
+    it once and derive several tables from it with :func:`dose_era_from_merge`
+    and :func:`drug_era_from_merge`."""
+    return merge_intervals(
         exposures,
         DOSE_KEYS,
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
+        cluster_by=("person_id", "ingredient_concept_id"),
         count_col=count_col,
     )
-    return merged.select(
+
+
+def dose_era_from_merge(merged: DataFrame) -> DataFrame:
+    """Dose eras from :func:`exposure_merge`: identical eras appear once."""
+    distinct = merged.select(*DOSE_KEYS, "era_start_date", "era_end_date").distinct()
+    return distinct.select(
         "person_id",
         F.col("ingredient_concept_id").alias("drug_concept_id"),
         "unit_concept_id",
         "dose_value",
         F.col("era_start_date").alias("dose_era_start_date"),
         F.col("era_end_date").alias("dose_era_end_date"),
-    ).distinct()
+    )
+
+
+def drug_era_from_merge(merged: DataFrame, stockpile: bool = False) -> DataFrame:
+    """Drug eras from a merge: eras equal in person, ingredient, start and end
+    (from any unit or dose) combined, adding counts and the chosen gaps."""
+    gap = "gap_days_stockpile" if stockpile else "gap_days_non_stockpile"
+    return _combine_drug_eras(merged, F.sum("record_count").alias("drug_exposure_count"), F.sum(gap).alias("gap_days"))
+
+
+def dose_era(
+    exposures: DataFrame,
+    persistence_days: int = DEFAULT_PERSISTENCE_DAYS,
+    zero_split: bool = True,
+    count_col: str | None = None,
+) -> DataFrame:
+    """Dose eras from ingredient exposures: chained per person, ingredient,
+    unit and dose text (NULL equal to NULL); identical eras appear once."""
+    return dose_era_from_merge(exposure_merge(exposures, persistence_days, zero_split, count_col))
 
 
 def drug_era(
@@ -165,18 +192,17 @@ def drug_era(
     and gap days. ``per_ingredient=True`` chains per person and ingredient
     only. ``stockpile=True`` nets early refills against gaps.
     """
-    keys = ("person_id", "ingredient_concept_id") if per_ingredient else DOSE_KEYS
+    if not per_ingredient:
+        return drug_era_from_merge(exposure_merge(exposures, persistence_days, zero_split, count_col), stockpile)
     merged = merge_intervals(
         exposures,
-        keys,
+        ("person_id", "ingredient_concept_id"),
         persistence_days=persistence_days,
         zero_split=zero_split,
         split_repeats=False,
-        cluster_by=("person_id", "ingredient_concept_id"),
         count_col=count_col,
     )
-    gap = "gap_days_stockpile" if stockpile else "gap_days_non_stockpile"
-    return _combine_drug_eras(merged, F.sum("record_count").alias("drug_exposure_count"), F.sum(gap).alias("gap_days"))
+    return drug_era_from_merge(merged, stockpile)
 
 
 def _combine_drug_eras(merged: DataFrame, *aggs) -> DataFrame:
@@ -199,14 +225,7 @@ def drug_era_both_gaps(
     count_col: str | None = None,
 ) -> DataFrame:
     """Drug eras with both gap measures side by side, from one merge."""
-    merged = merge_intervals(
-        exposures,
-        DOSE_KEYS,
-        persistence_days=persistence_days,
-        split_repeats=False,
-        cluster_by=("person_id", "ingredient_concept_id"),
-        count_col=count_col,
-    )
+    merged = exposure_merge(exposures, persistence_days, count_col=count_col)
     return _combine_drug_eras(
         merged,
         F.sum("record_count").alias("drug_exposure_count"),

@@ -54,9 +54,9 @@ def build_all_eras(
     """Derive condition, dose and both drug era tables and write each as a
     headed CSV directory ``<output_dir>/<table>_<suffix>``.
 
-    The counted ingredient exposures shared by the three drug tables are
-    computed once and kept (memory, spilling to disk) for the duration of the
-    build.
+    The three drug tables derive from one merge of the counted ingredient
+    exposures, computed once and kept (memory, spilling to disk; era-sized,
+    far smaller than the exposures) for the duration of the build.
     With ``resume=True`` a table already completely written under the same
     suffix is left as it is and only the missing ones are written; every
     table becomes visible only once complete. Returns one row per table:
@@ -64,25 +64,25 @@ def build_all_eras(
     """
     suffix = suffix or run_suffix()
     todo = [t for t in ERA_TABLES if not (resume and is_complete(spark, export_path(output_dir, t, suffix)))]
-    exposures = None
+    merged = None
     if todo:
         conditions = P.condition_intervals(condition_occurrence)
         if any(t != "condition_era" for t in todo):
             mapping = resolve_ingredient_map(spark, concept, concept_ancestor, map_location, save_map)
-            exposures = P.ingredient_intervals(drug_exposure, mapping).persist(StorageLevel.MEMORY_AND_DISK)
-        n = "record_count"
+            exposures = P.ingredient_intervals(drug_exposure, mapping)
+            merged = E.exposure_merge(exposures, count_col="record_count").persist(StorageLevel.MEMORY_AND_DISK)
         builders = {
-            "condition_era": lambda: E.condition_era(conditions, count_col=n),
-            "dose_era": lambda: E.dose_era(exposures, count_col=n),
-            "drug_era_non_stockpile": lambda: E.drug_era(exposures, stockpile=False, count_col=n),
-            "drug_era_stockpile": lambda: E.drug_era(exposures, stockpile=True, count_col=n),
+            "condition_era": lambda: E.condition_era(conditions, count_col="record_count"),
+            "dose_era": lambda: E.dose_era_from_merge(merged),
+            "drug_era_non_stockpile": lambda: E.drug_era_from_merge(merged, stockpile=False),
+            "drug_era_stockpile": lambda: E.drug_era_from_merge(merged, stockpile=True),
         }
         try:
             for table in todo:
                 write_era_csv(spark, builders[table](), table, output_dir, suffix)
         finally:
-            if exposures is not None:
-                exposures.unpersist()
+            if merged is not None:
+                merged.unpersist()
     counts = [
         (t, read_era_csv(spark, export_path(output_dir, t, suffix), t).count()) for t in ERA_TABLES
     ]

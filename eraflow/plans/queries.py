@@ -267,8 +267,9 @@ def dose_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_era_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person, the number of condition, dose and drug eras."""
+    merged = E.exposure_merge(_ingredient_intervals(spark, tables_dir), count_col=COUNT)
     return R.person_era_counts(
-        condition_era(spark, tables_dir), dose_era(spark, tables_dir), drug_era_non_stockpile(spark, tables_dir)
+        condition_era(spark, tables_dir), E.dose_era_from_merge(merged), E.drug_era_from_merge(merged)
     )
 
 
