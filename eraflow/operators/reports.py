@@ -15,15 +15,32 @@ def _era_days(start: str, end: str):
     return F.datediff(F.col(end), F.col(start))
 
 
+def _per_group_and_person(df: DataFrame, group: list, person_aggs: list, group_aggs: list) -> DataFrame:
+    """Aggregate per (group, person) first, then per group with ``persons``
+    as the number of person rows: distinct persons without Spark's expanded
+    distinct plan, and map-side combining on (group, person) at both steps."""
+    per_person = df.groupBy(*group, "person_id").agg(*person_aggs)
+    return per_person.groupBy(*group).agg(F.count(F.lit(1)).alias("persons"), *group_aggs)
+
+
 def ingredient_era_summary(drug_eras: DataFrame) -> DataFrame:
     """Per ingredient: persons, eras, exposure records, era days, gap days."""
     days = _era_days("drug_era_start_date", "drug_era_end_date")
-    out = drug_eras.groupBy("drug_concept_id").agg(
-        F.count_distinct("person_id").alias("persons"),
-        F.count(F.lit(1)).alias("eras"),
-        F.sum("drug_exposure_count").cast("long").alias("exposures"),
-        F.sum(days).cast("long").alias("era_days"),
-        F.sum("gap_days").cast("long").alias("gap_days"),
+    out = _per_group_and_person(
+        drug_eras,
+        ["drug_concept_id"],
+        [
+            F.count(F.lit(1)).alias("_eras"),
+            F.sum("drug_exposure_count").alias("_exposures"),
+            F.sum(days).alias("_days"),
+            F.sum("gap_days").alias("_gaps"),
+        ],
+        [
+            F.sum("_eras").cast("long").alias("eras"),
+            F.sum("_exposures").cast("long").alias("exposures"),
+            F.sum("_days").cast("long").alias("era_days"),
+            F.sum("_gaps").cast("long").alias("gap_days"),
+        ],
     )
     return out.withColumn("mean_era_days", F.col("era_days") / F.col("eras"))
 
@@ -31,11 +48,19 @@ def ingredient_era_summary(drug_eras: DataFrame) -> DataFrame:
 def condition_era_summary(condition_eras: DataFrame) -> DataFrame:
     """Per condition: persons, eras, records and era days."""
     days = _era_days("condition_era_start_date", "condition_era_end_date")
-    out = condition_eras.groupBy("condition_concept_id").agg(
-        F.count_distinct("person_id").alias("persons"),
-        F.count(F.lit(1)).alias("eras"),
-        F.sum("condition_occurrence_count").cast("long").alias("records"),
-        F.sum(days).cast("long").alias("era_days"),
+    out = _per_group_and_person(
+        condition_eras,
+        ["condition_concept_id"],
+        [
+            F.count(F.lit(1)).alias("_eras"),
+            F.sum("condition_occurrence_count").alias("_records"),
+            F.sum(days).alias("_days"),
+        ],
+        [
+            F.sum("_eras").cast("long").alias("eras"),
+            F.sum("_records").cast("long").alias("records"),
+            F.sum("_days").cast("long").alias("era_days"),
+        ],
     )
     return out.withColumn("mean_era_days", F.col("era_days") / F.col("eras"))
 
@@ -45,9 +70,13 @@ def drug_era_length_histogram(drug_eras: DataFrame, bucket_days: int = 30, last_
     ``last_bucket`` days or more share the last bucket."""
     length = _era_days("drug_era_start_date", "drug_era_end_date")
     bucket = F.least(F.floor(length / bucket_days) * bucket_days, F.lit(last_bucket)).cast("int")
-    return drug_eras.groupBy("drug_concept_id", bucket.alias("bucket_start_days")).agg(
-        F.count(F.lit(1)).alias("eras"), F.count_distinct("person_id").alias("persons")
+    out = _per_group_and_person(
+        drug_eras.withColumn("bucket_start_days", bucket),
+        ["drug_concept_id", "bucket_start_days"],
+        [F.count(F.lit(1)).alias("_eras")],
+        [F.sum("_eras").cast("long").alias("eras")],
     )
+    return out.select("drug_concept_id", "bucket_start_days", "eras", "persons")
 
 
 def concurrent_ingredients(drug_eras: DataFrame) -> DataFrame:
@@ -173,8 +202,11 @@ def drug_condition_overlap(
         & (F.col("cs") <= F.col("de"))
         & (F.floor(F.unix_date(F.greatest("ds", "cs")) / bucket_days) == F.col("_bucket"))
     )
-    return pairs.groupBy("drug_concept_id", "condition_concept_id").agg(
-        F.count_distinct("person_id").alias("persons"), F.count(F.lit(1)).alias("pairs")
+    return _per_group_and_person(
+        pairs,
+        ["drug_concept_id", "condition_concept_id"],
+        [F.count(F.lit(1)).alias("_pairs")],
+        [F.sum("_pairs").cast("long").alias("pairs")],
     )
 
 
@@ -187,10 +219,11 @@ def monthly_ingredient_prevalence(drug_eras: DataFrame) -> DataFrame:
             F.expr("interval 1 month"),
         )
     )
-    return (
-        drug_eras.select("person_id", "drug_concept_id", months.alias("month"))
-        .groupBy("drug_concept_id", "month")
-        .agg(F.count_distinct("person_id").alias("persons"), F.count(F.lit(1)).alias("eras"))
+    return _per_group_and_person(
+        drug_eras.select("person_id", "drug_concept_id", months.alias("month")),
+        ["drug_concept_id", "month"],
+        [F.count(F.lit(1)).alias("_eras")],
+        [F.sum("_eras").cast("long").alias("eras")],
     )
 
 
@@ -256,8 +289,11 @@ def person_era_counts(condition_eras: DataFrame, dose_eras: DataFrame, drug_eras
 
 def top_ingredients_by_persons(exposures: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` ingredients taken by the most persons (ties: smaller id)."""
-    per = exposures.groupBy("ingredient_concept_id").agg(
-        F.count_distinct("person_id").alias("persons"), F.count(F.lit(1)).alias("exposures")
+    per = _per_group_and_person(
+        exposures,
+        ["ingredient_concept_id"],
+        [F.count(F.lit(1)).alias("_rows")],
+        [F.sum("_rows").cast("long").alias("exposures")],
     )
     order = [F.col("persons").desc(), F.col("ingredient_concept_id").asc()]
     best = per.orderBy(*order).limit(top)
@@ -355,9 +391,13 @@ def exposure_end_sources(typed: DataFrame) -> DataFrame:
 
 def dose_unit_profile(exposures: DataFrame) -> DataFrame:
     """Distinct unit and dose texts per ingredient with rows and persons."""
-    return exposures.groupBy("ingredient_concept_id", "unit_concept_id", "dose_value").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("person_id").alias("persons")
+    out = _per_group_and_person(
+        exposures,
+        ["ingredient_concept_id", "unit_concept_id", "dose_value"],
+        [F.count(F.lit(1)).alias("_rows")],
+        [F.sum("_rows").cast("long").alias("rows")],
     )
+    return out.select("ingredient_concept_id", "unit_concept_id", "dose_value", "rows", "persons")
 
 
 def stockpile_gap_comparison(eras_both_gaps: DataFrame) -> DataFrame:
