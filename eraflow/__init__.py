@@ -24,7 +24,10 @@ from eraflow.operators.eras import (
     condition_era,
     condition_group_era,
     dose_era,
+    dose_era_from_merge,
     drug_era,
+    drug_era_from_merge,
+    exposure_merge,
 )
 
 __all__ = [
@@ -41,4 +44,7 @@ __all__ = [
     "condition_group_era",
     "dose_era",
     "drug_era",
+    "exposure_merge",
+    "dose_era_from_merge",
+    "drug_era_from_merge",
 ]
