@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eraflow.llm.near_duplicates import near_duplicates
 from eraflow.llm.one_bit_codes import nearest_by_cosine
 from eraflow.llm.packing import harmonic_sequences, token_pieces
 from eraflow.llm.segment_search import largest_products
@@ -48,3 +49,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 1024."""
     return token_counts(table(spark, tables_dir, "documents"), tokenizer_path(), limit=1024)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, by two-word
+    shingles, and the one of each group to keep."""
+    return near_duplicates(table(spark, tables_dir, "documents"), words=2, percent=80)
