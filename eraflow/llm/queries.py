@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eraflow.llm.main_text import main_texts
+from eraflow.llm.mixing import taken_words
 from eraflow.llm.near_duplicates import near_duplicates
 from eraflow.llm.one_bit_codes import nearest_by_cosine
 from eraflow.llm.packing import harmonic_sequences, token_pieces
@@ -55,3 +57,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, by two-word
     shingles, and the one of each group to keep."""
     return near_duplicates(table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def main_texts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_texts(table(spark, tables_dir, "pages"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus
+    takes, with sources weighing 5, 2 and 1 in turn."""
+    return taken_words(table(spark, tables_dir, "documents"), share=1.5)

@@ -38,7 +38,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of ``texts``, text after text, and the number of
     words up to each text's end."""
     data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     values = LETTERS[data]
     inside = values > 0
     first = inside.copy()
