@@ -14,6 +14,7 @@ from eraflow.llm.one_bit_codes import nearest_by_cosine
 from eraflow.llm.packing import harmonic_sequences, token_pieces
 from eraflow.llm.segment_search import largest_products
 from eraflow.llm.token_counts import token_counts
+from eraflow.llm.toxicity import held_out, toxicity_scores, train_on
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -68,3 +69,12 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus
     takes, with sources weighing 5, 2 and 1 in turn."""
     return taken_words(table(spark, tables_dir, "documents"), share=1.5)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four fifths of the labels."""
+    documents = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out("doc_id"))
+    model = train_on(labels.join(documents.select("doc_id", "text"), "doc_id"))
+    scores = toxicity_scores(documents, model)
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
