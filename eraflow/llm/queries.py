@@ -12,6 +12,7 @@ from eraflow.llm.mixing import taken_words
 from eraflow.llm.near_duplicates import near_duplicates
 from eraflow.llm.one_bit_codes import nearest_by_cosine
 from eraflow.llm.packing import harmonic_sequences, token_pieces
+from eraflow.llm.repeats import without_repeats
 from eraflow.llm.segment_search import largest_products
 from eraflow.llm.token_counts import token_counts
 from eraflow.llm.toxicity import held_out, toxicity_scores, train_on
@@ -78,3 +79,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_on(labels.join(documents.select("doc_id", "text"), "doc_id"))
     scores = toxicity_scores(documents, model)
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also
+    start earlier, as a checksum."""
+    left = without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), least=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
