@@ -245,32 +245,56 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(
-    docs: DataFrame, least: int = 100, id_col: str = "doc_id", text_col: str = "text", **settings: int
-) -> DataFrame:
-    """``docs`` with ``kept`` (the UTF-8 bytes of the text without the spans of
-    :func:`repeated_spans`), ``n_bytes`` (of the whole text), ``n_removed`` and
-    ``n_spans`` (removed runs). A null text counts as empty."""
+def cut_texts(docs: DataFrame, least: int, id_col: str, text_col: str, as_text: bool, settings: dict) -> DataFrame:
+    """(row, kept, n_bytes, n_removed, n_spans): the other columns of each row of
+    ``docs`` as a struct, and what the spans of :func:`repeated_spans` leave of
+    its text, as bytes or as text."""
     spans = repeated_spans(docs, least, id_col, text_col, **settings)
-    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    rows = docs.withColumn("_bytes", F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
-    rows = rows.join(spans.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
-    names = docs.columns
+    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    rows = docs.select(
+        F.struct(*(c for c in docs.columns if c != text_col)).alias("row"),
+        F.col(id_col).cast("long").alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+    )
+    rows = rows.join(spans, "id", "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, runs = [], [], [], []
-            for text, spans in zip(batch.column("_bytes").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 gone = merged(spans or [])
-                ends = [0, *(end for _, end in gone)]
-                kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in gone), len(text)], strict=True)))
+                begins, ends = [start for start, _ in gone], [end for _, end in gone]
+                left = b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)], strict=True))
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 sizes.append(len(text))
-                removed.append(len(text) - len(kept[-1]))
+                removed.append(len(text) - len(left))
                 runs.append(len(gone))
-            added = [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *added], names=schema.names)
+            columns = [pa.array(kept, pa.string() if as_text else pa.binary())]
+            columns += [pa.array(x, pa.int64()) for x in (sizes, removed, runs)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], names=schema.names)
 
-    schema = docs.withColumns(
-        {"kept": F.lit(b""), **{name: F.lit(0).cast("long") for name in ("n_bytes", "n_removed", "n_spans")}}
-    ).schema
+    schema = rows.select("row", F.lit("" if as_text else b"").alias("kept"), *(F.lit(0).cast("long").alias(n) for n in COUNTS)).schema
     return rows.mapInArrow(cut, schema)
+
+
+COUNTS = ("n_bytes", "n_removed", "n_spans")
+
+
+def without_repeats(
+    docs: DataFrame, least: int = 100, id_col: str = "doc_id", text_col: str = "text", **settings: int
+) -> DataFrame:
+    """One row for each row of ``docs``: its id, ``kept`` (the UTF-8 bytes of the
+    text without the spans of :func:`repeated_spans`), ``n_bytes`` (of the whole
+    text), ``n_removed`` and ``n_spans`` (removed runs). A null text counts as
+    empty."""
+    left = cut_texts(docs, least, id_col, text_col, False, settings)
+    return left.select(F.col("row").getField(id_col).alias(id_col), "kept", *COUNTS)
+
+
+def documents_cut(
+    docs: DataFrame, least: int = 100, id_col: str = "doc_id", text_col: str = "text", **settings: int
+) -> DataFrame:
+    """``docs`` with the spans of :func:`repeated_spans` removed from the texts.
+    A character that a cut splits goes as a whole. A null text becomes empty."""
+    left = cut_texts(docs, least, id_col, text_col, True, settings)
+    return left.select(*(F.col("kept" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))

@@ -239,3 +239,18 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scored = texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, score double")
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is not predicted toxic, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value.table)
+        for batch in batches:
+            for part in (batch[i : i + 500] for i in range(0, batch.num_rows, 500)):
+                scores = shared.value.probability(scorer.highest(part.column(place).to_pylist()))
+                yield part.filter(pa.array(scores < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
