@@ -75,9 +75,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labels."""
     documents = table(spark, tables_dir, "documents")
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out("doc_id"))
-    model = train_on(labels.join(documents.select("doc_id", "text"), "doc_id"))
-    scores = toxicity_scores(documents, model)
+    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    scores = toxicity_scores(documents, train_on(documents, labels))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
 
 

@@ -213,14 +213,23 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
-def train_on(labelled: DataFrame, per_label: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """A model from a sample of labelled documents: at most ``per_label`` toxic
-    and as many clean ones, drawn by a hash of their ids. Rows without a label
-    or text are left out."""
-    rows = labelled.where(F.col(text_col).isNotNull()).withColumn("order", F.xxhash64(id_col))
-    drawn = [rows.where(F.col(label_col) == label).orderBy("order", text_col).limit(per_label) for label in (0, 1)]
-    sample = sorted(drawn[0].unionByName(drawn[1]).select("order", text_col, label_col).collect())
-    return train([text for _, text, _ in sample], [label for _, _, label in sample])
+def train_on(
+    docs: DataFrame,
+    labels: DataFrame,
+    per_label: int = 2000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> ToxicityModel:
+    """A model from a sample of the labelled documents: at most ``per_label``
+    toxic and as many clean ones, drawn by a hash of their ids. Only the sample's
+    ids are sent to the documents. Rows without a label or text are left out."""
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("order"))
+    drawn = [labels.where(F.col("label") == kind).orderBy("order").limit(per_label) for kind in (0, 1)]
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("order", "text", "label").collect()
+    sample = sorted(sample)
+    return train([row.text for row in sample], [row.label for row in sample])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
