@@ -22,8 +22,8 @@ from eraflow.session import work_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model learnt from the table of labels finds clean."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out("doc_id"))
-    return without_toxic(docs, train_on(labels.join(docs.select("doc_id", "text"), "doc_id")))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out("doc_id"))
+    return without_toxic(docs, train_on(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
