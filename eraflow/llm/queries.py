@@ -16,6 +16,8 @@ from eraflow.llm.repeats import without_repeats
 from eraflow.llm.segment_search import largest_products
 from eraflow.llm.token_counts import token_counts
 from eraflow.llm.toxicity import held_out, toxicity_scores, train_on
+from eraflow.llm.training_order import write_training_order
+from eraflow.session import work_path
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -85,3 +87,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     start earlier, as a checksum."""
     left = without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), least=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences in binary shards, and where each
+    sequence lies. The shards go to the session's shared folder."""
+    folder = work_path(spark, "training_order")
+    return write_training_order(table(spark, tables_dir, "documents"), folder, tokenizer_path(), length=1024)
