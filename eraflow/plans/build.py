@@ -11,13 +11,11 @@ from eraflow.operators import changes as C
 from eraflow.operators import eras as E
 from eraflow.operators import prepare as P
 from eraflow.operators import vocabulary as V
-from eraflow.session import ensure_checkpoint_dir, path_exists
+from eraflow.session import ensure_checkpoint_dir
 from eraflow.sources.sinks import export_path, is_complete, read_era_csv, run_suffix, write_era_csv
+from eraflow.sources.store import DEFAULT_BUCKETS, BucketStore
 
 ERA_TABLES = ("condition_era", "dose_era", "drug_era_non_stockpile", "drug_era_stockpile")
-# Number of person buckets a stored era table is partitioned into; a refresh
-# rewrites only the buckets holding changed persons.
-DEFAULT_PERSON_BUCKETS = 64
 
 
 def resolve_ingredient_map(
@@ -30,7 +28,7 @@ def resolve_ingredient_map(
     """The drug-to-ingredient map: loaded from ``map_location`` when a map is
     saved there (the vocabulary is then not read), else derived from the
     vocabulary and, if ``save_map``, saved there for later runs."""
-    if map_location and not save_map and path_exists(spark, map_location):
+    if map_location and not save_map and is_complete(spark, map_location):
         return V.load_ingredient_map(spark, map_location)
     mapping = V.drug_ingredient_map(concept, concept_ancestor)
     if map_location and save_map:
@@ -92,24 +90,23 @@ def build_all_eras(
 # ------------------------------------------------------------ stored drug eras
 
 
-def _bucket(person_buckets: int):
-    return F.pmod(F.xxhash64(F.col("person_id")), F.lit(person_buckets)).cast("int")
+def drug_era_store(spark: SparkSession, store_path: str, person_buckets: int = DEFAULT_BUCKETS) -> BucketStore:
+    """The store of non-stockpile drug eras at ``store_path``, by person."""
+    return BucketStore(spark, store_path, "person_id", person_buckets)
 
 
-def write_drug_era_store(
-    eras: DataFrame, store_path: str, person_buckets: int = DEFAULT_PERSON_BUCKETS, mode: str = "errorifexists"
-) -> None:
-    """Store drug eras as Parquet partitioned by person bucket."""
-    (
-        eras.withColumn("person_bucket", _bucket(person_buckets))
-        .write.mode(mode)
-        .partitionBy("person_bucket")
-        .parquet(store_path)
-    )
+def write_drug_era_store(eras: DataFrame, store_path: str, person_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Fill a new store with drug eras."""
+    store = drug_era_store(eras.sparkSession, store_path, person_buckets)
+    if store.has("eras"):
+        raise FileExistsError(f"{store_path} already holds drug eras")
+    update = store.update(list(range(person_buckets)))
+    update.write("eras", eras)
+    update.publish()
 
 
 def read_drug_era_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path)
+    return drug_era_store(spark, store_path).read("eras")
 
 
 def refresh_drug_era_store(
@@ -118,23 +115,20 @@ def refresh_drug_era_store(
     drug_exposure: DataFrame,
     exposure_updates: DataFrame,
     ingredient_map: DataFrame,
-    person_buckets: int = DEFAULT_PERSON_BUCKETS,
 ) -> DataFrame:
     """Bring stored non-stockpile drug eras up to date after the change log.
 
     Only persons the change log touches are recomputed, from the exposure
-    table with the changes merged in. Only the person buckets holding them
-    are rewritten (dynamic partition overwrite); rows of other persons in
-    those buckets are carried over unchanged and other buckets are not
-    touched. The new bucket contents are checkpointed first, which cuts the
-    lineage back to the store being overwritten. Returns the changed persons.
+    table with the changes merged in. Only the person buckets holding them are
+    read and replaced, all in one atomic step; other persons' eras in them stay
+    as they are. Returns the changed persons.
     """
     ensure_checkpoint_dir(spark)
+    store = drug_era_store(spark, store_path)
     changed = C.changed_persons(drug_exposure, exposure_updates).select("person_id")
     # a change whose row image lacks a person puts eras under a NULL person,
     # which is recomputed with the changed persons
-    changed = changed.unionByName(spark.createDataFrame([(None,)], "person_id bigint"))
-    changed = changed.withColumn("person_bucket", _bucket(person_buckets)).checkpoint(eager=True)
+    changed = changed.unionByName(spark.createDataFrame([(None,)], "person_id bigint")).checkpoint()
     touched = changed.select(F.col("person_id").alias("_touched"))
     # every counted change names an exposure stored under a touched person (or
     # none), so merging changes into all rows of the ids stored under touched
@@ -148,23 +142,9 @@ def refresh_drug_era_store(
     merged = C.apply_exposure_changes(base, exposure_updates)
     scope = merged.join(touched, merged["person_id"].eqNullSafe(touched["_touched"]), "left_semi")
     fresh = E.drug_era(P.ingredient_exposures(scope, ingredient_map), stockpile=False)
-    fresh = fresh.withColumn("person_bucket", _bucket(person_buckets))
-    buckets = changed.select("person_bucket").distinct()
-    stored = read_drug_era_store(spark, store_path)
-    in_buckets = stored.join(buckets, "person_bucket", "left_semi")
-    kept = in_buckets.join(touched, in_buckets["person_id"].eqNullSafe(touched["_touched"]), "left_anti")
-    replacement = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
-    # a bucket left without rows must still be replaced: it gets an empty file
-    present = replacement.select("person_bucket").distinct()
-    emptied = buckets.join(present, "person_bucket", "left_anti")
-    empty = spark.createDataFrame([], stored.drop("person_bucket").schema)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        replacement.write.mode("overwrite").partitionBy("person_bucket").parquet(store_path)
-        # at most person_buckets ids reach the driver
-        for row in emptied.collect():
-            empty.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/person_bucket={row['person_bucket']}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    update = store.update(store.touched(changed))
+    stored = store.read("eras", update.buckets)
+    kept = stored.join(touched, stored["person_id"].eqNullSafe(touched["_touched"]), "left_anti")
+    update.write("eras", kept.unionByName(fresh))
+    update.publish()
     return changed

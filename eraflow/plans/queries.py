@@ -19,7 +19,7 @@ from eraflow.operators import supply_model as M
 from eraflow.operators import vocabulary as V
 from eraflow.operators.intervals import interval_timelines as _timelines
 from eraflow.plans import build as B
-from eraflow.session import default_output_dir, path_exists, work_path
+from eraflow.session import default_output_dir, work_path
 from eraflow.sources import delivered as D
 from eraflow.sources import sinks as K
 from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS, read_table
@@ -85,7 +85,7 @@ def _ingredient_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     session setting ``eraflow.ingredient_map.location`` when one is there
     (the vocabulary tables are then not read), else derived from them."""
     location = spark.conf.get(MAP_LOCATION_SETTING, None)
-    if location and path_exists(spark, location):
+    if location and K.is_complete(spark, location):
         return V.load_ingredient_map(spark, location)
     return V.drug_ingredient_map(_t(spark, tables_dir, "concept"), _t(spark, tables_dir, "concept_ancestor"))
 
@@ -452,7 +452,7 @@ def incremental_drug_era_refresh(spark: SparkSession, tables_dir: str, store_pat
     store_path = store_path or work_path(spark, "drug_era_store")
     exposure = _t(spark, tables_dir, "drug_exposure")
     mapping = _ingredient_map(spark, tables_dir)
-    if not path_exists(spark, store_path):
+    if not B.drug_era_store(spark, store_path).has("eras"):
         # the store of record holds one exposure per id, as merging changes does
         by_id = C.one_row_per_id(exposure, "drug_exposure_id", DRUG_EXPOSURE_COLUMNS)
         B.write_drug_era_store(E.drug_era(P.ingredient_exposures(by_id, mapping)), store_path)

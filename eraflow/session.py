@@ -85,15 +85,6 @@ def default_output_dir(spark: SparkSession) -> str:
     return work_path(spark, "exports")
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
@@ -102,18 +93,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename ``src`` to ``dst`` on the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    return s.getFileSystem(conf).rename(s, jvm.org.apache.hadoop.fs.Path(dst))
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [f.getPath().getName() for f in found]
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Remove ``path`` recursively; only for folders the same run created."""
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Atomically rename ``src`` to ``dst`` on the Hadoop file system; missing
+    folders above ``dst`` are made."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).delete(p, True)
-
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    system = s.getFileSystem(conf)
+    system.mkdirs(d.getParent())
+    return system.rename(s, d)

@@ -4,81 +4,56 @@ classification of delivered CSV lines."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eraflow.operators import changes as C
-from eraflow.session import ensure_checkpoint_dir, path_exists
+from eraflow.session import ensure_checkpoint_dir
 from eraflow.sources.delivered import classify_landing_lines
+from eraflow.sources.store import DEFAULT_BUCKETS, BucketStore
 from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS
 
-DEFAULT_ID_BUCKETS = 64
-
-
-def _id_bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("drug_exposure_id")), F.lit(buckets)).cast("int")
-
 
 class ExposureChangeStore:
     """The exposure table kept current from a stream of change-log rows.
 
-    Under ``folder`` it keeps the starting table (``base``, one row per id),
-    the log of counted changes (partitioned by id bucket and batch id, so a
-    replayed batch replaces itself) and the current table (partitioned by id
-    bucket). Each batch recomputes only the ids it names, from the base row
-    and every logged change of the id, so a change that arrives after a later
-    one still loses to it and a repeated delivery changes nothing.
+    One :class:`~eraflow.sources.store.BucketStore` holds the starting table
+    (``base``, one row per id), the winning change of each id so far
+    (``changes``) and the table with these merged in (``current``). A change that
+    arrives after a later one still loses to it, and a repeated delivery changes
+    nothing. Each batch rewrites the buckets of the ids it names, in one atomic
+    step.
     """
 
-    def __init__(self, folder: str, id_buckets: int = DEFAULT_ID_BUCKETS):
-        self.folder = folder.rstrip("/")
+    def __init__(self, folder: str, id_buckets: int = DEFAULT_BUCKETS):
+        self.folder = folder
         self.id_buckets = id_buckets
 
-    base_path = property(lambda self: f"{self.folder}/base")
-    log_path = property(lambda self: f"{self.folder}/changes")
-    current_path = property(lambda self: f"{self.folder}/current")
+    def store(self, spark: SparkSession) -> BucketStore:
+        return BucketStore(spark, self.folder, "drug_exposure_id", self.id_buckets)
 
     def initialize(self, drug_exposure: DataFrame) -> None:
-        """Store the starting table once; later calls leave it as it is. A
-        folder whose initialization was interrupted is refused, not reused."""
-        spark = drug_exposure.sparkSession
-        if path_exists(spark, f"{self.current_path}/_SUCCESS"):
+        """Store the starting table once; later calls leave it as it is."""
+        store = self.store(drug_exposure.sparkSession)
+        if store.has("base"):
             return
-        base = C.one_row_per_id(drug_exposure, "drug_exposure_id", DRUG_EXPOSURE_COLUMNS).select(
-            *DRUG_EXPOSURE_COLUMNS
-        )
-        base = base.withColumn("id_bucket", _id_bucket(self.id_buckets))
-        base.write.mode("errorifexists").partitionBy("id_bucket").parquet(self.base_path)
-        stored = spark.read.parquet(self.base_path)
-        stored.write.mode("errorifexists").partitionBy("id_bucket").parquet(self.current_path)
+        base = C.one_row_per_id(drug_exposure, "drug_exposure_id", DRUG_EXPOSURE_COLUMNS)
+        update = store.update(list(range(store.state["buckets"])))
+        update.write("current", update.write("base", base.select(*DRUG_EXPOSURE_COLUMNS)))
+        update.publish()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        counted = C.counted_changes(batch).withColumn("id_bucket", _id_bucket(self.id_buckets))
-        counted = counted.withColumn("batch_id", F.lit(int(batch_id))).checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            counted.write.mode("overwrite").partitionBy("id_bucket", "batch_id").parquet(self.log_path)
-            ids = counted.select("drug_exposure_id", "id_bucket").distinct().checkpoint(eager=True)
-            buckets = ids.select("id_bucket").distinct()
-            log = spark.read.parquet(self.log_path).join(buckets, "id_bucket", "left_semi")
-            log = log.join(ids.select("drug_exposure_id"), "drug_exposure_id", "left_semi").drop("id_bucket", "batch_id")
-            base = spark.read.parquet(self.base_path).join(buckets, "id_bucket", "left_semi")
-            base = base.join(ids.select("drug_exposure_id"), "drug_exposure_id", "left_semi").drop("id_bucket")
-            fresh = C.apply_exposure_changes(base, log).withColumn("id_bucket", _id_bucket(self.id_buckets))
-            current = spark.read.parquet(self.current_path).join(buckets, "id_bucket", "left_semi")
-            kept = current.join(ids.select("drug_exposure_id"), "drug_exposure_id", "left_anti")
-            replacement = kept.unionByName(fresh.select(*current.columns)).checkpoint(eager=True)
-            replacement.write.mode("overwrite").partitionBy("id_bucket").parquet(self.current_path)
-            present = replacement.select("id_bucket").distinct()
-            empty = spark.createDataFrame([], replacement.drop("id_bucket").schema)
-            # at most id_buckets ids reach the driver
-            for row in buckets.join(present, "id_bucket", "left_anti").collect():
-                empty.write.mode("overwrite").parquet(f"{self.current_path}/id_bucket={row['id_bucket']}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        store = self.store(spark)
+        if store.batch is not None and batch_id <= store.batch:
+            return
+        changes = C.latest_changes(batch).checkpoint()
+        update = store.update(store.touched(changes))
+        if store.has("changes"):
+            changes = C.latest_changes(changes.unionByName(store.read("changes", update.buckets)))
+        changes = update.write("changes", changes)
+        update.write("current", C.apply_exposure_changes(store.read("base", update.buckets), changes))
+        update.publish(batch_id)
 
     def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_location)
@@ -86,7 +61,7 @@ class ExposureChangeStore:
         return writer.start()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.current_path).select(*DRUG_EXPOSURE_COLUMNS)
+        return self.store(spark).read("current").select(*DRUG_EXPOSURE_COLUMNS)
 
 
 def start_landing_classifier(

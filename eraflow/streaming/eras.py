@@ -3,25 +3,22 @@
 Eras depend on every record of a key, and a record may arrive years late, so
 no watermark can close a key. Each micro-batch therefore:
 
-1. appends its typed records to a record log partitioned by person bucket and
-   batch id; rewriting a batch id replaces exactly that batch, so a batch
-   replayed after a restart is not counted twice;
-2. recomputes the eras of the keys the batch touches from all their logged
-   records, with the same operators as the batch jobs;
-3. replaces the stored eras of those keys: the touched person buckets are
-   rewritten (dynamic partition overwrite) with the other keys' eras carried
-   over, after a checkpoint cuts the lineage back to the table being
-   overwritten.
-
-The stream's checkpoint records which input files each batch read, so a
-restart resumes after the last committed batch. After the stream is drained
-the store equals the batch job over all records, whatever the batch sizes or
-arrival order.
+1. adds its typed records, counted, to the records of the person buckets it
+   touches, so equal records stay one row however many batches bring them;
+2. rebuilds the eras of those buckets from these records, with the same
+   operators as the batch jobs;
+3. publishes both tables in one atomic step, with the batch's number. A batch
+   that is interrupted leaves the store as it was, and a batch that is replayed
+   after it was published is skipped.
+
+The stream's checkpoint records which input files each batch read. After the
+stream is drained the store equals the batch job over all records, whatever the
+batch sizes or arrival order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eraflow.operators import eras as E
 from eraflow.operators import prepare as P
-from eraflow.session import ensure_checkpoint_dir, path_exists
+from eraflow.session import ensure_checkpoint_dir
+from eraflow.sources.store import DEFAULT_BUCKETS, BucketStore
 
-DEFAULT_PERSON_BUCKETS = 64
-
-
-def person_bucket(person_buckets: int):
-    return F.pmod(F.xxhash64(F.col("person_id")), F.lit(person_buckets)).cast("int")
+COUNT = "record_count"
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -46,27 +40,12 @@ def parquet_stream(spark: SparkSession, folder: str, schema, files_per_trigger:
     return reader.parquet(folder)
 
 
-def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, buckets: DataFrame, schema) -> None:
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("person_bucket").parquet(path)
-        present = df.select("person_bucket").distinct()
-        emptied = buckets.join(present, "person_bucket", "left_anti")
-        empty = spark.createDataFrame([], schema)
-        # at most person_buckets ids reach the driver
-        for row in emptied.collect():
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/person_bucket={row['person_bucket']}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 class EraStore:
-    """A record log and an era table under one folder, kept in step.
+    """Counted records and the eras built from them, kept in step in one
+    :class:`~eraflow.sources.store.BucketStore`.
 
-    ``prepare`` turns raw batch rows into typed records with ``keys``;
-    ``build`` turns typed records into eras (with ``keys`` among its
-    columns).
+    ``prepare`` turns raw batch rows into typed records counted in
+    ``record_count``; ``build`` turns these into eras.
     """
 
     def __init__(
@@ -74,57 +53,30 @@ class EraStore:
         folder: str,
         prepare: Callable[[DataFrame], DataFrame],
         build: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str],
-        person_buckets: int = DEFAULT_PERSON_BUCKETS,
+        person_buckets: int = DEFAULT_BUCKETS,
     ):
-        self.folder = folder.rstrip("/")
+        self.folder = folder
         self.prepare = prepare
         self.build = build
-        self.keys = list(keys)
         self.person_buckets = person_buckets
 
-    @property
-    def records_path(self) -> str:
-        return f"{self.folder}/records"
-
-    @property
-    def eras_path(self) -> str:
-        return f"{self.folder}/eras"
+    def store(self, spark: SparkSession) -> BucketStore:
+        return BucketStore(spark, self.folder, "person_id", self.person_buckets)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        records = self.prepare(batch).withColumn("person_bucket", person_bucket(self.person_buckets))
-        records = records.withColumn("batch_id", F.lit(int(batch_id))).checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            records.write.mode("overwrite").partitionBy("person_bucket", "batch_id").parquet(self.records_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-        touched = records.select(*self.keys, "person_bucket").distinct().checkpoint(eager=True)
-        buckets = touched.select("person_bucket").distinct()
-        logged = spark.read.parquet(self.records_path).join(buckets, "person_bucket", "left_semi")
-        on = [logged[k].eqNullSafe(touched[k]) for k in self.keys]
-        cond = on[0]
-        for c in on[1:]:
-            cond = cond & c
-        scope = logged.join(touched, cond, "left_semi").drop("person_bucket", "batch_id")
-        fresh = self.build(scope)
-        fresh = fresh.withColumn("person_bucket", person_bucket(self.person_buckets))
-        if path_exists(spark, self.eras_path):
-            stored = spark.read.parquet(self.eras_path).join(buckets, "person_bucket", "left_semi")
-            s_on = [stored[k].eqNullSafe(touched[k]) for k in self.keys]
-            s_cond = s_on[0]
-            for c in s_on[1:]:
-                s_cond = s_cond & c
-            kept = stored.join(touched, s_cond, "left_anti")
-            replacement = kept.unionByName(fresh.select(*stored.columns))
-        else:
-            replacement = fresh
-        replacement = replacement.checkpoint(eager=True)
-        _overwrite_buckets(spark, replacement, self.eras_path, buckets, replacement.drop("person_bucket").schema)
+        store = self.store(spark)
+        if store.batch is not None and batch_id <= store.batch:
+            return
+        records = self.prepare(batch).checkpoint()
+        update = store.update(store.touched(records))
+        if store.has("records"):
+            records = records.unionByName(store.read("records", update.buckets))
+        same = [c for c in records.columns if c != COUNT]
+        records = update.write("records", records.groupBy(*same).agg(F.sum(COUNT).alias(COUNT)))
+        update.write("eras", self.build(records))
+        update.publish(batch_id)
 
     def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_location)
@@ -132,56 +84,32 @@ class EraStore:
         return writer.start()
 
     def eras(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.eras_path).drop("person_bucket")
-
-
-def condition_era_store(folder: str, person_buckets: int = DEFAULT_PERSON_BUCKETS) -> EraStore:
-    """Condition eras kept per (person, condition) from streamed diagnoses."""
-    keys = ["person_id", "condition_concept_id"]
-    return EraStore(
-        folder,
-        lambda batch: P.typed_conditions(batch).select(*keys, "start_date", "end_date"),
-        lambda records: E.condition_era(records),
-        keys,
-        person_buckets,
-    )
-
+        return self.store(spark).read("eras")
 
-def _exposure_prepare(ingredient_map: DataFrame):
-    def prepare(batch: DataFrame) -> DataFrame:
-        return P.ingredient_exposures(batch, ingredient_map).select(
-            "person_id", "ingredient_concept_id", "unit_concept_id", "dose_value", "start_date", "end_date"
-        )
 
-    return prepare
+def condition_era_store(folder: str, person_buckets: int = DEFAULT_BUCKETS) -> EraStore:
+    """Condition eras per person and condition from streamed diagnoses."""
+    return EraStore(folder, P.condition_intervals, lambda records: E.condition_era(records, count_col=COUNT), person_buckets)
 
 
 def drug_era_store(
-    folder: str, ingredient_map: DataFrame, stockpile: bool = False, person_buckets: int = DEFAULT_PERSON_BUCKETS
+    folder: str, ingredient_map: DataFrame, stockpile: bool = False, person_buckets: int = DEFAULT_BUCKETS
 ) -> EraStore:
-    """Drug eras kept per (person, ingredient) from streamed exposures, rolled
-    up against a fixed ingredient map."""
-    def build(records: DataFrame) -> DataFrame:
-        return E.drug_era(records, stockpile=stockpile).withColumnRenamed("drug_concept_id", "ingredient_concept_id")
-
-    return _RenamedStore(
-        folder, _exposure_prepare(ingredient_map), build, ["person_id", "ingredient_concept_id"], person_buckets
+    """Drug eras per person and ingredient from streamed exposures, rolled up
+    against a fixed ingredient map."""
+    return EraStore(
+        folder,
+        lambda batch: P.ingredient_intervals(batch, ingredient_map),
+        lambda records: E.drug_era(records, stockpile=stockpile, count_col=COUNT),
+        person_buckets,
     )
 
 
-def dose_era_store(folder: str, ingredient_map: DataFrame, person_buckets: int = DEFAULT_PERSON_BUCKETS) -> EraStore:
-    """Dose eras kept per (person, ingredient) from streamed exposures."""
-    def build(records: DataFrame) -> DataFrame:
-        return E.dose_era(records).withColumnRenamed("drug_concept_id", "ingredient_concept_id")
-
-    return _RenamedStore(
-        folder, _exposure_prepare(ingredient_map), build, ["person_id", "ingredient_concept_id"], person_buckets
+def dose_era_store(folder: str, ingredient_map: DataFrame, person_buckets: int = DEFAULT_BUCKETS) -> EraStore:
+    """Dose eras per person and ingredient from streamed exposures."""
+    return EraStore(
+        folder,
+        lambda batch: P.ingredient_intervals(batch, ingredient_map),
+        lambda records: E.dose_era(records, count_col=COUNT),
+        person_buckets,
     )
-
-
-class _RenamedStore(EraStore):
-    """Drug-side stores key eras by ingredient_concept_id internally and
-    publish it as drug_concept_id."""
-
-    def eras(self, spark: SparkSession) -> DataFrame:
-        return super().eras(spark).withColumnRenamed("ingredient_concept_id", "drug_concept_id")

@@ -3,12 +3,16 @@ restart from the checkpoint between deliveries."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from eraflow.operators import changes as C
 from eraflow.operators import eras as E
 from eraflow.operators import prepare as P
+from eraflow.sources import store as store_module
 from eraflow.sources.delivered import classify_landing_lines
-from eraflow.streaming.changes import start_landing_classifier
+from eraflow.sources.tables import DRUG_EXPOSURE_COLUMNS, read_table
+from eraflow.streaming.changes import ExposureChangeStore, start_landing_classifier
 from eraflow.streaming.eras import condition_era_store, parquet_stream
 from tests.test_fixtures import conditions
 
@@ -100,3 +104,51 @@ def test_drug_and_dose_streams_match_batch(spark, scratch):
     want_dose = sorted(tuple(r) for r in E.dose_era(exposures).collect())
     assert sorted(tuple(r) for r in drug.eras(spark).select(*E.DRUG_ERA_COLUMNS).collect()) == want_drug
     assert sorted(tuple(r) for r in dose.eras(spark).select(*E.DOSE_ERA_COLUMNS).collect()) == want_dose
+
+
+def test_interrupted_and_replayed_batches_lose_and_repeat_nothing(spark, scratch, monkeypatch):
+    table = conditions(spark, _rows())
+    store = condition_era_store(os.path.join(scratch, "store"), person_buckets=2)
+    first = table.where("condition_occurrence_id % 2 = 0")
+    second = table.where("condition_occurrence_id % 2 = 1")
+    store.apply_batch(first, 0)
+    published = sorted(store.eras(spark).collect())
+    # the new buckets are written, but the step that publishes them fails
+    monkeypatch.setattr(store_module, "rename_path", lambda *_: False)
+    with pytest.raises(OSError):
+        store.apply_batch(second, 1)
+    assert sorted(store.eras(spark).collect()) == published
+    monkeypatch.undo()
+    for batch, number in ((second, 1), (second, 1), (first, 0)):
+        store.apply_batch(batch, number)
+    got = sorted(tuple(r) for r in store.eras(spark).select(*E.CONDITION_ERA_COLUMNS).collect())
+    assert got == sorted(tuple(r) for r in E.condition_era(P.typed_conditions(table)).collect())
+
+
+def test_first_batch_without_a_valid_row_gives_an_empty_table(spark, scratch):
+    # a made-up diagnosis on a day that does not exist
+    bad = dict(_rows()[0], condition_start_date="20100231")
+    store = condition_era_store(os.path.join(scratch, "store"))
+    store.apply_batch(conditions(spark, [bad]), 0)
+    assert store.eras(spark).columns == list(E.CONDITION_ERA_COLUMNS) and store.eras(spark).count() == 0
+    store.apply_batch(conditions(spark, _rows()[:1]), 1)
+    assert store.eras(spark).count() == 1
+
+
+def test_exposure_change_store_with_a_late_change(spark, data_root, scratch, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    exposures, changes = read_table(spark, folder, "drug_exposure"), read_table(spark, folder, "exposure_updates")
+    store = ExposureChangeStore(os.path.join(scratch, "store"), id_buckets=4)
+    store.initialize(exposures)
+    store.initialize(exposures.limit(1))
+    # the later half of the log arrives first
+    middle = changes.approxQuantile("change_id", [0.5], 0.0)[0]
+    store.apply_batch(changes.where(changes.change_id > middle), 0)
+    monkeypatch.setattr(store_module, "rename_path", lambda *_: False)
+    with pytest.raises(OSError):
+        store.apply_batch(changes.where(changes.change_id <= middle), 1)
+    monkeypatch.undo()
+    store.apply_batch(changes.where(changes.change_id <= middle), 1)
+    want = C.apply_exposure_changes(exposures, changes).select(*DRUG_EXPOSURE_COLUMNS)
+    got = store.current(spark)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
