@@ -218,19 +218,23 @@ def spans_by_text(texts: DataFrame, contexts: DataFrame, least: int, most_contex
 
 
 def covered(contexts: list[tuple[int, int, bytes]], least: int) -> pa.RecordBatch:
-    """All places of the maximal repeats but the earliest of each."""
+    """For each context that holds a later place of a maximal repeat, the span of
+    all such places in it. A context is shorter than two strings of ``least``
+    bytes, so these places always overlap."""
     lengths = np.array([len(text) + 1 for _, _, text in contexts])
     begins = np.cumsum(lengths) - lengths
     ids, starts = np.array([c[0] for c in contexts]), np.array([c[1] for c in contexts])
-    out: list[list[np.ndarray]] = [[], [], []]
+    first_byte, end_byte = lengths.copy(), np.zeros(len(contexts), np.int64)
     for length, places in maximal_repeats([text for _, _, text in contexts], least):
         context = np.searchsorted(begins, places, side="right") - 1
-        row_id, start = ids[context], starts[context] + places - begins[context]
+        offset = places - begins[context]
+        row_id, start = ids[context], starts[context] + offset
         first = np.lexsort((start, row_id))[0]
         later = (row_id != row_id[first]) | (start != start[first])
-        for column, values in zip(out, (row_id[later], start[later], start[later] + length), strict=True):
-            column.append(values)
-    arrays = [pa.array(np.concatenate([np.zeros(0, np.int64), *column])) for column in out]
+        np.minimum.at(first_byte, context[later], offset[later])
+        np.maximum.at(end_byte, context[later], offset[later] + length)
+    found = end_byte > 0
+    arrays = [pa.array(x[found]) for x in (ids, starts + first_byte, starts + end_byte)]
     return pa.RecordBatch.from_arrays(arrays, names=["id", "start", "end"])
 
 
