@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eraflow.llm.shingles import mixed
-from eraflow.llm.suffix_array import maximal_repeats
+from eraflow.llm.suffix_array import repeat_intervals
 from eraflow.session import ensure_checkpoint_dir
 
 GRAM = 24
@@ -225,14 +225,20 @@ def covered(contexts: list[tuple[int, int, bytes]], least: int) -> pa.RecordBatc
     begins = np.cumsum(lengths) - lengths
     ids, starts = np.array([c[0] for c in contexts]), np.array([c[1] for c in contexts])
     first_byte, end_byte = lengths.copy(), np.zeros(len(contexts), np.int64)
-    for length, places in maximal_repeats([text for _, _, text in contexts], least):
+    order, repeats = repeat_intervals([text for _, _, text in contexts], least)
+    if repeats:
+        length, first, end = np.array(repeats).T
+        sizes = end - first
+        at = np.cumsum(sizes) - sizes
+        places = order[np.arange(sizes.sum()) + np.repeat(first - at, sizes)]
         context = np.searchsorted(begins, places, side="right") - 1
         offset = places - begins[context]
-        row_id, start = ids[context], starts[context] + offset
-        first = np.lexsort((start, row_id))[0]
-        later = (row_id != row_id[first]) | (start != start[first])
+        # one number sorts places by id, then by start
+        start = starts[context] + offset
+        place = np.unique(ids, return_inverse=True)[1][context] * (start.max() + 1) + start
+        later = place != np.repeat(np.minimum.reduceat(place, at), sizes)
         np.minimum.at(first_byte, context[later], offset[later])
-        np.maximum.at(end_byte, context[later], offset[later] + length)
+        np.maximum.at(end_byte, context[later], (offset + np.repeat(length, sizes))[later])
     found = end_byte > 0
     arrays = [pa.array(x[found]) for x in (ids, starts + first_byte, starts + end_byte)]
     return pa.RecordBatch.from_arrays(arrays, names=["id", "start", "end"])

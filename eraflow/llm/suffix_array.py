@@ -42,44 +42,52 @@ def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
     return np.append(0, shared)
 
 
-def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Every repeat of ``least`` bytes or more within and between ``texts`` that
-    cannot be extended to either side without losing an occurrence: its length
-    and all places where it starts, as positions in the texts joined with one
-    byte between them. No text may be as long as twice the smallest power of
-    two from ``least`` on.
+def repeat_intervals(texts: list[bytes], least: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The sorted suffixes of ``texts``, joined with one byte between them, and
+    the maximal repeats of ``least`` bytes or more as (length, first, end): the
+    suffixes from ``first`` to before ``end`` in order start with the repeat.
 
     The intervals of common prefixes nest like a tree; a stack scans them. An
     interval is left-extensible when all its suffixes follow the same byte.
     """
     if not texts:
-        return
+        return np.zeros(0, np.int64), []
     joined = np.frombuffer(b"\0".join(texts), np.uint8).astype(np.int64)
     ends = np.cumsum([len(t) + 1 for t in texts])[:-1] - 1
     joined[ends] = 256 + np.arange(len(ends))  # no two texts share what lies between them
     order, ranks = suffix_order(joined, max(map(len, texts)))
     shared = common_prefixes(order, ranks)
     before = np.where(order > 0, joined[order - 1], 256 + len(ends))
+    after = np.append(shared[1:], 0)  # what each suffix shares with the next
+    after[after < least] = 0
+    kept = np.flatnonzero((after > 0) | (shared >= least))
+    return order, nested_repeats(kept.tolist(), after[kept].tolist(), before[kept].tolist())
 
-    long = np.flatnonzero(shared >= least)
-    for run in np.split(long, np.flatnonzero(np.diff(long) > 1) + 1):
-        if len(run):
-            yield from _intervals(order, shared, before, int(run[0]) - 1, int(run[-1]) + 1)
 
-
-def _intervals(order: np.ndarray, shared: np.ndarray, before: np.ndarray, first: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The maximal repeats among the suffixes ``first`` to ``end`` in order."""
+def nested_repeats(places: list[int], lengths: list[int], lefts: list[int]) -> list[tuple[int, int, int]]:
+    """The maximal repeats among suffixes, given their places in the order, what
+    each shares with the next, and the byte before each."""
+    found = []
     stack: list[list[int]] = []  # length, first suffix, byte before all of them
-    lengths, lefts = shared[first + 1 : end].tolist() + [0], before[first:end].tolist()
-    for i, length in enumerate(lengths):
-        start, left = i, lefts[i]
+    for place, length, left in zip(places, lengths, lefts, strict=True):
+        start = place
         while stack and stack[-1][0] > length:
             repeat, start, common = stack.pop()
             left = common if common == left else DIVERSE
             if left == DIVERSE:
-                yield repeat, order[first + start : first + i + 1]
+                found.append((repeat, start, place + 1))
         if stack and stack[-1][0] == length:
             if stack[-1][2] != left:
                 stack[-1][2] = DIVERSE
         elif length:
             stack.append([length, start, left])
+    return found
+
+
+def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every repeat of ``least`` bytes or more within and between ``texts`` that
+    cannot be extended to either side without losing an occurrence: its length
+    and all places where it starts, in the texts joined with one byte between."""
+    order, found = repeat_intervals(texts, least)
+    for length, first, end in found:
+        yield length, order[first:end]
