@@ -17,7 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from eraflow.functions.dates import DATE_FORMAT
 from eraflow.plans import queries
+from eraflow.plans.files import build_eras_from_files
 from eraflow.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 
 
@@ -51,6 +53,12 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--resume", action="store_true")
     build.add_argument("--map-location")
     build.add_argument("--save-map", action="store_true")
+    files = sub.add_parser("build-files", help="write the four era tables from delivered CSV and vocabulary files")
+    for name in ("conditions", "exposures", "concept", "concept-ancestor", "out"):
+        files.add_argument(f"--{name}", required=True)
+    files.add_argument("--date-format", default=DATE_FORMAT)
+    files.add_argument("--suffix")
+    files.add_argument("--resume", action="store_true")
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -79,6 +87,21 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.collect():
             print(f"{row['table_name']}\t{row['row_count']}")
         return 0
+    if args.command == "build-files":
+        eras = build_eras_from_files(
+            spark,
+            args.conditions,
+            args.exposures,
+            args.concept,
+            args.concept_ancestor,
+            args.out,
+            date_format=args.date_format,
+            suffix=args.suffix,
+            resume=args.resume,
+        )
+        for row in eras.groupBy("table_name").count().collect():
+            print(f"{row['table_name']}\t{row['count']}")
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}; see 'python -m eraflow list'")
     df = jobs[args.job](spark, args.tables)

@@ -18,7 +18,7 @@ DECIMAL_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 def strip_line_break(line: Column) -> Column:
     """Drop a trailing carriage return, which belongs to the line break."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:

@@ -14,13 +14,16 @@ def _col(c: str | Column) -> Column:
 
 
 def strict_date(text: str | Column, fmt: str = DATE_FORMAT) -> Column:
-    """Parse a text date that is exactly eight ASCII digits naming a real day.
+    """Parse a text date that is exactly how ``fmt`` writes a real day.
 
-    Anything else (padding, separators, letters, impossible days such as
+    Anything else (padding, other separators, letters, impossible days such as
     "20100230") gives NULL; the text is not trimmed first.
     """
     c = _col(text)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, fmt))
+    if fmt == DATE_FORMAT:
+        return F.when(c.rlike(r"\A[0-9]{8}\z"), F.try_to_date(c, fmt))
+    day = F.try_to_date(c, fmt)
+    return F.when(F.date_format(day, fmt) == c, day)
 
 
 def blank_to_null(text: str | Column) -> Column:

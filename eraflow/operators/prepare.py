@@ -1,7 +1,7 @@
 """Typing and end-dating of delivered clinical records.
 
-Dates arrive as text. A valid date is exactly eight digits ``yyyyMMdd`` naming
-a real day. Rows whose start is invalid, whose given end is invalid, or whose
+Dates arrive as text in one pattern, ``yyyyMMdd`` unless named otherwise. A
+valid date is exactly how the pattern writes a real day. Rows whose start is invalid, whose given end is invalid, or whose
 end falls before the start cannot be placed on a timeline; era building leaves
 them out, and the quarantine functions list them with the reason.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eraflow.functions.dates import (
+    DATE_FORMAT,
     blank_to_null,
     condition_end,
     exposure_end,
@@ -32,16 +33,11 @@ def _reason(start_valid, end_text, end_valid, end_before_start):
     )
 
 
-# Valid yyyyMMdd texts sort like the days they name, so the end-before-start
-# test compares text and each date is parsed only where its value is needed.
-
-
-def _condition_dates(conditions: DataFrame) -> DataFrame:
-    start_text = F.col("condition_start_date")
+def _condition_dates(conditions: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     end_text = F.col("condition_end_date")
-    start = strict_date(start_text)
-    given_end = strict_date(end_text)
-    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), end_text < start_text)
+    start = strict_date("condition_start_date", date_format)
+    given_end = strict_date(end_text, date_format)
+    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), given_end < start)
     return conditions.select(
         "*",
         start.alias("_start"),
@@ -50,13 +46,13 @@ def _condition_dates(conditions: DataFrame) -> DataFrame:
     )
 
 
-def typed_conditions(condition_occurrence: DataFrame) -> DataFrame:
+def typed_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Valid diagnosis rows typed as dates, a missing end filled as start + 1 day.
 
     Columns: condition_occurrence_id, person_id, condition_concept_id,
     start_date, end_date, end_imputed. Repeated rows are all kept.
     """
-    d = _condition_dates(condition_occurrence)
+    d = _condition_dates(condition_occurrence, date_format)
     return d.where(F.col("_reason").isNull()).select(
         "condition_occurrence_id",
         "person_id",
@@ -67,31 +63,21 @@ def typed_conditions(condition_occurrence: DataFrame) -> DataFrame:
     )
 
 
-def condition_intervals(condition_occurrence: DataFrame) -> DataFrame:
+def condition_intervals(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Valid diagnosis intervals counted per (person, condition, start, end).
 
-    Identical raw rows are counted before any date is parsed (a partial +
-    final aggregate on the text columns), so repeated rows collapse
-    map-side and each distinct text pair is typed once, after the shuffle.
-    Columns: person_id, condition_concept_id, start_date, end_date,
+    Dates are parsed once, where the rows are read; repeats then collapse before
+    the shuffle. Columns: person_id, condition_concept_id, start_date, end_date,
     record_count. Counts add up to the rows of :func:`typed_conditions`.
     """
-    raw = condition_occurrence.groupBy(
-        "person_id", "condition_concept_id", "condition_start_date", "condition_end_date"
-    ).agg(F.count(F.lit(1)).alias("record_count"))
-    d = _condition_dates(raw)
-    return d.where(F.col("_reason").isNull()).select(
-        "person_id",
-        "condition_concept_id",
-        F.col("_start").alias("start_date"),
-        F.col("_end").alias("end_date"),
-        "record_count",
-    )
+    typed = typed_conditions(condition_occurrence, date_format)
+    same = ("person_id", "condition_concept_id", "start_date", "end_date")
+    return typed.groupBy(*same).agg(F.count(F.lit(1)).alias("record_count"))
 
 
-def quarantine_conditions(condition_occurrence: DataFrame) -> DataFrame:
+def quarantine_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Diagnosis rows left out of era building, each with its reason."""
-    d = _condition_dates(condition_occurrence)
+    d = _condition_dates(condition_occurrence, date_format)
     return d.where(F.col("_reason").isNotNull()).select(
         "condition_occurrence_id",
         "person_id",
@@ -101,31 +87,31 @@ def quarantine_conditions(condition_occurrence: DataFrame) -> DataFrame:
     )
 
 
-def _exposure_dates(drug_exposure: DataFrame) -> DataFrame:
-    start_text = F.col("drug_exposure_start_date")
+def _exposure_dates(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     end_text = F.col("drug_exposure_end_date")
     supply = F.col("days_supply")
-    start = strict_date(start_text)
-    given_end = strict_date(end_text)
-    before = F.when(end_text.isNotNull(), end_text < start_text).otherwise(F.coalesce(supply < 0, F.lit(False)))
-    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), before)
+    start = strict_date("drug_exposure_start_date", date_format)
+    given_end = strict_date(end_text, date_format)
+    end = exposure_end(start, given_end, supply)
+    # a supply that leaves the calendar wraps round to an end before the start
+    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), end < start)
     return drug_exposure.select(
         "*",
         start.alias("_start"),
-        exposure_end(start, given_end, supply).alias("_end"),
+        end.alias("_end"),
         exposure_end_source(end_text, supply).alias("_end_source"),
         reason.alias("_reason"),
     )
 
 
-def typed_exposures(drug_exposure: DataFrame) -> DataFrame:
+def typed_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Valid exposure rows typed and end-dated, before any ingredient mapping.
 
     The end is the given end ('given'), else start + days supply ('supply'),
     else start + 1 day ('default'). A blank dose text becomes NULL; other dose
     text is kept exactly, so '100' and '100.0' stay different.
     """
-    d = _exposure_dates(drug_exposure)
+    d = _exposure_dates(drug_exposure, date_format)
     return d.where(F.col("_reason").isNull()).select(
         "drug_exposure_id",
         "person_id",
@@ -138,9 +124,9 @@ def typed_exposures(drug_exposure: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_exposures(drug_exposure: DataFrame) -> DataFrame:
+def quarantine_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Exposure rows left out of era building, each with its reason."""
-    d = _exposure_dates(drug_exposure)
+    d = _exposure_dates(drug_exposure, date_format)
     return d.where(F.col("_reason").isNotNull()).select(
         "drug_exposure_id",
         "person_id",
@@ -151,7 +137,9 @@ def quarantine_exposures(drug_exposure: DataFrame) -> DataFrame:
     )
 
 
-def ingredient_exposures(drug_exposure: DataFrame, ingredient_map: DataFrame) -> DataFrame:
+def ingredient_exposures(
+    drug_exposure: DataFrame, ingredient_map: DataFrame, date_format: str = DATE_FORMAT
+) -> DataFrame:
     """Typed exposures rolled up to their ingredient; unmapped drugs drop out.
 
     ``ingredient_map`` has one row per drug: drug_concept_id,
@@ -161,7 +149,7 @@ def ingredient_exposures(drug_exposure: DataFrame, ingredient_map: DataFrame) ->
     drug holding a large share of exposures is then split by adaptive skew
     handling instead of landing in one task.
     """
-    typed = typed_exposures(drug_exposure)
+    typed = typed_exposures(drug_exposure, date_format)
     return typed.join(ingredient_map, "drug_concept_id", "inner").select(
         "drug_exposure_id",
         "person_id",
@@ -173,40 +161,16 @@ def ingredient_exposures(drug_exposure: DataFrame, ingredient_map: DataFrame) ->
     )
 
 
-def ingredient_intervals(drug_exposure: DataFrame, ingredient_map: DataFrame) -> DataFrame:
+def ingredient_intervals(
+    drug_exposure: DataFrame, ingredient_map: DataFrame, date_format: str = DATE_FORMAT
+) -> DataFrame:
     """Valid ingredient exposures counted per distinct (person, ingredient,
     unit, dose, start, end), the input of dose and drug eras.
 
-    Identical raw rows (on the columns the eras use) are counted before
-    typing and mapping, so repeats collapse map-side and each distinct row
-    is typed and mapped once, after the shuffle. Counts add up to the rows
-    of :func:`ingredient_exposures`.
+    Dates are parsed and drugs mapped once, where the rows are read, so unmapped
+    exposures never reach the shuffle and repeats collapse before it. Counts add
+    up to the rows of :func:`ingredient_exposures`.
     """
-    raw = drug_exposure.groupBy(
-        "person_id",
-        "drug_concept_id",
-        "drug_exposure_start_date",
-        "drug_exposure_end_date",
-        "days_supply",
-        "unit_concept_id",
-        "dose_value",
-    ).agg(F.count(F.lit(1)).alias("record_count"))
-    d = _exposure_dates(raw)
-    typed = d.where(F.col("_reason").isNull()).select(
-        "person_id",
-        "drug_concept_id",
-        "unit_concept_id",
-        blank_to_null(F.col("dose_value")).alias("dose_value"),
-        F.col("_start").alias("start_date"),
-        F.col("_end").alias("end_date"),
-        "record_count",
-    )
-    return typed.join(ingredient_map, "drug_concept_id", "inner").select(
-        "person_id",
-        "ingredient_concept_id",
-        "unit_concept_id",
-        "dose_value",
-        "start_date",
-        "end_date",
-        "record_count",
-    )
+    exposures = ingredient_exposures(drug_exposure, ingredient_map, date_format)
+    same = ("person_id", "ingredient_concept_id", "unit_concept_id", "dose_value", "start_date", "end_date")
+    return exposures.groupBy(*same).agg(F.count(F.lit(1)).alias("record_count"))

@@ -92,10 +92,9 @@ def unmapped_drug_report(drug_exposure: DataFrame, concept: DataFrame, ingredien
 def save_ingredient_map(ingredient_map: DataFrame, location: str) -> None:
     """Write the map as Parquet so later runs can skip the vocabulary.
 
-    The write replaces a map saved earlier at the same location; nothing is
-    saved unless this is called.
+    A map saved earlier is never written over; a new one needs a new location.
     """
-    ingredient_map.select("drug_concept_id", "ingredient_concept_id").write.mode("overwrite").parquet(location)
+    ingredient_map.select("drug_concept_id", "ingredient_concept_id").write.mode("errorifexists").parquet(location)
 
 
 def load_ingredient_map(spark: SparkSession, location: str) -> DataFrame:

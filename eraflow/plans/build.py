@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eraflow.functions.dates import DATE_FORMAT
 from eraflow.operators import changes as C
 from eraflow.operators import eras as E
 from eraflow.operators import prepare as P
@@ -48,6 +49,7 @@ def build_all_eras(
     map_location: str | None = None,
     save_map: bool = False,
     resume: bool = False,
+    date_format: str = DATE_FORMAT,
 ) -> DataFrame:
     """Derive condition, dose and both drug era tables and write each as a
     headed CSV directory ``<output_dir>/<table>_<suffix>``.
@@ -57,17 +59,18 @@ def build_all_eras(
     far smaller than the exposures) for the duration of the build.
     With ``resume=True`` a table already completely written under the same
     suffix is left as it is and only the missing ones are written; every
-    table becomes visible only once complete. Returns one row per table:
-    table_name, row_count (data rows written).
+    table becomes visible only once complete. Dates are read and written in
+    ``date_format``. Returns one row per table: table_name, row_count (data rows
+    written).
     """
     suffix = suffix or run_suffix()
     todo = [t for t in ERA_TABLES if not (resume and is_complete(spark, export_path(output_dir, t, suffix)))]
     merged = None
     if todo:
-        conditions = P.condition_intervals(condition_occurrence)
+        conditions = P.condition_intervals(condition_occurrence, date_format)
         if any(t != "condition_era" for t in todo):
             mapping = resolve_ingredient_map(spark, concept, concept_ancestor, map_location, save_map)
-            exposures = P.ingredient_intervals(drug_exposure, mapping)
+            exposures = P.ingredient_intervals(drug_exposure, mapping, date_format)
             merged = E.exposure_merge(exposures, count_col="record_count").persist(StorageLevel.MEMORY_AND_DISK)
         builders = {
             "condition_era": lambda: E.condition_era(conditions, count_col="record_count"),
@@ -77,7 +80,7 @@ def build_all_eras(
         }
         try:
             for table in todo:
-                write_era_csv(spark, builders[table](), table, output_dir, suffix)
+                write_era_csv(spark, builders[table](), table, output_dir, suffix, date_format, replace_partial=resume)
         finally:
             if merged is not None:
                 merged.unpersist()

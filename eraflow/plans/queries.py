@@ -51,14 +51,24 @@ def typed_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.typed_exposures(_t(spark, tables_dir, "drug_exposure"))
 
 
-def quarantine_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Diagnosis rows era building leaves out, with the reason."""
-    return P.quarantine_conditions(_t(spark, tables_dir, "condition_occurrence"))
+def _stored(spark: SparkSession, rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """``rows`` written to ``target`` (default: a fresh folder under the
+    checkpoint folder) and read back."""
+    target = target or work_path(spark, name)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def quarantine_conditions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Diagnosis rows era building leaves out, with the reason, stored apart."""
+    rows = P.quarantine_conditions(_t(spark, tables_dir, "condition_occurrence"))
+    return _stored(spark, rows, target, "quarantine_conditions")
 
 
-def quarantine_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exposure rows era building leaves out, with the reason."""
-    return P.quarantine_exposures(_t(spark, tables_dir, "drug_exposure"))
+def quarantine_exposures(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Exposure rows era building leaves out, with the reason, stored apart."""
+    rows = P.quarantine_exposures(_t(spark, tables_dir, "drug_exposure"))
+    return _stored(spark, rows, target, "quarantine_exposures")
 
 
 def rxnorm_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,18 +349,20 @@ def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, tables_dir: str, kind: str, target: str | None) -> DataFrame:
     table = "condition_occurrence" if kind == "condition" else "drug_exposure"
-    landed = D.load_landed_csv(_t(spark, tables_dir, "landing_lines"), kind)
-    merged, quarantined = C.upsert_landed_records(_t(spark, tables_dir, table), landed, kind)
+    lines = _t(spark, tables_dir, "landing_lines")
+    merged, untyped = C.upsert_landed_records(_t(spark, tables_dir, table), D.load_landed_csv(lines, kind), kind)
+    malformed = D.malformed_lines(lines, kind).withColumn("problem", F.lit("wrong_field_count"))
+    quarantined = untyped.unionByName(malformed, allowMissingColumns=True)
     target = target or work_path(spark, f"{table}_upserted")
     quarantined.write.mode("errorifexists").parquet(f"{target}_quarantine")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return _stored(spark, merged, target, table)
 
 
 def upsert_landing_conditions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Delivered condition records merged into condition_occurrence by id.
 
-    Lines that do not type are written to ``<target>_quarantine``; the merged
+    Lines that are malformed or do not type are written to
+    ``<target>_quarantine``, each with its problem; the merged
     table is written to ``target`` (default: a fresh folder under the
     checkpoint folder) and returned as read back.
     """
@@ -366,9 +378,7 @@ def apply_exposure_changes(spark: SparkSession, tables_dir: str, target: str | N
     """The exposure table with the change log merged in, written to ``target``
     (default: a fresh folder under the checkpoint folder) and read back."""
     merged = C.apply_exposure_changes(_t(spark, tables_dir, "drug_exposure"), _t(spark, tables_dir, "exposure_updates"))
-    target = target or work_path(spark, "drug_exposure_changed")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return _stored(spark, merged, target, "drug_exposure_changed")
 
 
 def changed_persons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,30 +80,38 @@ def load_landed_csv(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def malformed_line_report(lines: DataFrame) -> DataFrame:
-    """Per delivered file: data lines, kept lines and dropped lines."""
-    fields = split_fields(F.col("line"))
-    data = lines.where(F.col("line_no") > 1)
-    kept = F.size(fields) == expected_fields(F.col("file_name"))
-    return data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.sum(F.when(kept, 1).otherwise(0)).cast("long").alias("kept_lines"),
-        F.sum(F.when(kept, 0).otherwise(1)).cast("long").alias("dropped_lines"),
+def malformed_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """The data lines of one file kind that have the wrong number of fields:
+    file_name, line_no and line, as delivered."""
+    prefix, n_fields, _ = _KINDS[kind]
+    wrong = F.coalesce(F.size(split_fields(F.col("line"))) != n_fields, F.lit(True))
+    return lines.where(F.col("file_name").startswith(prefix) & (F.col("line_no") > 1) & wrong).select(
+        "file_name", "line_no", "line"
     )
 
 
+def malformed_line_report(lines: DataFrame) -> DataFrame:
+    """Per delivered file: data lines, kept lines and dropped lines. A file with
+    only its header has none of them."""
+    data = F.col("line_no") > 1
+    kept = data & (F.size(split_fields(F.col("line"))) == expected_fields(F.col("file_name")))
+    counts = lines.groupBy("file_name").agg(F.count_if(data).alias("data_lines"), F.count_if(kept).alias("kept_lines"))
+    return counts.withColumn("dropped_lines", F.col("data_lines") - F.col("kept_lines"))
+
+
 # ------------------------------------------------------------ files on storage
 
 
 def _positional_reader(spark: SparkSession, sep: str):
     # header consumed, quoting off, every field text, ragged lines dropped;
-    # ragged lines are dropped consistently only with CSV column pruning off
+    # ragged lines are dropped consistently only with column pruning off
     return (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("quote", "")
         .option("inferSchema", "false")
         .option("mode", "DROPMALFORMED")
+        .option("columnPruning", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -112,11 +120,7 @@ def _positional_reader(spark: SparkSession, sep: str):
 def read_clinical_csv(spark: SparkSession, path: str | Sequence[str], kind: str) -> DataFrame:
     """Read delivered condition ('condition') or exposure ('exposure') CSV
     files by position: every field text, empty fields NULL, lines with the
-    wrong number of fields dropped.
-
-    Set ``spark.sql.csv.parser.columnPruning.enabled=false`` on the session:
-    with pruning on, a narrow selection keeps ragged lines.
-    """
+    wrong number of fields dropped."""
     _, n_fields, names = _KINDS[kind]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     return _positional_reader(spark, ",").schema(schema).csv(path)

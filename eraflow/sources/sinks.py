@@ -75,6 +75,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def move_partial(spark: SparkSession, path: str) -> None:
+    """Move a write that was never completed aside, to ``<path>_partial_<id>``."""
+    if path_exists(spark, path) and not is_complete(spark, path):
+        rename_path(spark, path, f"{path}_partial_{uuid.uuid4().hex}")
+
+
 def era_csv_rows(eras: DataFrame, table: str, date_format: str = DATE_FORMAT) -> DataFrame:
     """Era rows as the export's text columns, with ids, in the published order."""
     order, names = _EXPORTS[table]
@@ -101,16 +107,25 @@ def _csv_writer(rows: DataFrame, mode: str):
 
 
 def write_era_csv(
-    spark: SparkSession, eras: DataFrame, table: str, output_dir: str, suffix: str, date_format: str = DATE_FORMAT
+    spark: SparkSession,
+    eras: DataFrame,
+    table: str,
+    output_dir: str,
+    suffix: str,
+    date_format: str = DATE_FORMAT,
+    replace_partial: bool = False,
 ) -> str:
     """Write one era table to ``<output_dir>/<table>_<suffix>`` and return the path.
 
     The rows go to a fresh staging folder first and are renamed into place
     once committed, so an interrupted write leaves only its own staging
-    folder and a later run writes the table again from scratch. An existing
-    final folder is never touched: writing over it is an error.
+    folder and a later run writes the table again from scratch. Writing over an
+    existing final folder is an error. With ``replace_partial``, one that was
+    never completed is moved aside and written anew.
     """
     final = export_path(output_dir, table, suffix)
+    if replace_partial:
+        move_partial(spark, final)
     if path_exists(spark, final):
         state = "complete" if is_complete(spark, final) else "incomplete"
         raise FileExistsError(f"{final} exists ({state}); choose another suffix or remove it")
@@ -123,11 +138,13 @@ def write_era_csv(
 
 
 def read_era_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read an export back as text; empty fields come back as ''."""
+    """Read an export back as text; empty fields come back as ''. Text with line
+    breaks is quoted and stays one field."""
     names = _EXPORTS[table][1]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     df = (
         spark.read.option("header", "true")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .schema(schema)
