@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every era job relies on: UTC calendar days and adaptive execution
 # (runtime broadcast conversion by measured size, partition coalescing, skew
@@ -76,6 +76,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read
+    back: cuts the lineage like a checkpoint, in less space."""
+    path = work_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def default_output_dir(spark: SparkSession) -> str:
     """Output folder for exports when the caller names none: the session's
     ``eraflow.output.dir`` setting, else a folder under the checkpoint folder."""
