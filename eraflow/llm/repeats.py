@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eraflow.llm.shingles import mixed
 from eraflow.llm.suffix_array import repeat_intervals
-from eraflow.session import ensure_checkpoint_dir
+from eraflow.session import stored
 
 GRAM = 24
 BASE = 0x5851F42D4C957F2D
@@ -124,7 +124,6 @@ def repeated_spans(
     ``most_contexts`` contexts, such as those at the edges of a passage that very
     many texts hold, compare their strings one by one over all tasks.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.octet_length(text_col) >= least).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
@@ -153,14 +152,13 @@ def repeated_spans(
     found = texts.mapInArrow(find, "gram long, context long, id long, anchor long, lead int, more int")
     # one shuffle by gram serves both windows
     same = Window.partitionBy("gram", "context").orderBy("id", "anchor")
-    judged = (
+    judged = stored(
         found.repartition("gram")
         .withColumn("copy", F.rank().over(same) > 1)
         .withColumn("contexts", F.count(F.when(~F.col("copy"), 1)).over(Window.partitionBy("gram")))
         .where("copy or contexts > 1")
         .withColumn("start", F.col("anchor") - F.col("lead"))
-        .select("gram", "id", "anchor", "start", (F.col("start") + F.col("more") + least).alias("end"), "copy", "contexts")
-        .checkpoint()
+        .select("gram", "id", "start", (F.col("start") + F.col("more") + least).alias("end"), "copy", "contexts")
     )
     whole = judged.where("copy").select("id", "start", "end")
     return whole.unionByName(spans_by_text(texts, judged.where("not copy"), least, most_contexts))
@@ -168,7 +166,7 @@ def repeated_spans(
 
 def spans_by_text(texts: DataFrame, contexts: DataFrame, least: int, most_contexts: int) -> DataFrame:
     """Repeated spans between different contexts of the same anchor."""
-    wanted = contexts.groupBy("id").agg(F.collect_list(F.struct("gram", "anchor", "start", "end", "contexts")).alias("wanted"))
+    wanted = contexts.groupBy("id").agg(F.collect_list(F.struct("gram", "start", "end", "contexts")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +204,9 @@ def spans_by_text(texts: DataFrame, contexts: DataFrame, least: int, most_contex
         if held:
             yield covered(held, least)
 
-    fetched = texts.join(wanted, "id").mapInArrow(fetch, "gram long, id long, start long, text binary, windows array<long>").checkpoint()
+    fetched = stored(
+        texts.join(wanted, "id").mapInArrow(fetch, "gram long, id long, start long, text binary, windows array<long>")
+    )
     spans = "id long, start long, end long"
     few = fetched.where("text is not null").select("gram", "id", "start", "text")
     few = few.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, spans)
