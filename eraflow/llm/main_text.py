@@ -56,10 +56,11 @@ class Element:
     """An open element: whether its text is skipped, the innermost section it
     lies in, and whether it is inside an article or a heading."""
 
-    __slots__ = ("article", "heading", "parent", "section", "skipped", "tag")
+    __slots__ = ("article", "depth", "heading", "parent", "section", "skipped", "tag")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.depth = 0 if parent is None else parent.depth + 1
         self.section = self if parent is None or tag in SECTIONS else parent.section
         self.article = tag in ARTICLES or (parent is not None and parent.article)
         self.heading = tag in HEADINGS or (parent is not None and parent.heading)
@@ -162,15 +163,12 @@ def article_lines(lines: list[Line]) -> list[Line]:
             section = section.parent and section.parent.section
     total = int(lengths[high].sum())
 
-    def depth(e: Element) -> int:
-        return 0 if e.parent is None else 1 + depth(e.parent)
-
     marked = [e for e in weight if e.tag in ARTICLES and 2 * weight[e] > total]
     if marked:
-        chosen = max(marked, key=depth)
+        chosen = max(marked, key=lambda e: e.depth)
         return [line for line in lines if inside(line.element, chosen)]
     sections = [e for e in weight if 10 * weight[e] >= 9 * total]
-    chosen = max(sections, key=depth)
+    chosen = max(sections, key=lambda e: e.depth)
     kept = [i for i, line in enumerate(lines) if inside(line.element, chosen)]
     first, last = min(i for i in kept if high[i]), max(i for i in kept if high[i])
     while first and lines[first - 1].element.heading:
