@@ -31,7 +31,7 @@ def smallest_reachable(sets, percent):
 def near_copies():
     """Texts of invented words, and copies with some words changed."""
     rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
     texts = []
     for _ in range(15):
         words = [word() for _ in range(rng.randint(5, 120))]
@@ -68,7 +68,7 @@ def test_maximal_repeats_equal_all_substrings():
                     break
                 if joined[i] < 1000:
                     places.setdefault(tuple(joined[i:j]), []).append(i)
-        around = lambda s, at: ({joined[i - 1] if i else -1 for i in at}, {joined[i + len(s)] if i + len(s) < len(joined) else -1 for i in at})
+        around = lambda s, at: ({joined[i - 1] if i else -1 for i in at}, {joined[i + len(s)] if i + len(s) < len(joined) else -1 for i in at})
         want = {(len(s), tuple(at)) for s, at in places.items() if len(at) > 1 and all(len(x) > 1 for x in around(s, at))}
         assert {(n, tuple(sorted(at.tolist()))) for n, at in maximal_repeats(texts, 2)} == want
 
@@ -84,7 +84,7 @@ def left_over(texts, least):
             if part in seen:
                 gone[i : i + least] = b"\1" * least
             seen.add(part)
-        out.append((bytes(b for b, g in zip(data, gone, strict=True) if not g), len(re.findall(rb"\1+", bytes(gone)))))
+        out.append((bytes(b for b, g in zip(data, gone, strict=True) if not g), len(re.findall(b"\x01+", bytes(gone)))))
     return out
 
 
