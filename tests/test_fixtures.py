@@ -66,7 +66,7 @@ def csv_lines(path):
     return lines
 
 
-# made-up diagnosis records for the test
+# the diagnosis records of FIXTURES.md, section 2.2
 CONDITION_ROWS = [
     {"condition_occurrence_id": 165361, "person_id": 0, "condition_concept_id": 138525,
      "condition_start_date": "20100630", "condition_end_date": "20100630"},
@@ -109,7 +109,7 @@ def _vocabulary(spark):
     return concept, ancestor
 
 
-# made-up exposure records for the test
+# the exposure records of FIXTURES.md, section 2.3
 ROLLUP_EXPOSURES = [
     {"drug_exposure_id": 1, "person_id": 10, "drug_concept_id": 9012, "drug_exposure_start_date": "20200419",
      "drug_exposure_end_date": "20200421", "dose_value": "100", "unit_concept_id": 30},
