@@ -28,7 +28,7 @@ SKIPPED = frozenset(
     "head title script style noscript template svg math canvas object iframe audio video select textarea button form "
     "nav footer aside menu dialog".split()
 )
-#: Words in class, id or role that mark the same.
+#: Words in class, id or role that mark the same, unless the article lies inside.
 SKIPPED_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr "
     "notice popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar footer "
@@ -52,18 +52,35 @@ ENDED_BY_START = {
 }
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element whose class, id or role has one of ``SKIPPED_WORDS``: the number
+    of its start tag, the mark around it, whether such a word is a whole name, and
+    the characters of running text in no mark further inside: all of them, and
+    those in an article that the element holds."""
+
+    start: int = 0
+    outer: Mark | None = None
+    whole_name: bool = False
+    text: int = 0
+    article_text: int = 0
+
+
 class Element:
-    """An open element: whether its text is skipped, the innermost section it
-    lies in, and whether it is inside an article or a heading."""
+    """An open element: whether its tag says to skip its text, the innermost mark
+    and section it lies in, whether it is inside an article or a heading, whether
+    its text is running text, and whether an article lies between it and its mark."""
 
-    __slots__ = ("article", "depth", "heading", "parent", "section", "skipped", "tag")
+    __slots__ = ("article", "depth", "heading", "mark", "marks_article", "parent", "running", "section", "skipped", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, mark: Mark, marks_article: bool = False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.mark, self.marks_article = mark, marks_article
         self.depth = 0 if parent is None else parent.depth + 1
         self.section = self if parent is None or tag in SECTIONS else parent.section
         self.article = tag in ARTICLES or (parent is not None and parent.article)
         self.heading = tag in HEADINGS or (parent is not None and parent.heading)
+        self.running = not self.heading and tag != "a" and (parent is None or parent.running)
 
 
 @dataclass(eq=False)
@@ -77,20 +94,25 @@ class Line:
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page from parser events."""
+    """Collects the lines of a page from parser events. Text in marked elements is
+    measured only, but for marks at the start tags ``overruled``."""
 
-    def __init__(self):
+    def __init__(self, overruled: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("html", None, False)]
+        self.overruled = overruled
+        self.unmarked = Mark()
+        self.marks: list[Mark] = []
+        self.open = [Element("html", None, False, self.unmarked)]
         self.lines: list[Line] = []
         self.fresh = True
-        self.tags = 0
+        self.starts = self.tags = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers of the source are not needed
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        self.starts += 1
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID or (tag in ("html", "body") and len(self.open) > 1):
@@ -100,9 +122,16 @@ class PageLines(HTMLParser):
                 self.open.pop()
         parent = self.open[-1]
         skipped = parent.skipped or tag in SKIPPED or (tag == "header" and not parent.article)
-        if attrs and not skipped and tag not in WHOLE_PAGE:
-            skipped = marked_as_other(attrs)
-        self.open.append(Element(tag, parent, skipped))
+        mark, marks_article = parent.mark, parent.marks_article
+        if not skipped and tag in ARTICLES:
+            marks_article = marks_article or mark is self.unmarked or not marking_names(attrs)
+        elif attrs and not skipped and tag not in WHOLE_PAGE:
+            skipped = any(name == "hidden" for name, _ in attrs)
+            names = marking_names(attrs)
+            if names and self.starts not in self.overruled:
+                mark, marks_article = Mark(self.starts, mark, not SKIPPED_WORDS.isdisjoint(names)), False
+                self.marks.append(mark)
+        self.open.append(Element(tag, parent, skipped, mark, marks_article))
         if tag not in INLINE:
             self.fresh = True
 
@@ -119,6 +148,13 @@ class PageLines(HTMLParser):
         element = self.open[-1]
         if element.skipped:
             return
+        if element.running:
+            length = len(data.strip())
+            element.mark.text += length
+            if element.marks_article:
+                element.mark.article_text += length
+        if element.mark is not self.unmarked:
+            return
         if self.fresh:
             if data.isspace():
                 return
@@ -130,15 +166,31 @@ class PageLines(HTMLParser):
         line.pieces.append(data)
 
 
-def marked_as_other(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether class, id, role or hidden say that an element is no article text."""
-    for name, value in attrs:
-        if name == "hidden":
-            return True
-        if name in ("class", "id", "role") and value:
-            if not SKIPPED_WORDS.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split()):
-                return True
-    return False
+def marking_names(attrs: list[tuple[str, str | None]]) -> list[str]:
+    """The names in class, id and role that have one of ``SKIPPED_WORDS`` in them."""
+    return [
+        name
+        for attr, value in attrs
+        if attr in ("class", "id", "role") and value
+        for name in value.lower().split()
+        if not SKIPPED_WORDS.isdisjoint(name.replace("-", " ").replace("_", " ").split())
+    ]
+
+
+def mark_of_article(page: PageLines) -> Mark | None:
+    """The mark that is overruled because the page's article lies in it: a class
+    such as "has-sidebar" tells of the layout. It holds the only articles, or most
+    of the running text; nearly all of it if a name says just "sidebar". Comments
+    have marks of their own, so a long thread does not count as one text."""
+    if not page.marks:
+        return None
+    if not page.unmarked.article_text:
+        best = max(page.marks, key=lambda m: (m.article_text > 0, not m.whole_name, m.article_text))
+        if best.article_text:
+            return best
+    best = max(page.marks, key=lambda m: m.text)
+    total = page.unmarked.text + sum(m.text for m in page.marks)
+    return best if best.text > total * (0.9 if best.whole_name else 0.5) else None
 
 
 def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray, radius: int = 2) -> np.ndarray:
@@ -182,12 +234,23 @@ def inside(e: Element | None, outer: Element) -> bool:
     return e is outer
 
 
+def read_page(html: str, overruled: frozenset[int] = frozenset()) -> PageLines:
+    page = PageLines(overruled)
+    page.feed(html)
+    page.close()
+    return page
+
+
 def main_text(html: str | None) -> str:
     """The article text of a whole page: one line for each block, white space
     inside a block as one space; empty if there is none."""
-    page = PageLines()
-    page.feed(html or "")
-    page.close()
+    page = read_page(html or "")
+    mark, overruled = mark_of_article(page), set()
+    while mark:
+        overruled.add(mark.start)
+        mark = mark.outer
+    if overruled:
+        page = read_page(html or "", frozenset(overruled))
     for line in page.lines:
         line.text = " ".join("".join(line.pieces).split())
     lines = [line for line in page.lines if line.text]

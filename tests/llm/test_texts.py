@@ -29,6 +29,28 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == LINES
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='page has-sidebar'><article>{STORY}</article><div class='sidebar'>Links</div></div>",
+        f"<body><div id='nav-open'><div class='with-comments'><main>{STORY}</main><div id='comments'>Nice</div></div></div>",
+        f"<div class='sidebar'><article>{STORY}</article></div><div>Imprint of the publisher, a line as long as the whole story, or longer.</div>",
+        f"<div class='has-sidebar'><article>{STORY}</article></div><div class='related'><article>{'Another story. ' * 20}</article></div>",
+        f"<div class='with-comments'><div>{STORY}</div><div class='comments'><p>Nice</div></div>",
+    ],
+)
+def test_a_mark_around_the_article_does_not_hide_it(page):
+    assert main_text(page) == LINES
+
+
+def test_marks_beside_the_article_hide_longer_texts():
+    thread = "<div class='comment'><p>A long comment by a reader of it, and one more line.</div>" * 9
+    teaser = f"<div class='related-stories'><article>{'Another story. ' * 20}</article></div>"
+    for comments in (f"<div id='comments'>{thread}</div>", f"<div class='comment-list'>{thread}</div>"):
+        assert main_text(f"<div>{STORY}</div>{comments}") == LINES
+        assert main_text(f"<article class='category-social'>{STORY}{comments}</article>{teaser}") == LINES
+
+
 def test_pages_without_text_and_broken_markup(spark):
     assert [main_text(p) for p in (None, "", "<p> </p>", "</div>", "plain &eacute;", "<b><i>open")] == ["", "", "", "", "plain é", "open"]
     assert main_text("<div>" * 3000 + "deep") == "deep"
