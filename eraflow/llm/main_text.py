@@ -203,7 +203,8 @@ def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray, radius: int = 2) -> n
 
 def article_lines(lines: list[Line]) -> list[Line]:
     """The lines of the article: those of the innermost article or main element,
-    or else section, that holds most of the text in lines of high ratio."""
+    or else section, that holds most of the text in lines of high ratio. Headings
+    right before a section belong to it."""
     lengths = np.array([len(line.text) for line in lines])
     ratios = smoothed_ratios(lengths, np.array([line.tags for line in lines]))
     high = ratios >= min(ratios.std(), ratios.max())
@@ -222,10 +223,10 @@ def article_lines(lines: list[Line]) -> list[Line]:
     sections = [e for e in weight if 10 * weight[e] >= 9 * total]
     chosen = max(sections, key=lambda e: e.depth)
     kept = [i for i, line in enumerate(lines) if inside(line.element, chosen)]
-    first, last = min(i for i in kept if high[i]), max(i for i in kept if high[i])
+    first = kept[0]
     while first and lines[first - 1].element.heading:
         first -= 1
-    return lines[first : last + 1]
+    return lines[first : kept[-1] + 1]
 
 
 def inside(e: Element | None, outer: Element) -> bool:

@@ -51,6 +51,14 @@ def test_marks_beside_the_article_hide_longer_texts():
         assert main_text(f"<article class='category-social'>{STORY}{comments}</article>{teaser}") == LINES
 
 
+def test_short_blocks_at_both_ends_of_a_section_are_kept():
+    paragraphs = ["word " * 79 + "word."] * 8
+    items = [f"item {i} of a short list" for i in range(5)]
+    blocks = "".join(f"<p>{p}</p>" for p in paragraphs)
+    page = f"<div>Site</div><h1>Title</h1><div><p>By A. B.</p><p>Today</p>{blocks}<ul>{''.join(f'<li>{i}</li>' for i in items)}</ul></div><div>Imprint</div>"
+    assert main_text(page).split("\n") == ["Title", "By A. B.", "Today", *paragraphs, *items]
+
+
 def test_pages_without_text_and_broken_markup(spark):
     assert [main_text(p) for p in (None, "", "<p> </p>", "</div>", "plain &eacute;", "<b><i>open")] == ["", "", "", "", "plain é", "open"]
     assert main_text("<div>" * 3000 + "deep") == "deep"
