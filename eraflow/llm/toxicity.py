@@ -125,30 +125,40 @@ def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int =
     return w
 
 
-def logistic_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one number, held back a
-    little so that separable classes give finite values."""
+def logistic_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a weighted logistic regression on one number, held back
+    a little so that separable classes give finite values."""
+    weight = weight / weight.mean() if len(weight) else weight
     design = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + np.diag([1e-2, 1e-3])
-        w = w + np.linalg.solve(hessian, design.T @ (y - p) - np.array([1e-2, 1e-3]) * w)
+        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + np.diag([1e-2, 1e-3])
+        w = w + np.linalg.solve(hessian, design.T @ (weight * (y - p)) - np.array([1e-2, 1e-3]) * w)
     return float(w[0]), float(w[1])
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int = 4, seed: int = 3) -> ToxicityModel:
+def train(
+    texts: list[str],
+    toxic: list[int],
+    landmarks: int = 256,
+    rounds: int = 4,
+    seed: int = 3,
+    stands_for: tuple[float, float] = (1.0, 1.0),
+) -> ToxicityModel:
     """Fits the model to labelled texts, in mixed order. Every fourth text is held
     back to turn scores into probabilities. Without examples of both kinds, every
-    text gets the share of toxic ones."""
+    text gets the share of toxic ones. ``stands_for`` says how many texts each clean
+    and each toxic one was drawn from; probabilities are those among all of them."""
     rng = np.random.default_rng(seed)
     all_labels = np.array(toxic, bool)
+    weight = np.where(all_labels, stands_for[1], stands_for[0])
     held_back = np.arange(len(texts)) % 4 == 3
     label = all_labels[~held_back]
     bags = [sorted(words_of(t)) for t, later in zip(texts, held_back, strict=True) if not later]
     vocabulary = sorted(set().union(*bags)) if bags else []
     if not label.any() or label.all() or not vocabulary:
-        share = float(label.mean()) if len(label) else 0.0
+        share = float(np.average(label, weights=weight[~held_back])) if len(label) else 0.0
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, float(np.log((share + 1e-3) / (1.001 - share))))
     number = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([number[w] for w in bag], np.int64) for bag in bags]
@@ -185,7 +195,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int
         table = (marks @ (whiten @ w[:-1])).astype(np.float32)[row_of]
         scores = apply_table(vocabulary, table)
     highest = Scorer(table).highest([t for t, later in zip(texts, held_back, strict=True) if later])
-    return ToxicityModel(table, *logistic_line(highest, all_labels[held_back]))
+    return ToxicityModel(table, *logistic_line(highest, all_labels[held_back], weight[held_back]))
 
 
 class Scorer:
@@ -222,14 +232,18 @@ def train_on(
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """A model from a sample of the labelled documents: at most ``per_label``
-    toxic and as many clean ones, drawn by a hash of their ids. Only the sample's
-    ids are sent to the documents. Rows without a label or text are left out."""
+    toxic and as many clean ones, drawn by a hash of their ids. Probabilities follow
+    the share of toxic ones among all labels, not that in the sample. Only the
+    sample's ids are sent to the documents. Rows without a label or text are left
+    out."""
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("order"))
+    counts = dict(labels.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
     drawn = [labels.where(F.col("label") == kind).orderBy("order").limit(per_label) for kind in (0, 1)]
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("order", "text", "label").collect()
     sample = sorted(sample)
-    return train([row.text for row in sample], [row.label for row in sample])
+    clean, toxic = (max(1.0, counts.get(kind, 0) / per_label) for kind in (0, 1))
+    return train([row.text for row in sample], [row.label for row in sample], stands_for=(clean, toxic))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

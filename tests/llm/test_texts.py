@@ -105,6 +105,18 @@ def test_toxicity_over_tables(documents, spark):
     assert {r.predicted for r in toxicity_scores(docs, nobody).collect()} == {0}
 
 
+def test_toxicity_keeps_to_the_share_of_all_labels(documents, spark):
+    """Labels that no word explains: a text is as likely toxic as any other,
+    however many of each kind the sample takes."""
+    texts = [t for t, toxic in zip(*invented_texts(1500, 4), strict=True) if not toxic]
+    docs = documents(texts)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(len(texts))], "doc_id long, toxic int")
+    for per_label in (80, 2000):
+        scores = toxicity_scores(docs, train_on(docs, labels, per_label=per_label))
+        mean, flagged = scores.agg(F.avg("score"), F.sum("predicted")).first()
+        assert mean == pytest.approx(0.1, abs=0.05) and flagged < 0.02 * len(texts)
+
+
 def test_mix_meets_its_targets(documents):
     texts = ODD_TEXTS + ["some invented words to mix " * n for n in range(60)]
     docs = documents(texts)
