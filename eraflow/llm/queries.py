@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eraflow.llm.importance import importance_ranks
 from eraflow.llm.main_text import main_texts
 from eraflow.llm.mixing import taken_words
 from eraflow.llm.near_duplicates import near_duplicates
@@ -14,10 +16,12 @@ from eraflow.llm.one_bit_codes import nearest_by_cosine
 from eraflow.llm.packing import harmonic_sequences, token_pieces
 from eraflow.llm.repeats import without_repeats
 from eraflow.llm.segment_search import largest_products
+from eraflow.llm.sharding import shard_of, sharded
 from eraflow.llm.token_counts import token_counts
 from eraflow.llm.toxicity import held_out, toxicity_scores, train_on
 from eraflow.llm.training_order import write_training_order
-from eraflow.session import work_path
+from eraflow.llm.vector_codes import compressed
+from eraflow.session import stored, work_path
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -94,3 +98,44 @@ def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFra
     sequence lies. The shards go to the session's shared folder."""
     folder = work_path(spark, "training_order")
     return write_training_order(table(spark, tables_dir, "documents"), folder, tokenizer_path(), length=1024)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, its error and that of its label, and a
+    checksum of the codebooks."""
+    coded, books = compressed(table(spark, tables_dir, "embeddings"), keep=["label"])
+    coded = stored(coded)
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digits = ",".join(map(str, books.ravel().tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def documents_in_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of 16 that each document belongs to, its slot there, and the shard it
+    would have if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    documents = table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    return sharded(documents, weights=[1.0] * 16).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), [1.0] * 17).alias("grown_shard"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark."""
+    return importance_ranks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=10)
