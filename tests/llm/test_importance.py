@@ -56,7 +56,7 @@ def test_ranks_equal_a_plain_calculation(documents, monkeypatch, length):
 
 def test_documents_like_the_target_are_drawn_more_often(documents):
     texts = ["the planets keep in orbit " * 5, "an invoice for office chairs " * 5] * 300
-    ranks = importance_ranks(documents(texts), documents(["planets in orbit"]), percent=20).where("rank is not null")
+    ranks = importance_ranks(documents(texts), documents(["planets in orbit " * 500]), percent=20).where("rank is not null")
     assert ranks.where("doc_id % 2 = 0").count() > 0.9 * ranks.count()
 
 
