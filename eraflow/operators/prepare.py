@@ -25,25 +25,37 @@ REASON_INVALID_END = "invalid_end"
 REASON_END_BEFORE_START = "end_before_start"
 
 
-def _reason(start_valid, end_text, end_valid, end_before_start):
+def _reason(end_text):
     return (
-        F.when(~start_valid, F.lit(REASON_INVALID_START))
-        .when(end_text.isNotNull() & ~end_valid, F.lit(REASON_INVALID_END))
-        .when(end_before_start, F.lit(REASON_END_BEFORE_START))
+        F.when(F.col("_start").isNull(), F.lit(REASON_INVALID_START))
+        .when(end_text.isNotNull() & F.col("_given_end").isNull(), F.lit(REASON_INVALID_END))
+        .when(F.col("_end") < F.col("_start"), F.lit(REASON_END_BEFORE_START))
     )
 
 
+def _with_reason(dated: DataFrame, end_text: str) -> DataFrame:
+    return dated.withColumn("_reason", _reason(F.col(end_text)))
+
+
+def _counted(dated: DataFrame, end_text: str, same: list) -> DataFrame:
+    """The rows without a reason against them, counted per distinct ``same``.
+
+    They are told apart while counting: a filter before it would make Spark parse
+    the dates a second time.
+    """
+    valid = F.when(_reason(F.col(end_text)).isNull(), 1)
+    counted = dated.groupBy(*same, F.col("_start").alias("start_date"), F.col("_end").alias("end_date"))
+    return counted.agg(F.count(valid).alias("record_count")).where(F.col("record_count") > 0)
+
+
 def _condition_dates(conditions: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
-    end_text = F.col("condition_end_date")
-    start = strict_date("condition_start_date", date_format)
-    given_end = strict_date(end_text, date_format)
-    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), given_end < start)
-    return conditions.select(
-        "*",
-        start.alias("_start"),
-        condition_end(start, given_end).alias("_end"),
-        reason.alias("_reason"),
+    parsed = conditions.withColumns(
+        {
+            "_start": strict_date("condition_start_date", date_format),
+            "_given_end": strict_date("condition_end_date", date_format),
+        }
     )
+    return parsed.withColumn("_end", condition_end(F.col("_start"), F.col("_given_end")))
 
 
 def typed_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
@@ -52,7 +64,7 @@ def typed_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FO
     Columns: condition_occurrence_id, person_id, condition_concept_id,
     start_date, end_date, end_imputed. Repeated rows are all kept.
     """
-    d = _condition_dates(condition_occurrence, date_format)
+    d = _with_reason(_condition_dates(condition_occurrence, date_format), "condition_end_date")
     return d.where(F.col("_reason").isNull()).select(
         "condition_occurrence_id",
         "person_id",
@@ -66,18 +78,17 @@ def typed_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FO
 def condition_intervals(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Valid diagnosis intervals counted per (person, condition, start, end).
 
-    Dates are parsed once, where the rows are read; repeats then collapse before
+    Each date is parsed once, where the rows are read; repeats then collapse before
     the shuffle. Columns: person_id, condition_concept_id, start_date, end_date,
     record_count. Counts add up to the rows of :func:`typed_conditions`.
     """
-    typed = typed_conditions(condition_occurrence, date_format)
-    same = ("person_id", "condition_concept_id", "start_date", "end_date")
-    return typed.groupBy(*same).agg(F.count(F.lit(1)).alias("record_count"))
+    dated = _condition_dates(condition_occurrence, date_format)
+    return _counted(dated, "condition_end_date", ["person_id", "condition_concept_id"])
 
 
 def quarantine_conditions(condition_occurrence: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Diagnosis rows left out of era building, each with its reason."""
-    d = _condition_dates(condition_occurrence, date_format)
+    d = _with_reason(_condition_dates(condition_occurrence, date_format), "condition_end_date")
     return d.where(F.col("_reason").isNotNull()).select(
         "condition_occurrence_id",
         "person_id",
@@ -88,20 +99,14 @@ def quarantine_conditions(condition_occurrence: DataFrame, date_format: str = DA
 
 
 def _exposure_dates(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
-    end_text = F.col("drug_exposure_end_date")
-    supply = F.col("days_supply")
-    start = strict_date("drug_exposure_start_date", date_format)
-    given_end = strict_date(end_text, date_format)
-    end = exposure_end(start, given_end, supply)
-    # a supply that leaves the calendar wraps round to an end before the start
-    reason = _reason(start.isNotNull(), end_text, given_end.isNotNull(), end < start)
-    return drug_exposure.select(
-        "*",
-        start.alias("_start"),
-        end.alias("_end"),
-        exposure_end_source(end_text, supply).alias("_end_source"),
-        reason.alias("_reason"),
+    parsed = drug_exposure.withColumns(
+        {
+            "_start": strict_date("drug_exposure_start_date", date_format),
+            "_given_end": strict_date("drug_exposure_end_date", date_format),
+        }
     )
+    # a supply that leaves the calendar wraps round to an end before the start
+    return parsed.withColumn("_end", exposure_end(F.col("_start"), F.col("_given_end"), F.col("days_supply")))
 
 
 def typed_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
@@ -111,14 +116,14 @@ def typed_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) ->
     else start + 1 day ('default'). A blank dose text becomes NULL; other dose
     text is kept exactly, so '100' and '100.0' stay different.
     """
-    d = _exposure_dates(drug_exposure, date_format)
+    d = _with_reason(_exposure_dates(drug_exposure, date_format), "drug_exposure_end_date")
     return d.where(F.col("_reason").isNull()).select(
         "drug_exposure_id",
         "person_id",
         "drug_concept_id",
         F.col("_start").alias("start_date"),
         F.col("_end").alias("end_date"),
-        F.col("_end_source").alias("end_source"),
+        exposure_end_source(F.col("drug_exposure_end_date"), F.col("days_supply")).alias("end_source"),
         "unit_concept_id",
         blank_to_null(F.col("dose_value")).alias("dose_value"),
     )
@@ -126,7 +131,7 @@ def typed_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) ->
 
 def quarantine_exposures(drug_exposure: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Exposure rows left out of era building, each with its reason."""
-    d = _exposure_dates(drug_exposure, date_format)
+    d = _with_reason(_exposure_dates(drug_exposure, date_format), "drug_exposure_end_date")
     return d.where(F.col("_reason").isNotNull()).select(
         "drug_exposure_id",
         "person_id",
@@ -167,10 +172,10 @@ def ingredient_intervals(
     """Valid ingredient exposures counted per distinct (person, ingredient,
     unit, dose, start, end), the input of dose and drug eras.
 
-    Dates are parsed and drugs mapped once, where the rows are read, so unmapped
-    exposures never reach the shuffle and repeats collapse before it. Counts add
-    up to the rows of :func:`ingredient_exposures`.
+    Each date is parsed and each drug mapped once, where the rows are read, so
+    unmapped exposures never reach the shuffle and repeats collapse before it. Counts
+    add up to the rows of :func:`ingredient_exposures`.
     """
-    exposures = ingredient_exposures(drug_exposure, ingredient_map, date_format)
-    same = ("person_id", "ingredient_concept_id", "unit_concept_id", "dose_value", "start_date", "end_date")
-    return exposures.groupBy(*same).agg(F.count(F.lit(1)).alias("record_count"))
+    dated = _exposure_dates(drug_exposure, date_format).join(ingredient_map, "drug_concept_id")
+    dose = blank_to_null(F.col("dose_value")).alias("dose_value")
+    return _counted(dated, "drug_exposure_end_date", ["person_id", "ingredient_concept_id", "unit_concept_id", dose])

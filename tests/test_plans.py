@@ -41,3 +41,10 @@ def test_exposure_scan_prunes_columns(spark, data_root):
     df = Q.drug_era_non_stockpile(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "sig" not in plan.split("drug_exposure.parquet")[0].split("FileScan")[-1]
+
+
+def test_era_plans_parse_each_date_once(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    for job in (Q.condition_era, Q.dose_era, Q.drug_era_non_stockpile, Q.drug_era_stockpile):
+        plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("try_to_date") == 2
