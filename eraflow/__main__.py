@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from eraflow.functions.dates import DATE_FORMAT
-from eraflow.plans import queries
+from eraflow.plans import queries, studies
 from eraflow.plans.files import build_eras_from_files
 from eraflow.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 
@@ -26,10 +26,11 @@ from eraflow.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 def _jobs() -> dict:
     return {
         name: fn
-        for name, fn in vars(queries).items()
+        for module in (queries, studies)
+        for name, fn in vars(module).items()
         if inspect.isfunction(fn)
         and not name.startswith("_")
-        and fn.__module__ == queries.__name__
+        and fn.__module__ == module.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
     }
 

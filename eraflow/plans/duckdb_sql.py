@@ -10,7 +10,7 @@ can compare the two row for row.
 from __future__ import annotations
 
 
-def _valid_date(col: str) -> str:
+def valid_date(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d')::DATE END)"
 
 
@@ -18,8 +18,8 @@ TYPED_CONDITIONS_CTE = f"""
 typed_conditions_raw AS (
   SELECT condition_occurrence_id, person_id, condition_concept_id,
          condition_end_date AS end_text,
-         {_valid_date('condition_start_date')} AS s0,
-         {_valid_date('condition_end_date')} AS e0
+         {valid_date('condition_start_date')} AS s0,
+         {valid_date('condition_end_date')} AS e0
   FROM condition_occurrence
 ),
 typed_conditions AS (
@@ -33,8 +33,8 @@ TYPED_EXPOSURES_CTE = f"""
 typed_exposures_raw AS (
   SELECT drug_exposure_id, person_id, drug_concept_id, unit_concept_id, dose_value, days_supply,
          drug_exposure_end_date AS end_text,
-         {_valid_date('drug_exposure_start_date')} AS s0,
-         {_valid_date('drug_exposure_end_date')} AS e0
+         {valid_date('drug_exposure_start_date')} AS s0,
+         {valid_date('drug_exposure_end_date')} AS e0
   FROM drug_exposure
 ),
 typed_exposures_ended AS (
@@ -155,7 +155,7 @@ TYPED_EXPOSURES_SQL = f"WITH {TYPED_EXPOSURES_CTE}\nSELECT * FROM typed_exposure
 
 QUARANTINE_CONDITIONS_SQL = f"""WITH r AS (
   SELECT condition_occurrence_id, person_id, condition_start_date, condition_end_date,
-         {_valid_date('condition_start_date')} AS s0, {_valid_date('condition_end_date')} AS e0
+         {valid_date('condition_start_date')} AS s0, {valid_date('condition_end_date')} AS e0
   FROM condition_occurrence
 )
 SELECT condition_occurrence_id, person_id, condition_start_date, condition_end_date,
@@ -167,7 +167,7 @@ WHERE s0 IS NULL OR (condition_end_date IS NOT NULL AND e0 IS NULL) OR COALESCE(
 
 QUARANTINE_EXPOSURES_SQL = f"""WITH r AS (
   SELECT drug_exposure_id, person_id, drug_exposure_start_date, drug_exposure_end_date, days_supply,
-         {_valid_date('drug_exposure_start_date')} AS s0, {_valid_date('drug_exposure_end_date')} AS e0
+         {valid_date('drug_exposure_start_date')} AS s0, {valid_date('drug_exposure_end_date')} AS e0
   FROM drug_exposure
 ),
 x AS (SELECT *, COALESCE(e0, s0 + days_supply, s0 + 1) AS end_date FROM r)
@@ -472,8 +472,8 @@ def _upsert_sql(landed_sql: str, table: str, id_col: str, names: list[str], type
             checks.append(f"({c} IS NULL OR (regexp_full_match({c}, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') AND TRY_CAST({c} AS DOUBLE) IS NOT NULL))")
         else:
             checks.append(f"({c} IS NULL OR (regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL))")
-    checks.append(f"{_valid_date(start)} IS NOT NULL")
-    checks.append(f"({end} IS NULL OR {_valid_date(end)} IS NOT NULL)")
+    checks.append(f"{valid_date(start)} IS NOT NULL")
+    checks.append(f"({end} IS NULL OR {valid_date(end)} IS NOT NULL)")
     typed = ", ".join(f"CAST({c} AS {types[c]}) AS {c}" if c in types else c for c in names)
     cols = ", ".join(names)
     return f"""WITH landed AS ({landed_sql}),

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
@@ -47,6 +47,14 @@ def _key(t):
     return tuple((x is None, repr(type(x)), x if x is not None else 0) for x in t)
 
 
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
+
+
 def spark_rows(df, cols):
     return [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
 
@@ -60,5 +68,5 @@ def assert_same_rows(df, tables_dir: str, sql: str, columns=None):
     got = sorted(spark_rows(df, columns), key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
     return len(got)
