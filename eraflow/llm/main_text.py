@@ -35,6 +35,15 @@ SKIPPED_WORDS = frozenset(
     "complementary contentinfo comment comments respond disqus replies share sharing social related recommended "
     "newsletter subscribe signup login search toolbar skip".split()
 )
+#: The same, but for headers inside an article.
+HEADER_WORDS = frozenset(("header", "masthead"))
+#: Words that say where or how a marked element stands. A name with any other word,
+#: such as "social-media-impact" or "has-sidebar", is no mark.
+LAYOUT_WORDS = frozenset(
+    "site page global main primary secondary top bottom left right inner outer sticky fixed mobile desktop wrapper wrap "
+    "container content box block bar panel area region section row column col group widget module slot unit list links "
+    "items item posts articles stories media buttons icons form input field feed thread count title js id 1 2 3".split()
+)
 SECTIONS = frozenset("article main section div td body html".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
@@ -124,10 +133,10 @@ class PageLines(HTMLParser):
         skipped = parent.skipped or tag in SKIPPED or (tag == "header" and not parent.article)
         mark, marks_article = parent.mark, parent.marks_article
         if not skipped and tag in ARTICLES:
-            marks_article = marks_article or mark is self.unmarked or not marking_names(attrs)
+            marks_article = marks_article or mark is self.unmarked or not marking_names(attrs, False, True)
         elif attrs and not skipped and tag not in WHOLE_PAGE:
             skipped = any(name == "hidden" for name, _ in attrs)
-            names = marking_names(attrs)
+            names = marking_names(attrs, tag in HEADINGS, parent.article)
             if names and self.starts not in self.overruled:
                 mark, marks_article = Mark(self.starts, mark, not SKIPPED_WORDS.isdisjoint(names)), False
                 self.marks.append(mark)
@@ -166,15 +175,19 @@ class PageLines(HTMLParser):
         line.pieces.append(data)
 
 
-def marking_names(attrs: list[tuple[str, str | None]]) -> list[str]:
-    """The names in class, id and role that have one of ``SKIPPED_WORDS`` in them."""
-    return [
-        name
-        for attr, value in attrs
-        if attr in ("class", "id", "role") and value
-        for name in value.lower().split()
-        if not SKIPPED_WORDS.isdisjoint(name.replace("-", " ").replace("_", " ").split())
-    ]
+def marking_names(attrs: list[tuple[str, str | None]], heading: bool, in_article: bool) -> list[str]:
+    """The names in class, id and role that mark an element as no article text: one
+    of ``SKIPPED_WORDS``, alone or with words of layout. The id of a heading is made
+    of its text, so it says nothing."""
+    marking = SKIPPED_WORDS if in_article else SKIPPED_WORDS | HEADER_WORDS
+    names = []
+    for attr, value in attrs:
+        if value and (attr in ("class", "role") or (attr == "id" and not heading)):
+            for name in value.lower().split():
+                words = set(name.replace("-", " ").replace("_", " ").split())
+                if not marking.isdisjoint(words) and words <= marking | LAYOUT_WORDS:
+                    names.append(name)
+    return names
 
 
 def mark_of_article(page: PageLines) -> Mark | None:
@@ -203,8 +216,8 @@ def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray, radius: int = 2) -> n
 
 def article_lines(lines: list[Line]) -> list[Line]:
     """The lines of the article: those of the innermost article or main element,
-    or else section, that holds most of the text in lines of high ratio. Headings
-    right before a section belong to it."""
+    or else section, that holds most of the text in lines of high ratio. Headings and
+    sentences right before a section belong to it."""
     lengths = np.array([len(line.text) for line in lines])
     ratios = smoothed_ratios(lengths, np.array([line.tags for line in lines]))
     high = ratios >= min(ratios.std(), ratios.max())
@@ -224,11 +237,17 @@ def article_lines(lines: list[Line]) -> list[Line]:
     chosen = max(sections, key=lambda e: e.depth)
     kept = [i for i, line in enumerate(lines) if inside(line.element, chosen)]
     first = kept[0]
-    while first and lines[first - 1].element.heading:
+    while first and (lines[first - 1].element.heading or is_lead(lines[first - 1], chosen)):
         first -= 1
     return lines[first : kept[-1] + 1]
 
 
+def is_lead(line: Line, section: Element) -> bool:
+    """Whether a line is a sentence of running text in the section's parent."""
+    sentence = line.element.running and line.text.endswith((".", "!", "?", "…", "。"))
+    return sentence and section.parent is not None and inside(line.element, section.parent)
+
+
 def inside(e: Element | None, outer: Element) -> bool:
     while e is not None and e is not outer:
         e = e.parent
