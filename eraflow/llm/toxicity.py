@@ -5,7 +5,8 @@ between them at a discount, so insults with inserted letters or other endings
 stay close to those seen. Nyström landmarks, words of the training texts, turn
 the kernel into a linear model over subsequences. A text is as toxic as its
 most toxic word: training picks that word in every toxic text anew in each
-round, against words of clean texts.
+round, against words of clean texts. Clean words count by how many clean texts they
+would decide, so that a common one can't stay near the insults.
 """
 
 from __future__ import annotations
@@ -97,15 +98,15 @@ def landmark_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights over subsequences, and the line from a text's highest word score
-    to its log-odds."""
+    """Weights over subsequences, and the steps from a text's highest word score to
+    its probability: rising scores, and the probability at each."""
 
     table: np.ndarray
-    slope: float
-    offset: float
+    scores: np.ndarray
+    chances: np.ndarray
 
     def probability(self, highest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.offset, -50, 50)))
+        return np.interp(highest, self.scores, self.chances)
 
 
 def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -125,17 +126,21 @@ def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int =
     return w
 
 
-def logistic_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic regression on one number, held back
-    a little so that separable classes give finite values."""
-    weight = weight / weight.mean() if len(weight) else weight
-    design = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + np.diag([1e-2, 1e-3])
-        w = w + np.linalg.solve(hessian, design.T @ (weight * (y - p)) - np.array([1e-2, 1e-3]) * w)
-    return float(w[0]), float(w[1])
+def rising_steps(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Isotonic regression of 0-1 labels on a number: the middle of each step and its
+    weighted share of ones. Neighbouring numbers are merged while shares fall, so a
+    step lies where the labels change, however close the numbers are."""
+    if not len(x):
+        return np.zeros(1), np.full(1, 0.5)
+    order = np.argsort(x, kind="stable")
+    steps: list[list[float]] = []  # weight, ones, sum of x
+    for value, label, w in zip(x[order], y[order], weight[order], strict=True):
+        steps.append([w, w * label, w * value])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][0] >= steps[-1][1] * steps[-2][0]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last, strict=True)]
+    total, ones, sums = np.array(steps).T
+    return sums / total, ones / total
 
 
 def train(
@@ -159,7 +164,7 @@ def train(
     vocabulary = sorted(set().union(*bags)) if bags else []
     if not label.any() or label.all() or not vocabulary:
         share = float(np.average(label, weights=weight[~held_back])) if len(label) else 0.0
-        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, float(np.log((share + 1e-3) / (1.001 - share))))
+        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), np.zeros(1), np.array([share]))
     number = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([number[w] for w in bag], np.int64) for bag in bags]
 
@@ -173,15 +178,23 @@ def train(
             for kind in (0, 1):
                 np.add.at(seen[kind], numbers.ravel(), np.repeat(in_texts[kind][chosen], numbers.shape[1]))
     share = (seen[1] + 0.3) / label.sum() / ((seen[0] + 0.3) / (~label).sum())
-    scores = apply_table(vocabulary, np.log(share).astype(np.float32))
+    table = np.log(share).astype(np.float32)
+    scores = apply_table(vocabulary, table)
 
+    # a word that clean texts use about as often can't be what makes a text toxic
+    telling = (in_texts[1] + 0.1) / label.sum() > 3 * (in_texts[0] + 0.1) / (~label).sum()
     clean_words = np.flatnonzero(in_texts[0] > 0)
-    hard: set[int] = set()
+    topped = np.zeros(len(vocabulary))
     for _ in range(rounds):
         top = [bag[np.argsort(-scores[bag])[:3]] for bag in bags]
-        positive = Counter(int(t[0]) for t, is_toxic in zip(top, label, strict=True) if is_toxic and len(t))
-        hard |= {int(i) for t, is_toxic in zip(top, label, strict=True) if not is_toxic for i in t}
-        negative = np.array(sorted(hard | set(rng.choice(clean_words, min(len(clean_words), 3000), replace=False).tolist())))
+        positive = Counter(int(t[0]) for t, is_toxic in zip(top, label, strict=True) if is_toxic and len(t) and telling[t[0]])
+        for t, is_toxic in zip(top, label, strict=True):
+            if not is_toxic:
+                topped[t] += 1
+        usual = rng.choice(clean_words, min(len(clean_words), 3000), replace=False)
+        negative = np.union1d(np.flatnonzero(topped), usual)
+        if not positive:
+            break
         picked = [i for i, _ in positive.most_common(landmarks * 2 // 3)]
         picked += rng.choice(negative, min(len(negative), landmarks // 3), replace=False).tolist()
         marks, row_of = landmark_table([vocabulary[i] for i in picked])
@@ -191,11 +204,13 @@ def train(
         good = values > 1e-6 * values.max()
         whiten = vectors[:, good] / np.sqrt(values[good])
         y = np.where(np.arange(len(chosen)) < len(positive), 1.0, -1.0)
-        w = support_vectors(near @ whiten, y, np.where(y > 0, max(1.0, len(negative) / len(positive)), 1.0))
+        cost = np.concatenate([list(positive.values()), 1 + topped[negative]])
+        cost[y > 0] *= cost[y < 0].sum() / cost[y > 0].sum()
+        w = support_vectors(near @ whiten, y, cost)
         table = (marks @ (whiten @ w[:-1])).astype(np.float32)[row_of]
         scores = apply_table(vocabulary, table)
     highest = Scorer(table).highest([t for t, later in zip(texts, held_back, strict=True) if later])
-    return ToxicityModel(table, *logistic_line(highest, all_labels[held_back], weight[held_back]))
+    return ToxicityModel(table, *rising_steps(highest, all_labels[held_back], weight[held_back]))
 
 
 class Scorer:

@@ -67,6 +67,29 @@ def test_pages_without_text_and_broken_markup(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>T</h1><section id='social-media-impact'><p>Long text about the impact of networks.</section>"
+        "<h2 id='related-work'>Related work</h2><p>More text about earlier studies.</article>",
+        "<div class='masthead'>The Daily</div><div class=has-sidebar><div class=lead><h1>T</h1><p>Long text about the impact of networks.</div>"
+        "<div><h2>Related work</h2><p>More text about earlier studies.</div></div>",
+        "<div class='site-header'>The Daily</div><h1>T</h1><p>Long text about the impact of networks.<h2>Related work</h2>"
+        "<p>More text about earlier studies.",
+    ],
+)
+def test_names_and_leads_that_belong_to_the_article(page):
+    assert main_text(page) == (
+        "T\nLong text about the impact of networks.\nRelated work\nMore text about earlier studies."
+    )
+
+
+def test_a_short_lead_before_the_main_text_is_kept():
+    story = "<p>" + "A long paragraph of the story. " * 20
+    page = f"<div><a href=a>Home</a></div><div><p>A short lead.</div><div>{story * 4}</div><div><a href=b>Next</a></div>"
+    assert main_text(page).splitlines()[0] == "A short lead." and len(main_text(page).splitlines()) == 5
+
+
 def invented_texts(n, seed):
     """Texts of random syllables; every third has an insult in some form."""
     rng = random.Random(seed)
@@ -90,6 +113,15 @@ def test_toxicity_of_texts_not_seen_in_training():
     assert (model.probability(Scorer(model.table).highest(disguised)) > 0.5).all()
 
 
+def test_a_common_clean_word_like_an_insult_stays_clean():
+    texts, toxic = invented_texts(900, 5)
+    texts = [f"{t} studio" if i % 4 == 1 else t for i, t in enumerate(texts)]
+    for start in (0, 1, 2):
+        model = train(texts[start:600], toxic[start:600])
+        found = model.probability(Scorer(model.table).highest(texts[600:])) >= 0.5
+        assert np.mean(found == np.array(toxic[600:], bool)) > 0.97
+
+
 def test_toxicity_over_tables(documents, spark):
     texts, toxic = invented_texts(200, 3)
     docs = documents(texts + ODD_TEXTS)
