@@ -13,7 +13,9 @@ from eraflow.operators import cohorts as C
 from eraflow.operators import observation as O
 from eraflow.operators import treatment as T
 from eraflow.operators.checks import record_checks
+from eraflow.operators.risk_model import diagnosis_risks
 from eraflow.plans import queries as Q
+from eraflow.session import stored
 from eraflow.sources.tables import read_table
 
 
@@ -98,3 +100,11 @@ def treatment_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likely_drug_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each first drug era with the person's last diagnoses before it."""
     return T.likely_drug_reasons(Q.first_drug_era(spark, tables_dir), Q.typed_conditions(spark, tables_dir))
+
+
+def diagnosis_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's risk of a first diagnosis of the commonest condition in a year."""
+    # the fit reads the eras many times
+    conditions, drugs = stored(Q.condition_era(spark, tables_dir)), stored(Q.drug_era_per_ingredient(spark, tables_dir))
+    spans = stored(_spans(spark, tables_dir))
+    return diagnosis_risks(conditions, drugs, read_table(spark, tables_dir, "person"), spans)
