@@ -83,6 +83,15 @@ def apply_exposure_changes(drug_exposure: DataFrame, exposure_updates: DataFrame
     return joined.select(*out)
 
 
+def replace_changed_exposures(drug_exposure: DataFrame, exposure_updates: DataFrame) -> DataFrame:
+    """The exposure table with only the ids that have a counted change merged as in
+    :func:`apply_exposure_changes`; all other rows stay, repeats included."""
+    changed = counted_changes(exposure_updates).select("drug_exposure_id").distinct()
+    kept = drug_exposure.join(changed, "drug_exposure_id", "left_anti").select(*DRUG_EXPOSURE_COLUMNS)
+    before = drug_exposure.join(changed, "drug_exposure_id", "left_semi")
+    return kept.unionByName(apply_exposure_changes(before, exposure_updates))
+
+
 def changed_persons(drug_exposure: DataFrame, exposure_updates: DataFrame) -> DataFrame:
     """Persons a counted change touches: the person in the change's own row
     and every person stored under its drug_exposure_id; n_changes counts

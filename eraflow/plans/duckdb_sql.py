@@ -9,6 +9,8 @@ can compare the two row for row.
 
 from __future__ import annotations
 
+import re
+
 
 def valid_date(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d')::DATE END)"
@@ -632,3 +634,50 @@ SELECT person_id, condition_group_concept_id, era_start_date AS condition_era_st
        era_end_date AS condition_era_end_date, CAST(sum(record_count) AS BIGINT) AS condition_occurrence_count
 FROM merged
 GROUP BY person_id, condition_group_concept_id, era_start_date, era_end_date"""
+
+
+def _over(sql: str, tables: dict[str, str]) -> str:
+    """``sql`` over other tables in place of those it names."""
+    for name, other in tables.items():
+        sql = re.sub(rf"\b{name}\b", other, sql)
+    return sql
+
+
+def _all_eras_sql(tables: dict[str, str]) -> str:
+    measures = "drug_exposure_count AS record_count, gap_days"
+    span = "drug_era_start_date AS start_date, drug_era_end_date AS end_date"
+    return f"""
+  SELECT 'condition_era' AS table_name, person_id, condition_concept_id AS concept_id, NULL::BIGINT AS unit_concept_id,
+         NULL::VARCHAR AS dose_value, condition_era_start_date AS start_date, condition_era_end_date AS end_date,
+         condition_occurrence_count AS record_count, NULL::BIGINT AS gap_days FROM ({_over(CONDITION_ERA_SQL, tables)})
+  UNION ALL SELECT 'dose_era', person_id, drug_concept_id, unit_concept_id, dose_value, dose_era_start_date,
+         dose_era_end_date, NULL, NULL FROM ({_over(DOSE_ERA_SQL, tables)})
+  UNION ALL SELECT 'drug_era_non_stockpile', person_id, drug_concept_id, NULL, NULL, {span}, {measures}
+  FROM ({_over(DRUG_ERA_NON_STOCKPILE_SQL, tables)})
+  UNION ALL SELECT 'drug_era_stockpile', person_id, drug_concept_id, NULL, NULL, {span}, {measures}
+  FROM ({_over(DRUG_ERA_STOCKPILE_SQL, tables)})"""
+
+
+TAKE_IN_DELIVERY_SQL = f"""WITH new_conditions AS ({UPSERT_LANDING_CONDITIONS_SQL}),
+upserted_exposures AS ({UPSERT_LANDING_EXPOSURES_SQL}),
+changed_ids AS (SELECT drug_exposure_id FROM exposure_updates WHERE upper(trim(op)) IN ('I', 'U', 'D')),
+new_exposures AS (
+  SELECT * FROM upserted_exposures WHERE drug_exposure_id NOT IN (SELECT * FROM changed_ids)
+  UNION ALL BY NAME
+  SELECT * FROM ({_over(APPLY_EXPOSURE_CHANGES_SQL, {'drug_exposure': 'upserted_exposures'})})
+  WHERE drug_exposure_id IN (SELECT * FROM changed_ids)
+),
+old_eras AS ({_all_eras_sql({})}),
+new_eras AS ({_all_eras_sql({'condition_occurrence': 'new_conditions', 'drug_exposure': 'new_exposures'})})
+SELECT coalesce(o.table_name, n.table_name) AS table_name, coalesce(o.person_id, n.person_id) AS person_id,
+       coalesce(o.concept_id, n.concept_id) AS concept_id, coalesce(o.unit_concept_id, n.unit_concept_id) AS unit_concept_id,
+       coalesce(o.dose_value, n.dose_value) AS dose_value, coalesce(o.start_date, n.start_date) AS start_date,
+       coalesce(o.end_date, n.end_date) AS end_date,
+       CASE WHEN o.table_name IS NULL THEN 'added' WHEN n.table_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CAST(o.record_count AS BIGINT) AS old_record_count, CAST(n.record_count AS BIGINT) AS new_record_count,
+       CAST(o.gap_days AS BIGINT) AS old_gap_days, CAST(n.gap_days AS BIGINT) AS new_gap_days
+FROM old_eras o FULL JOIN new_eras n ON o.table_name = n.table_name AND o.person_id IS NOT DISTINCT FROM n.person_id
+  AND o.concept_id = n.concept_id AND o.unit_concept_id IS NOT DISTINCT FROM n.unit_concept_id
+  AND o.dose_value IS NOT DISTINCT FROM n.dose_value AND o.start_date = n.start_date AND o.end_date = n.end_date
+WHERE o.table_name IS NULL OR n.table_name IS NULL OR o.record_count IS DISTINCT FROM n.record_count
+  OR o.gap_days IS DISTINCT FROM n.gap_days"""

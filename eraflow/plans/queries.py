@@ -19,6 +19,7 @@ from eraflow.operators import supply_model as M
 from eraflow.operators import vocabulary as V
 from eraflow.operators.intervals import interval_timelines as _timelines
 from eraflow.plans import build as B
+from eraflow.plans import delivery as Y
 from eraflow.session import default_output_dir, work_path
 from eraflow.sources import delivered as D
 from eraflow.sources import sinks as K
@@ -381,6 +382,20 @@ def apply_exposure_changes(spark: SparkSession, tables_dir: str, target: str | N
     return _stored(spark, merged, target, "drug_exposure_changed")
 
 
+def take_in_delivery(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every era that the delivered records and exposure changes added, removed or
+    changed; the merged tables, the quarantined lines and the store of all eras go to
+    ``target`` (default: a fresh folder under the checkpoint folder)."""
+    target = target or work_path(spark, "delivery")
+    tables = [_t(spark, tables_dir, n) for n in ("condition_occurrence", "drug_exposure", "landing_lines", "exposure_updates")]
+    return Y.take_in_delivery(
+        Y.era_store(spark, f"{target}/eras"),
+        *tables,
+        _ingredient_map(spark, tables_dir),
+        lambda rows, name: _stored(spark, rows, f"{target}/{name}", name),
+    )
+
+
 def changed_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons the change log touches, with their number of changes."""
     return C.changed_persons(_t(spark, tables_dir, "drug_exposure"), _t(spark, tables_dir, "exposure_updates"))

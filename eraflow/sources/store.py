@@ -3,8 +3,9 @@
 Rows lie in buckets by a hash of one id. An update writes new versions of the
 buckets it touches beside the old ones and then publishes them all by renaming
 one small manifest into place. A reader sees the last published manifest, so an
-interrupted update changes nothing and can simply run again. Old versions stay
-in the folder; whoever owns it may remove those that no reader uses any more.
+interrupted update changes nothing and can simply run again. Earlier versions stay
+readable, to compare them with later ones, until the folder's owner removes what
+``unused`` lists.
 """
 
 from __future__ import annotations
@@ -26,18 +27,53 @@ class BucketStore:
 
     The number of buckets is chosen when the store is created and kept with it;
     one bucket should hold a few hundred MB. One writer at a time may update a
-    store.
+    store. ``number`` counts the updates from 0; naming one opens the store as it
+    was then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, buckets: int = DEFAULT_BUCKETS, number: int | None = None
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
-        self.number = max(map(int, list_names(spark, f"{self.folder}/manifests")), default=-1)
+        self.number = max(self._numbers(), default=-1) if number is None else number
         self.state = {"buckets": buckets, "batch": None, "schemas": {}, "versions": {}}
         if self.number >= 0:
-            text = spark.read.text(f"{self.folder}/manifests/{self.number}", wholetext=True).first()
-            self.state = json.loads(text[0])
+            self.state = self._state(self.number)
+
+    def _numbers(self) -> list[int]:
+        return sorted(map(int, list_names(self.spark, f"{self.folder}/manifests")))
+
+    def _state(self, number: int) -> dict:
+        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{number}", wholetext=True).first()[0])
+
+    def as_of(self, number: int) -> BucketStore:
+        """The store as it was after an earlier update."""
+        return BucketStore(self.spark, self.folder, self.key, number=number)
+
+    def differing(self, other: BucketStore, table: str) -> list[int]:
+        """The buckets of ``table`` that were written anew between two updates."""
+        ours, theirs = self.state["versions"].get(table, {}), other.state["versions"].get(table, {})
+        return sorted(int(b) for b in ours.keys() | theirs.keys() if ours.get(b) != theirs.get(b))
+
+    def unused(self, keep: int = 3) -> list[str]:
+        """The folders that none of the last ``keep`` updates needs. Ask while no update
+        runs: one that isn't published yet is unknown here."""
+        numbers = self._numbers()
+        used = {
+            f"{self.folder}/data/{version}/{table}/bucket={bucket}"
+            for number in numbers[-keep:]
+            for table, versions in self._state(number)["versions"].items()
+            for bucket, version in versions.items()
+        }
+        return [
+            path
+            for version in list_names(self.spark, f"{self.folder}/data")
+            for table in list_names(self.spark, f"{self.folder}/data/{version}")
+            for bucket in list_names(self.spark, f"{self.folder}/data/{version}/{table}")
+            if bucket.startswith("bucket=") and (path := f"{self.folder}/data/{version}/{table}/{bucket}") not in used
+        ] + [f"{self.folder}/manifests/{number}" for number in numbers[:-keep]]
 
     @property
     def batch(self) -> int | None:

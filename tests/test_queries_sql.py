@@ -62,6 +62,7 @@ CASES = [
     ("upsert_landing_conditions", Q.upsert_landing_conditions, S.UPSERT_LANDING_CONDITIONS_SQL),
     ("upsert_landing_exposures", Q.upsert_landing_exposures, S.UPSERT_LANDING_EXPOSURES_SQL),
     ("apply_exposure_changes", Q.apply_exposure_changes, S.APPLY_EXPOSURE_CHANGES_SQL),
+    ("take_in_delivery", Q.take_in_delivery, S.TAKE_IN_DELIVERY_SQL),
     ("changed_persons", Q.changed_persons, S.CHANGED_PERSONS_SQL),
     ("incremental_drug_era_refresh", Q.incremental_drug_era_refresh, S.INCREMENTAL_DRUG_ERA_REFRESH_SQL),
     ("ingredient_map_reuse", Q.ingredient_map_reuse, S.INGREDIENT_MAP_REUSE_SQL),
