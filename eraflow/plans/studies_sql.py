@@ -11,6 +11,7 @@ from eraflow.plans.duckdb_sql import (
     DRUG_ERA_NON_STOCKPILE_SQL,
     DRUG_ERA_PER_INGREDIENT_SQL,
     FIRST_DRUG_ERA_SQL,
+    INGREDIENT_EXPOSURES_SQL,
     TYPED_CONDITIONS_SQL,
     valid_date,
 )
@@ -182,3 +183,12 @@ SELECT l.*, (SELECT list(DISTINCT condition_concept_id ORDER BY condition_concep
              WHERE d.person_id = l.person_id AND start_date = diagnosis_date) AS condition_concept_ids,
        CAST(first_start_date - diagnosis_date AS INTEGER) AS days_before
 FROM latest l"""
+
+LAPSE_ALERTS_SQL = f"""WITH exposures AS ({INGREDIENT_EXPOSURES_SQL}),
+today AS (SELECT max(start_date) AS today FROM exposures),
+supplies AS (
+  SELECT person_id, ingredient_concept_id AS drug_concept_id, max(end_date) AS supplied_until FROM exposures GROUP BY 1, 2
+)
+SELECT person_id, drug_concept_id, supplied_until, supplied_until + 30 AS alert_date,
+       CAST(today - (supplied_until + 30) AS INTEGER) AS days_overdue
+FROM supplies, today WHERE supplied_until + 30 <= today"""
