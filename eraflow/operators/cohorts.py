@@ -144,3 +144,62 @@ def treatment_persistence(users: DataFrame, persistence_days: int = 30) -> DataF
     at_risk = ends.withColumn("at_risk", F.sum("leaving").over(later))
     shares = at_risk.withColumn("share_on_drug", F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far))
     return shares.where(F.col("stopped") > 0).select("drug_concept_id", "days_on_drug", "at_risk", "stopped", "share_on_drug")
+
+
+def new_user_characteristics(
+    users: DataFrame,
+    condition_eras: DataFrame,
+    drug_eras: DataFrame,
+    person: DataFrame,
+    washout_days: int = DEFAULT_WASHOUT_DAYS,
+) -> DataFrame:
+    """What the new users of each ingredient have in common, against all other new users.
+
+    Characteristics are each 'condition' and 'drug' with an era on any of the
+    ``washout_days`` before the start, the 'gender', and the 'age' by decade; unknown
+    gender and age are a value of their own. Per ingredient, characteristic and value:
+    new_users, persons with it, their share, the share among the new users of all other
+    ingredients, and the standardised difference of the two shares.
+    """
+    started = users.select("person_id", "drug_concept_id", "start_date")
+    eras = [
+        table.select("person_id", F.lit(kind).alias("characteristic"), F.col(concept).alias("value"), F.col(start).alias("first"), F.col(end).alias("last"))
+        for kind, table, concept, start, end in (
+            ("condition", condition_eras, "condition_concept_id", "condition_era_start_date", "condition_era_end_date"),
+            ("drug", drug_eras, "drug_concept_id", "drug_era_start_date", "drug_era_end_date"),
+        )
+    ]
+    before = (F.col("first") < F.col("start_date")) & (F.col("last") >= F.date_sub("start_date", washout_days))
+    had = started.join(eras[0].unionByName(eras[1]), "person_id").where(before)
+    had = had.select("person_id", "drug_concept_id", "characteristic", "value").distinct()
+    age = age_from(F.year("start_date"), F.col("year_of_birth")).cast("long")
+    known = F.array(
+        F.struct(F.lit("gender").alias("characteristic"), F.col("gender_concept_id").alias("value")),
+        F.struct(F.lit("age").alias("characteristic"), age.alias("value")),
+    )
+    people = started.join(person.select("person_id", "gender_concept_id", "year_of_birth"), "person_id", "left")
+    people = people.select("person_id", "drug_concept_id", F.inline(known))
+    counts = had.unionByName(people).groupBy("drug_concept_id", "characteristic", "value").agg(F.count(F.lit(1)).alias("persons"))
+
+    everyone = started.groupBy("drug_concept_id").agg(F.count(F.lit(1)).alias("new_users"))
+    everyone = everyone.withColumn("all_users", F.sum("new_users").over(Window.partitionBy(F.lit(1))))
+    same_value = Window.partitionBy("characteristic", "value")
+    compared = counts.withColumn("all_persons", F.sum("persons").over(same_value)).join(everyone, "drug_concept_id")
+    others = F.col("all_users") - F.col("new_users")
+    compared = compared.withColumns(
+        {
+            "share": F.col("persons") / F.col("new_users"),
+            "other_share": F.when(others > 0, (F.col("all_persons") - F.col("persons")) / others),
+        }
+    )
+    spread = F.sqrt((F.col("share") * (1 - F.col("share")) + F.col("other_share") * (1 - F.col("other_share"))) / 2)
+    return compared.select(
+        "drug_concept_id",
+        "characteristic",
+        "value",
+        "new_users",
+        "persons",
+        "share",
+        "other_share",
+        F.when(spread > 0, (F.col("share") - F.col("other_share")) / spread).alias("difference"),
+    )

@@ -92,6 +92,17 @@ def treatment_persistence(
     return C.treatment_persistence(_new_users(spark, tables_dir, washout_days))
 
 
+def new_user_characteristics(
+    spark: SparkSession, tables_dir: str, washout_days: int = C.DEFAULT_WASHOUT_DAYS
+) -> DataFrame:
+    """Conditions, other drugs, gender and age of the new users of each ingredient,
+    against all other new users."""
+    drug_eras = Q.drug_era_per_ingredient(spark, tables_dir)
+    users = C.new_users(drug_eras, _spans(spark, tables_dir), washout_days)
+    person = read_table(spark, tables_dir, "person")
+    return C.new_user_characteristics(users, Q.condition_era(spark, tables_dir), drug_eras, person, washout_days)
+
+
 def treatment_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders in which persons take the ingredients of each drug class."""
     return T.treatment_pathways(Q.drug_era_non_stockpile(spark, tables_dir), _classes(spark, tables_dir))

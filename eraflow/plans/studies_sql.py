@@ -159,6 +159,34 @@ SELECT drug_concept_id, CAST(days AS BIGINT) AS days_on_drug, CAST(at_risk AS BI
         WHERE x.drug_concept_id = s.drug_concept_id AND x.days <= s.days) AS share_on_drug
 FROM steps s"""
 
+NEW_USER_CHARACTERISTICS_SQL = f"""WITH {new_users_cte()},
+had AS (
+  SELECT DISTINCT u.person_id, u.drug_concept_id, 'condition' AS characteristic, condition_concept_id AS value
+  FROM new_users u JOIN condition_eras e ON u.person_id = e.person_id
+  WHERE condition_era_start_date <= start_date - 1 AND condition_era_end_date >= start_date - 365
+  UNION ALL
+  SELECT DISTINCT u.person_id, u.drug_concept_id, 'drug', e.drug_concept_id
+  FROM new_users u JOIN ingredient_eras e ON u.person_id = e.person_id
+  WHERE drug_era_start_date <= start_date - 1 AND drug_era_end_date >= start_date - 365
+  UNION ALL
+  SELECT u.person_id, drug_concept_id, 'gender', gender_concept_id FROM new_users u LEFT JOIN person USING (person_id)
+  UNION ALL
+  SELECT u.person_id, drug_concept_id, 'age', CAST(10 * floor((year(start_date) - year_of_birth) / 10.0) AS BIGINT)
+  FROM new_users u LEFT JOIN person USING (person_id)
+),
+shares AS (
+  SELECT h.drug_concept_id, characteristic, value, count(*) AS persons,
+         (SELECT count(*) FROM new_users u WHERE u.drug_concept_id = h.drug_concept_id) AS new_users,
+         (SELECT count(*) FROM new_users u WHERE u.drug_concept_id <> h.drug_concept_id) AS others,
+         (SELECT count(*) FROM had x WHERE x.drug_concept_id <> h.drug_concept_id AND x.characteristic = h.characteristic
+            AND x.value IS NOT DISTINCT FROM h.value) AS others_with
+  FROM had h GROUP BY ALL
+)
+SELECT drug_concept_id, characteristic, value, CAST(new_users AS BIGINT) AS new_users, CAST(persons AS BIGINT) AS persons,
+       persons / new_users AS share, others_with / nullif(others, 0) AS other_share,
+       (share - other_share) / nullif(sqrt((share * (1 - share) + other_share * (1 - other_share)) / 2), 0) AS difference
+FROM shares"""
+
 DRUG_CLASSES_CTE = """classes AS (
   SELECT DISTINCT ancestor_concept_id AS drug_class_concept_id, descendant_concept_id AS drug_concept_id
   FROM concept_ancestor WHERE ancestor_concept_id IN (SELECT concept_id FROM concept WHERE vocabulary_id = 'ATC')
