@@ -53,7 +53,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens, with a checksum of its ids."""
     pieces = token_pieces(table(spark, tables_dir, "documents"), tokenizer_path(), capacity=1024, end_id=0)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return harmonic_sequences(pieces, ["doc_id", "start"], capacity=1024)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return harmonic_sequences(pieces, ["doc_id", "start"], capacity=1024).select(columns)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
