@@ -108,14 +108,7 @@ def new_user_outcomes(users: DataFrame, condition_eras: DataFrame) -> DataFrame:
     followed_until) and days_at_risk (followed days of persons at risk, of a case up to
     the diagnosis).
     """
-    followed = F.datediff("followed_until", "start_date").cast("long")
-    everyone = users.groupBy("drug_concept_id").agg(F.count(F.lit(1)).alias("users"), F.sum(followed).alias("days"))
-    met = users.join(onsets(condition_eras), "person_id").where(F.col("onset") <= F.col("followed_until"))
-    before = F.col("onset") <= F.col("start_date")
-    lost = F.when(before, followed).otherwise(F.datediff("followed_until", "onset"))
-    diagnosed = met.groupBy("drug_concept_id", "condition_concept_id").agg(
-        F.count(F.when(before, 1)).alias("before"), F.count(F.when(~before, 1)).alias("cases"), F.sum(lost).alias("lost")
-    )
+    everyone, diagnosed = _followed_and_diagnosed(users, condition_eras, ["drug_concept_id"])
     return diagnosed.where(F.col("cases") > 0).join(everyone, "drug_concept_id").select(
         "drug_concept_id",
         "condition_concept_id",
@@ -125,6 +118,69 @@ def new_user_outcomes(users: DataFrame, condition_eras: DataFrame) -> DataFrame:
     )
 
 
+def _followed_and_diagnosed(users: DataFrame, condition_eras: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """New users and their followed days per group, and per group and condition how many
+    were diagnosed before the start or while followed (cases), and how many followed days
+    they are no longer at risk."""
+    followed = F.datediff("followed_until", "start_date").cast("long")
+    everyone = users.groupBy(*by).agg(F.count(F.lit(1)).alias("users"), F.sum(followed).alias("days"))
+    met = users.join(onsets(condition_eras), "person_id").where(F.col("onset") <= F.col("followed_until"))
+    before = F.col("onset") <= F.col("start_date")
+    lost = F.when(before, followed).otherwise(F.datediff("followed_until", "onset"))
+    diagnosed = met.groupBy(*by, "condition_concept_id").agg(
+        F.count(F.when(before, 1)).alias("before"), F.count(F.when(~before, 1)).alias("cases"), F.sum(lost).alias("lost")
+    )
+    return everyone, diagnosed
+
+
+def class_safety_comparison(
+    users: DataFrame, condition_eras: DataFrame, classes: DataFrame, person: DataFrame
+) -> DataFrame:
+    """Whether new users of an ingredient get a condition more often than new users of
+    the other ingredients of its drug class (its peers).
+
+    Per class, ingredient and condition with a case in the class: cases and days at risk
+    of both sides, and ``rate_ratio``, their rates compared among persons of equal gender
+    and age (Mantel-Haenszel); null if no peer's case can be compared.
+
+    Peers are counted as the whole class less the ingredient, so ingredients never meet
+    each other.
+    """
+    people = users.join(person.select("person_id", "gender_concept_id", "year_of_birth"), "person_id", "left")
+    age = age_from(F.year("start_date"), F.col("year_of_birth"))
+    alike = F.to_json(F.struct("gender_concept_id", age.alias("age_from"))).alias("alike")
+    people = people.select(*users.columns, alike)
+    everyone, diagnosed = _followed_and_diagnosed(people, condition_eras, ["drug_concept_id", "alike"])
+    everyone, diagnosed = everyone.join(classes, "drug_concept_id"), diagnosed.join(classes, "drug_concept_id")
+
+    # the class as a whole: days followed by group, and what diagnoses take from them
+    place = ["drug_class_concept_id", "condition_concept_id"]
+    class_days = everyone.groupBy("drug_class_concept_id", "alike").agg(F.sum("days").alias("class_days"))
+    in_class = diagnosed.groupBy(*place, "alike").agg(F.sum("cases").alias("class_cases"), F.sum("lost").alias("class_lost"))
+    with_case = in_class.groupBy(*place).agg(F.sum("class_cases").alias("all_cases")).where("all_cases > 0").select(*place)
+    # every group of persons counts towards the days, with or without a diagnosis
+    groups = class_days.join(with_case, "drug_class_concept_id").join(in_class, [*place, "alike"], "left")
+    members = everyone.select("drug_class_concept_id", "drug_concept_id").distinct()
+    own_days = everyone.select("drug_class_concept_id", "drug_concept_id", "alike", "days")
+    own = diagnosed.select(*place, "drug_concept_id", "alike", "cases", "lost")
+    met = groups.join(members, "drug_class_concept_id")
+    met = met.join(own_days, ["drug_class_concept_id", "drug_concept_id", "alike"], "left")
+    met = met.join(own, [*place, "drug_concept_id", "alike"], "left").na.fill(0)
+    cases, days = F.col("cases"), F.col("days") - F.col("lost")
+    peer_cases = F.col("class_cases") - cases
+    peer_days = F.col("class_days") - F.col("class_lost") - days
+    both = F.when(days + peer_days > 0, days + peer_days)
+    sums = met.groupBy("drug_class_concept_id", "drug_concept_id", "condition_concept_id").agg(
+        F.sum(cases).alias("cases"),
+        F.sum(days).alias("days_at_risk"),
+        F.sum(peer_cases).alias("peer_cases"),
+        F.sum(peer_days).alias("peer_days_at_risk"),
+        F.sum(cases * peer_days / both).alias("more"),
+        F.sum(peer_cases * days / both).alias("less"),
+    )
+    return sums.withColumn("rate_ratio", F.when(F.col("less") > 0, F.col("more") / F.col("less"))).drop("more", "less")
+
+
 def treatment_persistence(users: DataFrame, persistence_days: int = 30) -> DataFrame:
     """How many new users stay on each ingredient for how long (Kaplan-Meier).
 

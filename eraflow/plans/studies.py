@@ -85,6 +85,15 @@ def new_user_outcomes(
     return C.new_user_outcomes(_new_users(spark, tables_dir, washout_days), Q.condition_era(spark, tables_dir))
 
 
+def class_safety_comparison(
+    spark: SparkSession, tables_dir: str, washout_days: int = C.DEFAULT_WASHOUT_DAYS
+) -> DataFrame:
+    """First diagnoses of an ingredient's new users against those of its drug class."""
+    users = _new_users(spark, tables_dir, washout_days)
+    person = read_table(spark, tables_dir, "person")
+    return C.class_safety_comparison(users, Q.condition_era(spark, tables_dir), _classes(spark, tables_dir), person)
+
+
 def treatment_persistence(
     spark: SparkSession, tables_dir: str, washout_days: int = C.DEFAULT_WASHOUT_DAYS
 ) -> DataFrame:

@@ -220,3 +220,36 @@ supplies AS (
 SELECT person_id, drug_concept_id, supplied_until, supplied_until + 30 AS alert_date,
        CAST(today - (supplied_until + 30) AS INTEGER) AS days_overdue
 FROM supplies, today WHERE supplied_until + 30 <= today"""
+
+# every new user of a class meets every condition that has a case in it
+CLASS_SAFETY_COMPARISON_SQL = f"""WITH {new_users_cte()}, {DRUG_CLASSES_CTE},
+members AS (
+  SELECT u.*, drug_class_concept_id, gender_concept_id, floor((year(start_date) - year_of_birth) / 10.0) AS decade
+  FROM new_users u JOIN classes USING (drug_concept_id) LEFT JOIN person USING (person_id)
+),
+with_case AS (
+  SELECT DISTINCT drug_class_concept_id, condition_concept_id FROM members m JOIN onsets o ON o.person_id = m.person_id
+  WHERE onset > start_date AND onset <= followed_until
+),
+risks AS (
+  SELECT m.drug_class_concept_id, m.drug_concept_id, w.condition_concept_id, gender_concept_id, decade,
+         count(*) FILTER (WHERE onset > start_date AND onset <= followed_until) AS c,
+         coalesce(sum(least(followed_until, coalesce(onset, followed_until)) - start_date)
+                  FILTER (WHERE onset IS NULL OR onset > start_date), 0) AS d
+  FROM members m JOIN with_case w ON w.drug_class_concept_id = m.drug_class_concept_id
+  LEFT JOIN onsets o ON o.person_id = m.person_id AND o.condition_concept_id = w.condition_concept_id
+  GROUP BY ALL
+),
+drugs AS (SELECT DISTINCT drug_class_concept_id, drug_concept_id FROM members),
+sides AS (
+  SELECT r.drug_class_concept_id, x.drug_concept_id, condition_concept_id, gender_concept_id, decade,
+         sum(CASE WHEN r.drug_concept_id = x.drug_concept_id THEN c ELSE 0 END) AS c,
+         sum(CASE WHEN r.drug_concept_id = x.drug_concept_id THEN d ELSE 0 END) AS d,
+         sum(CASE WHEN r.drug_concept_id <> x.drug_concept_id THEN c ELSE 0 END) AS p,
+         sum(CASE WHEN r.drug_concept_id <> x.drug_concept_id THEN d ELSE 0 END) AS q
+  FROM risks r JOIN drugs x ON r.drug_class_concept_id = x.drug_class_concept_id GROUP BY ALL
+)
+SELECT drug_class_concept_id, drug_concept_id, condition_concept_id, CAST(sum(c) AS BIGINT) AS cases,
+       CAST(sum(d) AS BIGINT) AS days_at_risk, CAST(sum(p) AS BIGINT) AS peer_cases, CAST(sum(q) AS BIGINT) AS peer_days_at_risk,
+       sum(c * q / (d + q)) FILTER (WHERE d + q > 0) / nullif(sum(p * d / (d + q)) FILTER (WHERE d + q > 0), 0) AS rate_ratio
+FROM sides GROUP BY ALL"""
