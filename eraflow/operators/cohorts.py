@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eraflow.operators.observation import days_within, is_observed
+from eraflow.session import stored
 
 DEFAULT_WASHOUT_DAYS = 365
 GROUP = ("year", "gender_concept_id", "age_from")
@@ -151,34 +152,41 @@ def class_safety_comparison(
     alike = F.to_json(F.struct("gender_concept_id", age.alias("age_from"))).alias("alike")
     people = people.select(*users.columns, alike)
     everyone, diagnosed = _followed_and_diagnosed(people, condition_eras, ["drug_concept_id", "alike"])
-    everyone, diagnosed = everyone.join(classes, "drug_concept_id"), diagnosed.join(classes, "drug_concept_id")
+    # small tables that each side reads several times
+    everyone, diagnosed = (stored(df.join(classes, "drug_concept_id")) for df in (everyone, diagnosed))
 
-    # the class as a whole: days followed by group, and what diagnoses take from them
     place = ["drug_class_concept_id", "condition_concept_id"]
-    class_days = everyone.groupBy("drug_class_concept_id", "alike").agg(F.sum("days").alias("class_days"))
-    in_class = diagnosed.groupBy(*place, "alike").agg(F.sum("cases").alias("class_cases"), F.sum("lost").alias("class_lost"))
-    with_case = in_class.groupBy(*place).agg(F.sum("class_cases").alias("all_cases")).where("all_cases > 0").select(*place)
-    # every group of persons counts towards the days, with or without a diagnosis
-    groups = class_days.join(with_case, "drug_class_concept_id").join(in_class, [*place, "alike"], "left")
     members = everyone.select("drug_class_concept_id", "drug_concept_id").distinct()
-    own_days = everyone.select("drug_class_concept_id", "drug_concept_id", "alike", "days")
-    own = diagnosed.select(*place, "drug_concept_id", "alike", "cases", "lost")
-    met = groups.join(members, "drug_class_concept_id")
-    met = met.join(own_days, ["drug_class_concept_id", "drug_concept_id", "alike"], "left")
-    met = met.join(own, [*place, "drug_concept_id", "alike"], "left").na.fill(0)
-    cases, days = F.col("cases"), F.col("days") - F.col("lost")
-    peer_cases = F.col("class_cases") - cases
-    peer_days = F.col("class_days") - F.col("class_lost") - days
-    both = F.when(days + peer_days > 0, days + peer_days)
-    sums = met.groupBy("drug_class_concept_id", "drug_concept_id", "condition_concept_id").agg(
-        F.sum(cases).alias("cases"),
-        F.sum(days).alias("days_at_risk"),
-        F.sum(peer_cases).alias("peer_cases"),
-        F.sum(peer_days).alias("peer_days_at_risk"),
-        F.sum(cases * peer_days / both).alias("more"),
-        F.sum(peer_cases * days / both).alias("less"),
+
+    def sides(group: list[str]) -> DataFrame:
+        """Cases (c) and days at risk (d) of each ingredient, and those of its peers (p
+        and q), per condition and ``group`` with a case in the class."""
+        own_days = everyone.groupBy("drug_class_concept_id", "drug_concept_id", *group).agg(F.sum("days").alias("days"))
+        own = diagnosed.groupBy(*place, "drug_concept_id", *group).agg(F.sum("cases").alias("c"), F.sum("lost").alias("lost"))
+        class_days = own_days.groupBy("drug_class_concept_id", *group).agg(F.sum("days").alias("class_days"))
+        in_class = own.groupBy(*place, *group).agg(F.sum("c").alias("class_c"), F.sum("lost").alias("class_lost"))
+        met = in_class.where("class_c > 0").join(class_days, ["drug_class_concept_id", *group])
+        met = met.join(members, "drug_class_concept_id")
+        met = met.join(own_days, ["drug_class_concept_id", "drug_concept_id", *group], "left")
+        met = met.join(own, [*place, "drug_concept_id", *group], "left").na.fill(0)
+        d = F.col("days") - F.col("lost")
+        peers = (F.col("class_c") - F.col("c")).alias("p"), (F.col("class_days") - F.col("class_lost") - d).alias("q")
+        return met.select(*place, "drug_concept_id", "c", d.alias("d"), *peers)
+
+    # groups without a case add nothing to the ratio, only to the days
+    both = F.when(F.col("d") + F.col("q") > 0, F.col("d") + F.col("q"))
+    more, less = F.sum(F.col("c") * F.col("q") / both), F.sum(F.col("p") * F.col("d") / both)
+    ratio = sides(["alike"]).groupBy(*place, "drug_concept_id").agg(F.when(less > 0, more / less).alias("rate_ratio"))
+    return sides([]).join(ratio, [*place, "drug_concept_id"]).select(
+        "drug_class_concept_id",
+        "drug_concept_id",
+        "condition_concept_id",
+        F.col("c").alias("cases"),
+        F.col("d").alias("days_at_risk"),
+        F.col("p").alias("peer_cases"),
+        F.col("q").alias("peer_days_at_risk"),
+        "rate_ratio",
     )
-    return sums.withColumn("rate_ratio", F.when(F.col("less") > 0, F.col("more") / F.col("less"))).drop("more", "less")
 
 
 def treatment_persistence(users: DataFrame, persistence_days: int = 30) -> DataFrame:
