@@ -267,3 +267,48 @@ def new_user_characteristics(
         "other_share",
         F.when(spread > 0, (F.col("share") - F.col("other_share")) / spread).alias("difference"),
     )
+
+
+def prescribing_cascades(users: DataFrame, window_days: int = 365) -> DataFrame:
+    """Pairs of ingredients that persons start in one order more often than chance, as
+    when the second treats a side effect of the first.
+
+    Per two ingredients (``drug_a`` has the smaller id) that a person started 1 to
+    ``window_days`` days apart: a_first and b_first, persons by the order of their starts;
+    chance_a_first and chance_b_first, the same orders over the starts of any two persons,
+    which show how the use of both changed over time; and ``sequence_ratio``, the odds of
+    the first two over those of the last two, null where b_first or chance_a_first is 0.
+
+    Starts of different persons meet as counts per ingredient and day, so that work grows
+    with the ingredients and the calendar, not with pairs of persons.
+    """
+    starts = users.select("person_id", F.col("drug_concept_id").alias("drug"), F.unix_date("start_date").alias("day"))
+    starts = stored(starts)
+
+    later = starts.toDF("person_id", "drug_b", "day_b")
+    apart = F.col("day_b") - F.col("day")
+    pairs = starts.withColumnRenamed("drug", "drug_a").join(later, "person_id")
+    pairs = pairs.where((F.col("drug_a") < F.col("drug_b")) & F.abs(apart).between(1, window_days))
+    persons = pairs.groupBy("drug_a", "drug_b").agg(
+        F.count(F.when(apart > 0, 1)).alias("a_first"), F.count(F.when(apart < 0, 1)).alias("b_first")
+    )
+
+    # a row for every day from which a start of the ingredient is near
+    daily = stored(starts.groupBy("drug", "day").agg(F.count(F.lit(1)).alias("n")))
+    reach = F.sequence(F.min("day") - window_days, F.max("day"))
+    calendar = daily.groupBy("drug").agg(reach.alias("days")).select("drug", F.explode("days").alias("day"), F.lit(0).alias("n"))
+    by_day = Window.partitionBy("drug").orderBy("day")
+    until = F.sum("n").over(by_day.rangeBetween(Window.unboundedPreceding, window_days))
+    following = until - F.sum("n").over(by_day.rangeBetween(Window.unboundedPreceding, 0))
+    ahead = daily.unionByName(calendar).groupBy("drug", "day").agg(F.sum("n").alias("n"))
+    ahead = ahead.select(F.col("drug").alias("second"), "day", following.alias("following")).where("following > 0")
+    met = daily.join(ahead, "day").where(F.col("drug") != F.col("second"))
+    both = F.col("n") * F.col("following")
+    a_leads = F.col("drug") < F.col("second")
+    chance = met.groupBy(F.least("drug", "second").alias("drug_a"), F.greatest("drug", "second").alias("drug_b")).agg(
+        F.sum(F.when(a_leads, both).otherwise(0)).alias("chance_a_first"),
+        F.sum(F.when(a_leads, 0).otherwise(both)).alias("chance_b_first"),
+    )
+    expected = F.col("b_first").cast("double") * F.col("chance_a_first")
+    ratio = F.when(expected > 0, F.col("a_first").cast("double") * F.col("chance_b_first") / expected)
+    return persons.join(chance, ["drug_a", "drug_b"]).withColumn("sequence_ratio", ratio)

@@ -112,6 +112,13 @@ def new_user_characteristics(
     return C.new_user_characteristics(users, Q.condition_era(spark, tables_dir), drug_eras, person, washout_days)
 
 
+def prescribing_cascades(
+    spark: SparkSession, tables_dir: str, window_days: int = 365, washout_days: int = C.DEFAULT_WASHOUT_DAYS
+) -> DataFrame:
+    """Pairs of ingredients whose new users start them in one order more than by chance."""
+    return C.prescribing_cascades(_new_users(spark, tables_dir, washout_days), window_days)
+
+
 def treatment_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders in which persons take the ingredients of each drug class."""
     return T.treatment_pathways(Q.drug_era_non_stockpile(spark, tables_dir), _classes(spark, tables_dir))

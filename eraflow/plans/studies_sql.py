@@ -253,3 +253,20 @@ SELECT drug_class_concept_id, drug_concept_id, condition_concept_id, CAST(sum(c)
        CAST(sum(d) AS BIGINT) AS days_at_risk, CAST(sum(p) AS BIGINT) AS peer_cases, CAST(sum(q) AS BIGINT) AS peer_days_at_risk,
        sum(c * q / (d + q)) FILTER (WHERE d + q > 0) / nullif(sum(p * d / (d + q)) FILTER (WHERE d + q > 0), 0) AS rate_ratio
 FROM sides GROUP BY ALL"""
+
+# every start meets every other one
+PRESCRIBING_CASCADES_SQL = f"""WITH {new_users_cte()},
+near AS (
+  SELECT a.drug_concept_id AS drug_a, b.drug_concept_id AS drug_b, a.start_date < b.start_date AS a_leads,
+         a.person_id = b.person_id AS same_person
+  FROM new_users a JOIN new_users b ON a.drug_concept_id < b.drug_concept_id
+  WHERE abs(a.start_date - b.start_date) BETWEEN 1 AND 365
+),
+counts AS (
+  SELECT drug_a, drug_b, count(*) FILTER (WHERE same_person AND a_leads) AS a_first,
+         count(*) FILTER (WHERE same_person AND NOT a_leads) AS b_first,
+         count(*) FILTER (WHERE a_leads) AS chance_a_first, count(*) FILTER (WHERE NOT a_leads) AS chance_b_first
+  FROM near GROUP BY 1, 2
+)
+SELECT *, a_first * chance_b_first / nullif(CAST(b_first * chance_a_first AS DOUBLE), 0) AS sequence_ratio
+FROM counts WHERE a_first + b_first > 0"""

@@ -105,6 +105,30 @@ def test_outcomes_count_first_diagnoses_while_on_the_drug(spark):
     assert sorted(map(tuple, got)) == [(7, 50, 4, 1, 33), (7, 51, 5, 1, 50)]
 
 
+def test_cascades_compare_orders_of_starts(spark):
+    starts = [
+        (1, 7, "2010-01-01"), (1, 8, "2010-01-11"),  # 7, then 8 at the edge of the window
+        (2, 7, "2010-01-05"), (2, 8, "2010-01-04"),
+        (3, 7, "2010-01-01"), (3, 8, "2010-01-12"),  # too far apart
+        (4, 7, "2010-01-02"), (4, 9, "2010-01-02"),  # on one day
+        (5, 8, "2010-01-01"), (5, 9, "2010-01-03"),
+    ]
+    users = spark.createDataFrame([(p, d, day(s)) for p, d, s in starts], "person_id long, drug_concept_id long, start_date date")
+
+    def orders(a, b, anyone):
+        apart = [(day(t) - day(s)).days for p, d, s in starts for q, e, t in starts if (d, e) == (a, b) and (anyone or p == q)]
+        return [sum(1 <= n <= 10 for n in apart), sum(-10 <= n <= -1 for n in apart)]
+
+    got = {tuple(r)[:2]: r for r in cohorts.prescribing_cascades(users, window_days=10).collect()}
+    assert got.keys() == {(7, 8), (8, 9)}
+    for (a, b), row in got.items():
+        assert list(row)[2:6] == orders(a, b, False) + orders(a, b, True)
+    row = got[7, 8]
+    assert row.sequence_ratio == pytest.approx(row.chance_b_first / row.chance_a_first)
+    assert got[8, 9].sequence_ratio is None
+    assert cohorts.prescribing_cascades(users.limit(0)).count() == 0
+
+
 def test_incidence_with_unknown_birth_and_person(spark, spans):
     person = spark.createDataFrame([(1, 8507, None), (3, 8532, 2010)], "person_id long, gender_concept_id long, year_of_birth int")
     diagnoses = condition_eras(spark, [(1, 50, "2010-01-02"), (3, 50, "2009-12-31"), (3, 51, "2012-01-01"), (2, 50, "2010-01-01")])
@@ -148,7 +172,7 @@ def test_checks_of_conflicting_and_empty_records(spark, spans):
     assert set(failed(records.where("id > 9")).values()) == {0}
 
 
-@pytest.mark.parametrize("job", [studies.new_user_outcomes, studies.condition_incidence, studies.observed_eras])
+@pytest.mark.parametrize("job", [studies.new_user_outcomes, studies.prescribing_cascades, studies.observed_eras])
 def test_no_study_pairs_all_rows(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "PythonUDF" not in plan

@@ -17,6 +17,7 @@ CASES = [
     (J.treatment_persistence, S.TREATMENT_PERSISTENCE_SQL),
     (J.new_user_characteristics, S.NEW_USER_CHARACTERISTICS_SQL),
     (J.class_safety_comparison, S.CLASS_SAFETY_COMPARISON_SQL),
+    (J.prescribing_cascades, S.PRESCRIBING_CASCADES_SQL),
     (J.treatment_pathways, S.TREATMENT_PATHWAYS_SQL),
     (J.likely_drug_reasons, S.LIKELY_DRUG_REASONS_SQL),
 ]
