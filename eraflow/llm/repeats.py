@@ -27,6 +27,8 @@ BASE = 0x5851F42D4C957F2D
 PIECE = 1 << 20
 #: Contexts go into one suffix array up to about so many bytes.
 ARRAY_BYTES = 1 << 20
+#: A task looks for copies among so many of its contexts at once, before they are shuffled.
+TASK_CONTEXTS = 1 << 20
 
 
 class PrefixHashes:
@@ -112,6 +114,45 @@ def _joined(group: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
     return data, np.array([i for i, _, _ in group]), np.array([at for _, at, _ in group]), starts, ends
 
 
+def later_copies(context: np.ndarray, ids: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which contexts are equal to one of a smaller id, or before in the same text."""
+    order = np.argsort(context)
+    equal = context[order][1:] == context[order][:-1]
+    rows = order[np.append(equal, False) | np.append(False, equal)]
+    rows = rows[np.lexsort((anchor[rows], ids[rows], context[rows]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = context[rows][1:] != context[rows][:-1]
+    first = rows[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+    later = np.zeros(len(context), bool)
+    later[rows] = (ids[rows] != ids[first]) | (anchor[rows] != anchor[first])
+    return later
+
+
+def combined(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Contexts of one task, given as arrays (gram, context, id, anchor, start, end).
+
+    Copies of others among them need no comparison with those of other tasks: they are
+    ``known``, made one where they overlap, and spread by a random gram. So a gram that
+    very many texts hold, or that one text repeats without end, leaves each task as a
+    few rows."""
+    gram, context, ids, anchor, start, end = (np.concatenate(columns) for columns in zip(*held, strict=True))
+    known = later_copies(context, ids, anchor)
+    rows = np.flatnonzero(known)
+    rows = rows[np.lexsort((start[rows], ids[rows]))]
+    apart = np.ones(len(rows), bool)
+    apart[1:] = (ids[rows][1:] != ids[rows][:-1]) | (start[rows][1:] > end[rows][:-1])
+    runs = np.flatnonzero(apart)
+    if len(runs):
+        end[rows[runs]] = np.maximum.reduceat(end[rows], runs)
+    rows = rows[runs]
+    gram[rows] = mixed(ids[rows].view(np.uint64) + mixed(start[rows].view(np.uint64)))
+    rows = np.append(np.flatnonzero(~known), rows)
+    for part in np.array_split(rows, len(rows) // (1 << 16) + 1):
+        arrays = [x[part].view(np.int64) for x in (gram, context, ids, anchor, start)]
+        arrays += [(end - start)[part].astype(np.int32), known[part]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["gram", "context", "id", "anchor", "start", "more", "known"])
+
+
 def repeated_spans(
     docs: DataFrame, least: int = 100, id_col: str = "doc_id", text_col: str = "text", most_contexts: int = 4096
 ) -> DataFrame:
@@ -130,6 +171,7 @@ def repeated_spans(
     texts = texts.where("id is not null")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for data, text, at, starts, ends in pieces(batch.column("text").to_pylist(), least):
@@ -137,28 +179,22 @@ def repeated_spans(
                     continue
                 part, begin, finish, anchor, gram, context = anchors(data, starts, ends, least)
                 shift = at[part] - starts[part]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(gram.view(np.int64)),
-                        pa.array(context.view(np.int64)),
-                        pa.array(ids[text[part]]),
-                        pa.array(anchor + shift),
-                        pa.array((anchor - begin).astype(np.int32)),
-                        pa.array((finish - begin).astype(np.int32)),
-                    ],
-                    names=["gram", "context", "id", "anchor", "lead", "more"],
-                )
+                held.append((gram, context, ids[text[part]], anchor + shift, begin + shift, finish + shift + least))
+                if sum(len(columns[0]) for columns in held) >= TASK_CONTEXTS:
+                    yield from combined(held)
+                    held = []
+        if held:
+            yield from combined(held)
 
-    found = texts.mapInArrow(find, "gram long, context long, id long, anchor long, lead int, more int")
+    found = texts.mapInArrow(find, "gram long, context long, id long, anchor long, start long, more int, known boolean")
     # one shuffle by gram serves both windows
     same = Window.partitionBy("gram", "context").orderBy("id", "anchor")
     judged = stored(
         found.repartition("gram")
-        .withColumn("copy", F.rank().over(same) > 1)
+        .withColumn("copy", F.col("known") | (F.rank().over(same) > 1))
         .withColumn("contexts", F.count(F.when(~F.col("copy"), 1)).over(Window.partitionBy("gram")))
         .where("copy or contexts > 1")
-        .withColumn("start", F.col("anchor") - F.col("lead"))
-        .select("gram", "id", "start", (F.col("start") + F.col("more") + least).alias("end"), "copy", "contexts")
+        .select("gram", "id", "start", (F.col("start") + F.col("more")).alias("end"), "copy", "contexts")
     )
     whole = judged.where("copy").select("id", "start", "end")
     return whole.unionByName(spans_by_text(texts, judged.where("not copy"), least, most_contexts))
