@@ -111,6 +111,11 @@ def harmonic_sequences(pieces: DataFrame, order: list[str], capacity: int = 1024
     shard = F.pmod(F.xxhash64(*order), F.lit(shards))
     pieces = pieces.withColumns({"_fit": fit, "_shard": shard}).checkpoint()
 
+    def laid_out(rows: DataFrame) -> DataFrame:
+        """Each piece's offset in its sequence; rows that lie by class stay where they are."""
+        before = Window.partitionBy("_shard", "_fit", "_bin").orderBy(*order, "length").rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
+
     def by_count(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         same = Window.partitionBy("_shard", "_fit")
         rows = rows.withColumns(
@@ -118,23 +123,20 @@ def harmonic_sequences(pieces: DataFrame, order: list[str], capacity: int = 1024
         )
         full = F.col("_place") < F.col("_rows") - F.col("_rows") % F.col("_fit")
         filled = rows.where(full).withColumn("_bin", F.floor(F.col("_place") / F.col("_fit")))
-        return filled.drop("_place", "_rows"), rows.where(~full).drop("_place", "_rows")
+        return laid_out(filled.drop("_place", "_rows")), rows.where(~full).drop("_place", "_rows")
 
     filled, left = by_count(pieces)
     filled_later, rest = by_count(left.withColumn("_shard", F.lit(shards).cast("long")))
 
     rest = rest.withColumn("_place", F.row_number().over(Window.partitionBy("_shard").orderBy(*order, "length")))
-    bins = rest.groupBy("_shard").applyInPandas(
+    bins = rest.select("_shard", "_place", "length").groupBy("_shard").applyInPandas(
         lambda rows: rows.assign(_bin=first_fit(rows["length"].tolist(), capacity))[["_place", "_bin"]],
         "_place long, _bin long",
     )
     mixed = rest.join(bins, "_place").withColumns({"_shard": F.lit(shards + 1).cast("long"), "_fit": F.lit(0).cast("long")})
-
-    filling = Window.partitionBy("_shard", "_fit", "_bin").orderBy(*order, "length").rowsBetween(Window.unboundedPreceding, -1)
     return (
         filled.unionByName(filled_later)
-        .unionByName(mixed.drop("_place"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(filling), F.lit(0)).cast("long"))
+        .unionByName(laid_out(mixed.drop("_place")))
         .withColumn("sequence_id", F.shiftleft(F.col("_shard") * (capacity + 1) + F.col("_fit"), 32) + F.col("_bin"))
         .drop("_shard", "_fit", "_bin")
     )
