@@ -44,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each tokenized document lies in sequences of 1024."""
+    """The token ids of each piece of each document (little-endian, 32 bits each), and
+    where it lies in sequences of 1024. Rows in order of sequence_id and offset, their
+    ids end to end, are the training sequences."""
     pieces = token_pieces(docs, tokenizer_path(), capacity=1024, end_id=0)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return harmonic_sequences(pieces, ["doc_id", "start", "ids_crc32"], capacity=1024)
 
 
