@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from eraflow.llm.one_bit_codes import nearest_by_cosine
+from eraflow.llm.one_bit_codes import encode, encode_queries, estimate, nearest_by_cosine, random_rotation, unit
 from eraflow.llm.segment_search import largest_products, segment_statistics
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -44,6 +44,18 @@ def found(df):
     return out
 
 
+@pytest.mark.parametrize("dim", [16, 64, 100])
+def test_estimates_from_bits_lie_within_their_bounds(dim):
+    rng = np.random.default_rng(5)
+    vectors, queries = unit(rng.standard_normal((2000, dim))), unit(rng.standard_normal((5, dim)))
+    rotation = random_rotation(dim, 7)
+    codes, own = encode(vectors, rotation)
+    for query, planes, scale in zip(queries, *encode_queries(queries, rotation), strict=True):
+        cosines, error = estimate(codes, own, planes, scale, dim, 3.0)
+        off = cosines - vectors @ query
+        assert abs(off.mean()) < 0.02 and (np.abs(off) <= error).mean() > 0.99
+
+
 def test_nearest_by_cosine_finds_the_true_neighbours(spark, vectors):
     df = table(spark, vectors)
     got = found(nearest_by_cosine(df, df.where("vec_id % 20 = 0 or vec_id > 899"), k=5))
