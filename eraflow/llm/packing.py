@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eraflow.llm.tokens import encoder
-from eraflow.session import ensure_checkpoint_dir
+from eraflow.session import stored
 
 
 def cuts(n: int, capacity: int, waste: float = 1 / 32) -> list[int]:
@@ -105,11 +105,10 @@ def harmonic_sequences(pieces: DataFrame, order: list[str], capacity: int = 1024
     once, into the checkpoint folder.
     """
     spark = pieces.sparkSession
-    ensure_checkpoint_dir(spark)
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fit = F.floor(F.lit(capacity) / F.col("length")).cast("long")
     shard = F.pmod(F.xxhash64(*order), F.lit(shards))
-    pieces = pieces.withColumns({"_fit": fit, "_shard": shard}).checkpoint()
+    pieces = stored(pieces.withColumns({"_fit": fit, "_shard": shard}))
 
     def laid_out(rows: DataFrame) -> DataFrame:
         """Each piece's offset in its sequence; rows that lie by class stay where they are."""
