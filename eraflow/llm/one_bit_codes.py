@@ -100,14 +100,14 @@ def nearest_by_cosine(
 
     def search(data: tuple, query: tuple) -> Iterator[tuple]:
         (ids, vectors, (codes, own)), (query_ids, asked, (planes, scales)) = data, query
-        asked = unit(asked)
+        units, asked = unit(vectors), unit(asked)
         for j, query_id in enumerate(query_ids):
             cosines, error = estimate(codes, own, planes[j], scales[j], vectors.shape[1], sigmas)
             low = np.where(ids == query_id, -np.inf, cosines - error)
             reach = np.partition(low, -k)[-k] if len(low) > k else -np.inf
             near = np.flatnonzero((cosines + error >= reach) & (ids != query_id))
             # summed row by row, so that equal vectors get equal scores
-            exact = np.clip((unit(vectors[near]) * asked[j]).sum(axis=1), -1.0, 1.0)
+            exact = np.clip((units[near] * asked[j]).sum(axis=1), -1.0, 1.0)
             top = best(ids[near], exact, k)
             yield query_id, ids[near][top], exact[top]
 

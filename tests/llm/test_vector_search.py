@@ -96,3 +96,11 @@ def test_segment_statistics_bound_products():
     a, b = rng.standard_normal((40, 13)), rng.standard_normal((30, 13))
     for length in (1, 2, 4, 16):
         assert (segment_statistics(a, length) @ segment_statistics(b, length).T >= a @ b.T - 1e-9).all()
+
+
+@pytest.mark.parametrize("search", [nearest_by_cosine, largest_products])
+def test_searches_never_send_a_whole_table_to_one_place(spark, vectors, scratch, search):
+    table(spark, vectors).write.parquet(f"{scratch}/vectors")
+    df = spark.read.parquet(f"{scratch}/vectors")
+    plan = search(df, df.where("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
