@@ -71,15 +71,15 @@ def largest_products(
     def search(data: tuple, query: tuple) -> Iterator[tuple]:
         (ids, vectors, (lengths, *levels)), (query_ids, asked, (query_lengths, *query_levels)) = data, query
         vectors, asked = np.floor(vectors * scale), np.floor(asked * scale)
-        coarse = levels[0] @ query_levels[0].T
         for j, query_id in enumerate(query_ids):
+            coarse = levels[0] @ query_levels[0][j]
             slack = 1e-9 * lengths * query_lengths[j] + 1e-6
             near = np.flatnonzero(ids != query_id)
             if len(near) > 4 * k:
                 # the exact scores of the most promising rows set the mark to reach
-                promising = near[np.argpartition(-coarse[near, j], 4 * k)[: 4 * k]]
+                promising = near[np.argpartition(-coarse[near], 4 * k)[: 4 * k]]
                 mark = np.sort(exact_products(vectors[promising], asked[j]))[-k]
-                near = near[coarse[near, j] + slack[near] >= mark]
+                near = near[coarse[near] + slack[near] >= mark]
                 for stats, query_stats in zip(levels[1:], query_levels[1:], strict=True):
                     near = near[stats[near] @ query_stats[j] + slack[near] >= mark]
             scores = exact_products(vectors[near], asked[j])
