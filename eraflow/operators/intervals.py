@@ -25,7 +25,8 @@ The sequential walk becomes a gaps-and-islands query:
    lands in one task, and the rows a key brings to the next step are bounded
    by its distinct ``(s, e)`` pairs, which the calendar bounds, not the
    data volume. Inputs already counted upstream (``count_col``) are
-   clustered by key and summed within each partition instead.
+   clustered by key, and equal rows are added up in the sort that the next
+   step needs, so that no hash table holds a task's rows beside it.
 2. One window per key, ordered by ``(s, e)``: the running maximum of ``e``
    over earlier rows says whether a row follows a gap; the multiplicity of
    a row gives what its copies add (closed forms, no per-copy rows); a
@@ -88,7 +89,7 @@ def merge_intervals(
     reuses the partitioning instead of shuffling again. ``count_col`` names a
     column holding how many records each input row stands for (input already
     counted per distinct row, as :func:`eraflow.operators.prepare.condition_intervals`
-    gives); the rows are then clustered first and summed within partitions.
+    gives); the rows are then clustered first and added up within partitions.
     """
     keys = list(keys)
     w_days = int(persistence_days)
@@ -98,15 +99,16 @@ def merge_intervals(
     weight = [F.col(count_col).cast("long").alias("_w")] if count_col else []
     base = df.select(*[F.col(k) for k in keys], F.col(start).alias("_s"), F.col(end).alias("_e"), *weight)
     base = base.where(F.lit(w_days >= 0))
+    ordered = Window.partitionBy(*keys).orderBy("_s", "_e")
+    before = F.max(e).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     if count_col:
-        # already counted map-side: cluster, then add up within partitions
-        grouped = base.repartition(*cluster).groupBy(*keys, "_s", "_e").agg(F.sum("_w").alias("_n"))
+        # already counted map-side: cluster, then add equal rows up on the first of them
+        total = F.sum("_w").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+        first = F.row_number().over(ordered) == F.rank().over(ordered)
+        g = base.repartition(*cluster).withColumns({"_n": total, "_p": before, "_first": first}).where("_first")
     else:
         grouped = base.groupBy(*keys, "_s", "_e").agg(F.count(F.lit(1)).alias("_n"))
-        grouped = grouped.repartition(*cluster)
-
-    ordered = Window.partitionBy(*keys).orderBy("_s", "_e")
-    g = grouped.withColumn("_p", F.max(e).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+        g = grouped.repartition(*cluster).withColumn("_p", before)
 
     # which copies of a (s, e) row open eras, and what the joining ones add
     gap_break = p.isNull() | (F.datediff(s, p) >= F.lit(w_days))

@@ -143,3 +143,14 @@ def test_hot_key_with_copies(spark):
     assert got == walk_keyed(rows)
     hot_rows = [r for r in got if r[0] == 999]
     assert sum(r[3] for r in hot_rows) == len(hot)
+
+
+@pytest.mark.parametrize("zero_split", [True, False])
+def test_rows_counted_in_parts_add_up(spark, zero_split):
+    rng = random.Random(5)
+    # made-up records, most of them repeated
+    rows = [(rng.randrange(3), s := rng.randrange(0, 90, 10), s + rng.choice([0, 0, 5])) for _ in range(200)]
+    records = _frame(spark, rows)
+    counted = records.groupBy("k", "start_date", "end_date", (F.rand(1) > 0.5).alias("part")).agg(F.count("*").alias("n"))
+    want = _collect(merge_intervals(records, ["k"], persistence_days=8, zero_split=zero_split))
+    assert _collect(merge_intervals(counted, ["k"], persistence_days=8, zero_split=zero_split, count_col="n")) == want

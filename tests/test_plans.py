@@ -37,6 +37,13 @@ def test_drug_era_plan(spark, data_root):
     assert "PushedFilters" in plan
 
 
+def test_counted_records_are_added_up_in_the_sort(spark, data_root):
+    plan = _plan(Q.condition_interval_merge(spark, os.path.join(data_root, "sf0.001")))
+    # hash tables only for the eras, not for all records of a task
+    clustered = plan[: plan.index("Exchange hashpartitioning")]
+    assert clustered.count("HashAggregate(") == 2
+
+
 def test_exposure_scan_prunes_columns(spark, data_root):
     df = Q.drug_era_non_stockpile(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
