@@ -17,6 +17,8 @@ from eraflow.sources.tables import (
 
 # Change-log operations that count, after trimming and upper-casing.
 CHANGE_OPS = ("I", "U", "D")
+# Largest number of 64-bit words in the filter that finds rows by id.
+FILTER_WORDS = 1 << 20
 # Exposure columns a change carries; the others come from the stored row.
 CHANGE_IMAGE_COLUMNS = (
     "person_id",
@@ -51,6 +53,23 @@ def latest_changes(exposure_updates: DataFrame) -> DataFrame:
     return win.select("drug_exposure_id", "_w.*")
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that may have one of ``ids``, and those that surely
+    have none.
+
+    Each id sets one bit of a filter of at most ``FILTER_WORDS`` words, small enough to
+    broadcast whatever the number of ids. With very many ids more rows of other ids fall
+    into the first part; an exact join there tells them apart.
+    """
+    place = F.pmod(F.xxhash64(id_col), F.lit(FILTER_WORDS * 64))
+    word = F.floor(place / 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(may).select(*rows.columns), marked.where(~may).select(*rows.columns)
+
+
 def one_row_per_id(df: DataFrame, id_col: str, columns) -> DataFrame:
     """One whole row per id (any one of the rows sharing it)."""
     others = [c for c in columns if c != id_col]

@@ -165,6 +165,38 @@ def drug_era_from_merge(merged: DataFrame, stockpile: bool = False) -> DataFrame
     return _combine_drug_eras(merged, F.sum("record_count").alias("drug_exposure_count"), F.sum(gap).alias("gap_days"))
 
 
+def eras_with_doses(merged: DataFrame) -> DataFrame:
+    """The eras of :func:`exposure_merge` combined per person, ingredient, start and end,
+    with both gap measures and the units and doses they had. Once stored, it gives dose
+    and drug eras row by row (:func:`dose_era_from_doses`, :func:`drug_era_from_doses`)."""
+    return _combine_drug_eras(
+        merged,
+        F.sum("record_count").alias("drug_exposure_count"),
+        F.sum("gap_days_non_stockpile").alias("gap_days_non_stockpile"),
+        F.sum("gap_days_stockpile").alias("gap_days_stockpile"),
+        F.collect_set(F.struct("unit_concept_id", "dose_value")).alias("doses"),
+    )
+
+
+def dose_era_from_doses(eras: DataFrame) -> DataFrame:
+    """Dose eras from :func:`eras_with_doses`."""
+    each = eras.withColumn("_dose", F.explode("doses"))
+    return each.select(
+        "person_id",
+        "drug_concept_id",
+        "_dose.unit_concept_id",
+        "_dose.dose_value",
+        F.col("drug_era_start_date").alias("dose_era_start_date"),
+        F.col("drug_era_end_date").alias("dose_era_end_date"),
+    )
+
+
+def drug_era_from_doses(eras: DataFrame, stockpile: bool = False) -> DataFrame:
+    """Drug eras from :func:`eras_with_doses`."""
+    gap = "gap_days_stockpile" if stockpile else "gap_days_non_stockpile"
+    return eras.select(*DRUG_ERA_COLUMNS[:5], F.col(gap).alias("gap_days"))
+
+
 def dose_era(
     exposures: DataFrame,
     persistence_days: int = DEFAULT_PERSISTENCE_DAYS,

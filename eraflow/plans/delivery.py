@@ -66,10 +66,10 @@ def rebuild_eras(
     update = store.update(buckets)
     update.write("condition_era", E.condition_era(P.condition_intervals(conditions.where(here)), count_col=COUNT))
     merged = E.exposure_merge(P.ingredient_intervals(exposures.where(here), ingredient_map), count_col=COUNT)
-    merged = stored(merged)  # three tables derive from it
-    update.write("dose_era", E.dose_era_from_merge(merged))
-    update.write("drug_era_non_stockpile", E.drug_era_from_merge(merged))
-    update.write("drug_era_stockpile", E.drug_era_from_merge(merged, stockpile=True))
+    merged = stored(E.eras_with_doses(merged))  # three tables derive from it, without a shuffle
+    update.write("dose_era", E.dose_era_from_doses(merged))
+    update.write("drug_era_non_stockpile", E.drug_era_from_doses(merged))
+    update.write("drug_era_stockpile", E.drug_era_from_doses(merged, stockpile=True))
     update.publish()
 
 
@@ -80,35 +80,41 @@ def era_changes(old: BucketStore, new: BucketStore) -> DataFrame:
     only the old one has ('removed'), or whose record count or gap days differ
     ('changed'), with both versions' values. Only buckets written in between are read.
     """
-    sides = []
+    changes = []
     for table, names in ERA_TABLES.items():
         buckets = new.differing(old, table)
-        for side, store in (("old", old), ("new", new)):
-            if store.has(table):
-                sides.append(_as_eras(store.read(table, buckets), table, names).withColumn("side", F.lit(side)))
-    together = reduce(DataFrame.unionByName, sides)
-
-    def of(side: str, value: str | Column) -> Column:
-        return F.max(F.when(F.col("side") == side, value))
-
-    one = F.lit(1)
-    met = together.groupBy(*ERA_KEY).agg(
-        of("old", one).alias("in_old"),
-        of("new", one).alias("in_new"),
-        *[of(side, F.col(m)).alias(f"{side}_{m}") for m in ("record_count", "gap_days") for side in ("old", "new")],
+        sides = [
+            store.read(table, buckets).select(*[F.col(c) for c in ("person_id", *names.values())], F.lit(is_new).alias("is_new"))
+            for is_new, store in ((False, old), (True, new))
+            if store.has(table)
+        ]
+        if sides:
+            changes.append(_table_changes(reduce(DataFrame.unionByName, sides), table, names))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _table_changes(both: DataFrame, table: str, names: dict[str, str]) -> DataFrame:
+    """The changes of one table, from the eras of both versions. They are shuffled with
+    their own columns only, and in stored order, in which neighbours compress well."""
+    keys = ["person_id", *[names[c] for c in ERA_KEY if c in names]]
+
+    def of(is_new: bool, value: Column) -> Column:
+        return F.max(F.when(F.col("is_new") == is_new, value))
+
+    measures = {
+        f"{side}_{m}": of(is_new, F.col(names[m])) if m in names else F.max(F.lit(None).cast("bigint"))
+        for m in ("record_count", "gap_days")
+        for side, is_new in (("old", False), ("new", True))
+    }
+    met = both.repartition("person_id", names["concept_id"]).groupBy(*keys).agg(
+        of(False, F.lit(1)).alias("in_old"), of(True, F.lit(1)).alias("in_new"), *[v.alias(m) for m, v in measures.items()]
     )
     same = F.col("old_record_count").eqNullSafe(F.col("new_record_count")) & F.col("old_gap_days").eqNullSafe(F.col("new_gap_days"))
     change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").when(~same, "changed")
-    measures = ["old_record_count", "new_record_count", "old_gap_days", "new_gap_days"]
-    return met.select(*ERA_KEY, change.alias("change"), *measures).where(F.col("change").isNotNull())
-
-
-def _as_eras(eras: DataFrame, table: str, names: dict[str, str]) -> DataFrame:
-    """A stored table's eras in the columns that all tables share."""
-    types = {"unit_concept_id": "bigint", "dose_value": "string", "record_count": "bigint", "gap_days": "bigint"}
-    shared = ["concept_id", "unit_concept_id", "dose_value", "start_date", "end_date", "record_count", "gap_days"]
-    columns = [(F.col(names[c]) if c in names else F.lit(None).cast(types[c])).alias(c) for c in shared]
-    return eras.select(F.lit(table).alias("table_name"), "person_id", *columns)
+    absent = {"unit_concept_id": "bigint", "dose_value": "string"}
+    shared = [(F.col(names[c]) if c in names else F.lit(None).cast(absent[c])).alias(c) for c in ERA_KEY[2:]]
+    rows = met.select(F.lit(table).alias("table_name"), "person_id", *shared, change.alias("change"), *measures)
+    return rows.where(F.col("change").isNotNull())
 
 
 def take_in_delivery(
@@ -137,15 +143,19 @@ def take_in_delivery(
     ):
         id_col = f"{table}_id"
         landed = D.load_landed_csv(landing_lines, kind)
-        merged, untyped = C.upsert_landed_records(old, landed, kind)
+        named = landed.select(typed_integer(F.col(id_col), "bigint").alias(id_col))
+        if kind == "exposure":
+            named = named.unionByName(C.counted_changes(exposure_updates).select(id_col))
+        # most rows are named by no delivery and needn't be shuffled to meet it
+        near, far = C.split_by_ids(old, named, id_col)
+        merged, untyped = C.upsert_landed_records(near, landed, kind)
         malformed = D.malformed_lines(landing_lines, kind).withColumn("problem", F.lit("wrong_field_count"))
         quarantined += [lines.select("file_name", "line_no", "problem") for lines in (untyped, malformed)]
-        named = landed.select(typed_integer(F.col(id_col), "bigint").alias(id_col))
         if kind == "exposure":
             merged = C.replace_changed_exposures(merged, exposure_updates)
-            named = named.unionByName(C.counted_changes(exposure_updates).select(id_col))
-        tables[table] = save(merged, table)
-        persons += [rows.join(named, id_col, "left_semi").select("person_id") for rows in (old, tables[table])]
+        tables[table] = save(far.select(*merged.columns).unionByName(merged), table)
+        now, _ = C.split_by_ids(tables[table], named, id_col)
+        persons += [rows.join(named, id_col, "left_semi").select("person_id") for rows in (near, now)]
     save(reduce(DataFrame.unionByName, quarantined), "quarantine")
     touched = store.touched(reduce(DataFrame.unionByName, persons))
     rebuild_eras(store, touched, tables["condition_occurrence"], tables["drug_exposure"], ingredient_map)

@@ -2,8 +2,17 @@
 
 import os
 
-from eraflow.operators.changes import replace_changed_exposures
-from eraflow.plans.delivery import era_changes, era_store, take_in_delivery
+from eraflow.operators.changes import replace_changed_exposures, split_by_ids
+from eraflow.operators.eras import (
+    dose_era_from_doses,
+    dose_era_from_merge,
+    drug_era_from_doses,
+    drug_era_from_merge,
+    eras_with_doses,
+    exposure_merge,
+)
+from eraflow.operators.prepare import ingredient_intervals
+from eraflow.plans.delivery import era_changes, era_store, rebuild_eras, take_in_delivery
 from tests.test_fixtures import conditions, d, exposures_raw
 
 CONDITION = {"condition_concept_id": 50, "condition_type_concept_id": 1}
@@ -87,3 +96,30 @@ def test_only_changed_exposures_are_replaced(spark):
     _, drugs, _, changes, _ = tables(spark)
     kept = replace_changed_exposures(drugs, changes)
     assert sorted(r.drug_exposure_id for r in kept.collect()) == [1, 2, 2]
+
+
+def test_rows_of_other_ids_are_set_apart_without_a_shuffle(spark):
+    rows = spark.range(3000).selectExpr("if(id = 7, null, id) as id", "id % 7 as value")
+    named = spark.range(0, 6000, 100).union(spark.sql("select cast(null as bigint) as id"))
+    near, far = split_by_ids(rows, named, "id")
+    assert sorted(r.value for r in near.unionByName(far).collect()) == sorted(r.value for r in rows.collect())
+    assert far.join(named, "id").count() == 0 and near.join(named, "id").count() == 30
+    assert near.count() < 100
+    plan = far._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stored_eras_are_compared_and_derived_with_one_shuffle(spark, scratch):
+    diagnoses, drugs, _, _, ingredients = tables(spark)
+    store = era_store(spark, os.path.join(scratch, "compared"), person_buckets=2)
+    rebuild_eras(store, [0, 1], diagnoses, drugs, ingredients)
+    merged = exposure_merge(ingredient_intervals(drugs, ingredients), count_col="record_count")
+    eras = eras_with_doses(merged).localCheckpoint()
+    for rows, expected in (
+        (dose_era_from_doses(eras), dose_era_from_merge(merged)),
+        (drug_era_from_doses(eras), drug_era_from_merge(merged)),
+        (drug_era_from_doses(eras, stockpile=True), drug_era_from_merge(merged, stockpile=True)),
+    ):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.columns == expected.columns and sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+    assert era_changes(store, store).count() == 0
